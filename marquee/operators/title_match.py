@@ -122,3 +122,27 @@ def resolve_titles(movies: DataFrame, searches: DataFrame) -> DataFrame:
     return resolved.join(movies.select("movie_id", "title"), "movie_id", "left").select(
         "search_id", "query", "movie_id", "title"
     )
+
+
+# --- reference query ------------------------------------------------------------------------
+
+RESOLVED_CTE = """
+s AS (SELECT DISTINCT search_id, query, exact_match FROM title_searches),
+ex AS (
+    SELECT s.search_id, min(m.movie_id) AS mid FROM s JOIN movies m ON m.title = s.query
+    WHERE s.exact_match GROUP BY s.search_id
+),
+sub AS (
+    SELECT s.search_id, min(m.movie_id) AS mid FROM s JOIN movies m ON contains(m.title, s.query)
+    GROUP BY s.search_id
+),
+resolved AS (
+    SELECT s.search_id, s.query, m.movie_id, m.title
+    FROM s LEFT JOIN ex USING (search_id) LEFT JOIN sub USING (search_id)
+    LEFT JOIN movies m ON m.movie_id = CASE WHEN s.exact_match THEN coalesce(ex.mid, sub.mid) ELSE sub.mid END
+)"""
+
+RESOLVE_TITLE_SEARCHES_SQL = f"""
+WITH {RESOLVED_CTE}
+SELECT search_id, query, movie_id, title FROM resolved
+"""

@@ -66,7 +66,8 @@ def items_for_join(items: DataFrame, max_items: int | None) -> DataFrame:
 
 def model_ratings(ratings: DataFrame, items: DataFrame, max_items: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
     """Valid ratings of model items, columns unchanged (a semi join)."""
-    return ratings.join(items_for_join(items, max_items), "movie_id", "left_semi")
+    kept = ratings.join(items_for_join(items, max_items), "movie_id", "left_semi")
+    return kept.select(*ratings.columns)
 
 
 def rating_cells(ratings: DataFrame, items: DataFrame, max_items: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
@@ -273,18 +274,18 @@ WITH {VALID_RATINGS_CTE}, {MODEL_ITEMS_CTE}
 SELECT user_id, movie_id, rating, rated_at FROM valid WHERE movie_id IN (SELECT movie_id FROM items)
 """
 
-MODEL_CELLS_CTE = f"""{VALID_RATINGS_CTE}, {MODEL_ITEMS_CTE},
+def model_cte(source: str = "valid", cap: int | None = 1000, min_ratings: int = 20) -> str:
+    """SQL CTEs ``items``, ``cells``, ``norms``, ``dots`` and ``sims`` over the ratings relation ``source``."""
+    limit = f"ORDER BY rating_count DESC, movie_id LIMIT {cap}" if cap is not None else ""
+    return f"""
+items AS (
+    SELECT movie_id, count(*) AS rating_count FROM {source}
+    GROUP BY movie_id HAVING count(*) >= {min_ratings} {limit}
+),
 cells AS (
-    SELECT user_id, movie_id, avg(rating) AS rating FROM valid
+    SELECT user_id, movie_id, avg(rating) AS rating FROM {source}
     WHERE movie_id IN (SELECT movie_id FROM items) GROUP BY user_id, movie_id
-)"""
-
-RATING_CELLS_SQL = f"""
-WITH {MODEL_CELLS_CTE}
-SELECT user_id, movie_id, rating FROM cells
-"""
-
-SIMILARITY_CTE = f"""{MODEL_CELLS_CTE},
+),
 norms AS (SELECT movie_id, sqrt(sum(rating * rating)) AS norm FROM cells GROUP BY movie_id),
 dots AS (
     SELECT a.movie_id AS movie_id, b.movie_id AS other_id, sum(a.rating * b.rating) AS dot
@@ -299,6 +300,23 @@ sims AS (
     SELECT movie_id, movie_id, 1.0 FROM items
 )"""
 
+
+MODEL_CELLS_CTE = f"""{VALID_RATINGS_CTE}, {model_cte()}"""
+
+RATING_CELLS_SQL = f"""
+WITH {MODEL_CELLS_CTE}
+SELECT user_id, movie_id, rating FROM cells
+"""
+
+SIMILARITY_CTE = MODEL_CELLS_CTE
+
+UNCAPPED_SIMILARITY_CTE = f"""{VALID_RATINGS_CTE}, {model_cte(cap=None)}"""
+
+DASHBOARD_SIMILARITY_SQL = f"""
+WITH {UNCAPPED_SIMILARITY_CTE}
+SELECT movie_id, other_id, similarity FROM sims
+"""
+
 FIT_ITEM_SIMILARITY_SQL = f"""
 WITH {SIMILARITY_CTE}
 SELECT movie_id, other_id, similarity FROM sims

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
 from marquee.operators.ranking import top_n_per_group
-from marquee.operators.title_match import resolve_titles
-from marquee.plans.model import ItemModel
+from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
+from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel
+from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 DEFAULT_N = 10
 
@@ -186,3 +187,115 @@ def dashboard_recommendations(model: ItemModel, movies: DataFrame, searches: Dat
         year_text("year").alias("year_text"),
         percent_text("similarity").alias("similarity_text"),
     )
+
+
+# --- reference queries ---------------------------------------------------------------------
+
+# Dense form of the neighbour lists: every other item is a candidate, at 0 when unlinked.
+NEIGHBOURS_BODY = """
+cand AS (
+    SELECT a.movie_id, b.movie_id AS other_id, coalesce(s.similarity, 0.0) AS similarity
+    FROM items a JOIN items b ON a.movie_id <> b.movie_id
+    LEFT JOIN sims s ON s.movie_id = a.movie_id AND s.other_id = b.movie_id
+),
+neighbours AS (
+    SELECT * FROM (
+        SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id
+                   ORDER BY round(similarity, 9) DESC, other_id) AS INTEGER) AS rank, other_id, similarity
+        FROM cand) WHERE rank <= 10
+)"""
+
+NEIGHBOURS_CTE = f"""{SIMILARITY_CTE},{NEIGHBOURS_BODY}"""
+
+SIMILAR_MOVIES_ALL_SQL = f"""
+WITH {NEIGHBOURS_CTE}
+SELECT movie_id, rank, other_id, similarity FROM neighbours
+"""
+
+SCORES_CTE = f"""{SIMILARITY_CTE},
+req AS (SELECT DISTINCT user_id FROM user_requests),
+scores AS (
+    SELECT c.user_id, s.movie_id, sum(s.similarity * c.rating) / sum(s.similarity) AS predicted_score,
+           bool_or(s.movie_id = c.movie_id) AS seen
+    FROM cells c JOIN sims s ON s.other_id = c.movie_id
+    GROUP BY c.user_id, s.movie_id HAVING sum(s.similarity) > 0
+)"""
+
+SEEN_MOVIES_SQL = f"""
+WITH {SCORES_CTE}
+SELECT user_id, movie_id, rating FROM cells WHERE user_id IN (SELECT user_id FROM req)
+"""
+
+PREDICT_RATINGS_SQL = f"""
+WITH {SCORES_CTE}
+SELECT user_id, movie_id, predicted_score, seen FROM scores WHERE user_id IN (SELECT user_id FROM req)
+"""
+
+RANKED_CTE = f"""{SCORES_CTE},
+ranked AS (
+    SELECT * FROM (
+        SELECT user_id, movie_id, predicted_score,
+               CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(predicted_score, 9) DESC, movie_id)
+                    AS INTEGER) AS rank
+        FROM scores WHERE NOT seen) WHERE rank <= 10
+),
+recs AS (
+    SELECT r.user_id, r.rank, r.movie_id, m.title, {YEAR_EXPR.replace('title', 'm.title')} AS year, r.predicted_score
+    FROM ranked r JOIN movies m USING (movie_id)
+)"""
+
+RECOMMEND_ALL_USERS_SQL = f"""
+WITH {RANKED_CTE}
+SELECT user_id, rank, movie_id, title, year, predicted_score FROM recs
+"""
+
+RECOMMEND_FOR_REQUESTS_SQL = f"""
+WITH {RANKED_CTE}
+SELECT q.request_id, q.user_id, r.rank, r.movie_id, r.title, r.year, r.predicted_score
+FROM user_requests q JOIN recs r USING (user_id)
+"""
+
+RECOMMENDATION_LISTS_SQL = f"""
+WITH {RANKED_CTE}
+SELECT q.request_id, q.user_id,
+       list({{'rank': r.rank, 'movie_id': r.movie_id, 'title': r.title, 'year': r.year,
+              'predicted_score': r.predicted_score}} ORDER BY r.rank) AS recommendations
+FROM user_requests q JOIN recs r USING (user_id)
+GROUP BY q.request_id, q.user_id
+"""
+
+SEARCH_ANSWERS_CTE = f"""{NEIGHBOURS_CTE}, {RESOLVED_CTE},
+answers AS (
+    SELECT r.search_id, r.movie_id AS input_movie_id, r.title AS input_movie, n.rank,
+           n.other_id AS movie_id, m.title, {YEAR_EXPR.replace('title', 'm.title')} AS year,
+           n.similarity AS similarity_score
+    FROM resolved r JOIN neighbours n ON n.movie_id = r.movie_id
+    JOIN movies m ON m.movie_id = n.other_id
+)"""
+
+RECOMMEND_FROM_SEARCHES_SQL = f"""
+WITH {SEARCH_ANSWERS_CTE}
+SELECT search_id, input_movie_id, input_movie, rank, movie_id, title, year, similarity_score FROM answers
+"""
+
+DASHBOARD_RECOMMENDATIONS_SQL = f"""
+WITH {UNCAPPED_SIMILARITY_CTE},{NEIGHBOURS_BODY},
+picks AS (SELECT DISTINCT search_id, query FROM title_searches WHERE query IS NOT NULL),
+seeds AS (
+    SELECT p.search_id, min(m.movie_id) AS seed_id
+    FROM picks p JOIN movies m ON m.title = p.query
+    WHERE m.movie_id IN (SELECT movie_id FROM items) GROUP BY p.search_id
+),
+y AS (SELECT movie_id, title, {YEAR_EXPR} AS year FROM movies)
+SELECT s.search_id, n.rank, y.title,
+       CASE WHEN y.year IS NULL OR y.year = 0 THEN 'N/A' ELSE CAST(y.year AS VARCHAR) END AS year_text,
+       printf('%.2f%%', n.similarity * 100) AS similarity_text
+FROM seeds s JOIN neighbours n ON n.movie_id = s.seed_id JOIN y ON y.movie_id = n.other_id
+"""
+
+RECOMMENDABLE_TITLES_SQL = f"""
+WITH {VALID_RATINGS_CTE}, {MODEL_ITEMS_CTE}
+SELECT movie_id, title,
+       CAST(row_number() OVER (ORDER BY title ASC NULLS LAST, movie_id) AS INTEGER) AS position
+FROM movies WHERE movie_id IN (SELECT movie_id FROM items)
+"""
