@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.workspace import shuffle_partitions
+
 DEFAULT_BLOCK_SIZE = 256
 
 
@@ -64,7 +66,9 @@ def pair_products(
         F.col("block").alias("block_r"),
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("block_l"),
     )
-    joined = left.join(right, ["user_id", "block_l", "block_r"]).where(
+    keys = ["user_id", "block_l", "block_r"]
+    n_parts = shuffle_partitions(cells.sparkSession)
+    joined = left.repartition(n_parts, *keys).join(right.repartition(n_parts, *keys), keys).where(
         (F.col("block_l") < F.col("block_r")) | (F.col("item_l") < F.col("item_r"))
     )
     return joined.groupBy(

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
+from marquee.operators.block_scoring import block_scores, block_top_unseen, dense_similarity
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
 from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel
+from marquee.workspace import shuffle_partitions
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 DEFAULT_N = 10
@@ -81,10 +83,28 @@ def predict_scores(model: ItemModel, users: DataFrame | None = None, cells: Data
     ``score(u, c) = sum_s sim(c, s) r(u, s) / sum_s sim(c, s)`` over the user's
     cells ``s``, kept when the denominator is positive; ``sim(c, c) = 1``.
     Output: ``user_id, movie_id, predicted_score, seen``.
+
+    A capped model is scored with block matrix products
+    (:mod:`marquee.operators.block_scoring`); otherwise with a join and an aggregation.
     """
     if cells is None:
         cells = user_cells(model, users)
-    by_user = cells.select("user_id", F.col("movie_id").alias("seen_id"), F.col("rating").alias("r")).repartition("user_id")
+    if model.sims_broadcastable:
+        ids, s = dense_similarity(model.sims, model.max_items)
+        return block_scores(cells, ids, s)
+    return join_scores(model, cells)
+
+
+def join_scores(model: ItemModel, cells: DataFrame) -> DataFrame:
+    """:func:`predict_scores` as a join of the cells with the similarity table and an aggregation.
+
+    Cells are shuffled once by user; with a bounded similarity table the join is
+    a broadcast and the aggregation needs no further shuffle.
+    """
+    n_parts = shuffle_partitions(cells.sparkSession)
+    by_user = cells.select("user_id", F.col("movie_id").alias("seen_id"), F.col("rating").alias("r")).repartition(
+        n_parts, "user_id"
+    )
     sims = model.sims_for_join()
     joined = by_user.join(sims, by_user["seen_id"] == sims["other_id"])
     agg = joined.groupBy("user_id", "movie_id").agg(
@@ -97,15 +117,25 @@ def predict_scores(model: ItemModel, users: DataFrame | None = None, cells: Data
     )
 
 
-def top_unseen(model: ItemModel, users: DataFrame | None = None, n: int = DEFAULT_N, cells: DataFrame | None = None) -> DataFrame:
-    """Ranks 1..n of each user's unseen items by predicted score (no catalog join yet)."""
-    scores = predict_scores(model, users, cells).where(~F.col("seen"))
+def join_top_unseen(model: ItemModel, cells: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Ranks 1..n of unseen items per user from :func:`join_scores`."""
+    scores = join_scores(model, cells).where(~F.col("seen"))
     order = [F.desc(score_key("predicted_score")), F.asc("movie_id")]
     return top_n_per_group(scores, ["user_id"], order, n).select(
         "user_id", F.col("rank").cast("int"), "movie_id", "predicted_score"
     )
 
 
+def top_unseen(model: ItemModel, users: DataFrame | None = None, n: int = DEFAULT_N, cells: DataFrame | None = None) -> DataFrame:
+    """Ranks 1..n of each user's unseen items by predicted score (no catalog join yet)."""
+    if cells is None:
+        cells = user_cells(model, users)
+    if model.sims_broadcastable:
+        ids, s = dense_similarity(model.sims, model.max_items)
+        return block_top_unseen(cells, ids, s, n)
+    return join_top_unseen(model, cells, n)
+
+
 def recommend_for_users(model: ItemModel, movies: DataFrame, users: DataFrame | None = None, n: int = DEFAULT_N) -> DataFrame:
     """Top ``n`` unseen items per user with title and year.
 

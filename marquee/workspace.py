@@ -52,3 +52,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, for shuffles that precede a fan-out.
+
+    Adaptive execution sizes a shuffle by the bytes going *into* it; before a
+    join that multiplies rows (pairs of items, cells x neighbours) that input is
+    small and would be coalesced into a handful of tasks.  Repartitioning with
+    an explicit count keeps the expansion spread over the cluster.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return max(1, spark.sparkContext.defaultParallelism)
