@@ -358,3 +358,51 @@ def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     resolved = resolve_titles(t.movies(), t.title_searches())
     answers = recommend.recommend_from_searches(m, t.movies(), t.title_searches())
     return evaluation.search_outcomes(resolved, m, answers)
+
+
+# --- release archives -------------------------------------------------------------------
+
+
+def _archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources import archives
+
+    return archives.archive_records(Tables(spark, folder).archives())
+
+
+def ingest_archive_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every archive's movies.csv; write well-formed records and the quarantine; return the records."""
+    from marquee.sources import archives
+
+    records = _archive_records(spark, folder)
+    out = job_folder(spark, "ingest_archive_movies")
+    _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "movies.csv")), f"{out}/quarantine")
+    return _written(archives.archive_movies(records), f"{out}/movies")
+
+
+def ingest_archive_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every archive's ratings.csv; append valid records to a rating table; quarantine the rest."""
+    from marquee.sources import archives
+
+    records = _archive_records(spark, folder)
+    out = job_folder(spark, "ingest_archive_ratings")
+    _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "ratings.csv")), f"{out}/quarantine")
+    archives.archive_ratings(records).write.mode("append").parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
+
+
+def archive_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable archives and malformed records, written to a quarantine table."""
+    from marquee.sources import archives
+
+    out = job_folder(spark, "archive_quarantine")
+    return _written(archives.archive_quarantine(_archive_records(spark, folder)), out)
+
+
+def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every archive's catalog records into the current catalog table kept for this input."""
+    from marquee.sources import archives
+    from marquee.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, job_folder(spark, "archive_catalog", key=folder))
+    merged = archives.merge_catalog(table.current(), _archive_records(spark, folder))
+    return table.commit(merged).select("movie_id", "title", "genres", "source_path")
