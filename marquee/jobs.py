@@ -406,3 +406,95 @@ def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, job_folder(spark, "archive_catalog", key=folder))
     merged = archives.merge_catalog(table.current(), _archive_records(spark, folder))
     return table.commit(merged).select("movie_id", "title", "genres", "source_path")
+
+
+# --- streaming ---------------------------------------------------------------------------
+#
+# Each streaming job reads its input table as a stream of arriving files, runs
+# until everything available is processed, and returns its published table.
+# Outputs and checkpoints go to a fresh folder per run; starting a job again on
+# the same folders resumes it (see marquee.streaming).
+
+
+def _rating_source(spark: SparkSession, folder: str):
+    from marquee.streaming.common import FileSource
+
+    src, name = Tables(spark, folder).stream_source("ratings")
+    return FileSource(src, name)
+
+
+def stream_ingest_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+
+    out = job_folder(spark, "stream_ingest_ratings")
+    rs.run(rs.start_ingest_ratings(spark, _rating_source(spark, folder), f"{out}/clean", f"{out}/rejects", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/clean")
+
+
+def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.versioned import VersionedTable
+    from marquee.streaming import ratings as rs
+
+    out = job_folder(spark, "stream_movie_stats")
+    rs.run(rs.start_movie_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    current = VersionedTable(spark, f"{out}/table").current()
+    return current.select("movie_id", "rating_count", "avg_rating", "min_rating", "max_rating")
+
+
+def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.versioned import VersionedTable
+    from marquee.streaming import ratings as rs
+
+    out = job_folder(spark, "stream_user_activity")
+    rs.run(rs.start_user_activity(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    current = VersionedTable(spark, f"{out}/table").current()
+    return current.select("user_id", "n_ratings", "avg_rating", "first_rated_at", "last_rated_at")
+
+
+def stream_daily_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+
+    out = job_folder(spark, "stream_daily_rating_counts")
+    rs.run(rs.start_daily_rating_counts(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    return rs.daily_rating_counts_table(spark, f"{out}/table")
+
+
+def stream_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+
+    out = job_folder(spark, "stream_genre_stats")
+    movies = Tables(spark, folder).movies()
+    rs.run(rs.start_genre_stats(spark, _rating_source(spark, folder), movies, f"{out}/table", f"{out}/checkpoint"))
+    return rs.genre_stats_table(spark, f"{out}/table")
+
+
+def stream_request_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the request stream against the default model fitted once from the whole ratings table."""
+    from marquee.streaming import serving
+    from marquee.streaming.common import FileSource, read_batches, run_available
+
+    t = Tables(spark, folder)
+    src, name = t.stream_source("user_requests")
+    out = job_folder(spark, "stream_request_recommendations")
+    m = default_model(spark, folder)
+    run_available(
+        serving.start_request_recommendations(spark, FileSource(src, name), m, t.movies(), f"{out}/answers", f"{out}/checkpoint")
+    )
+    schema = "request_id bigint, user_id bigint, rank int, movie_id bigint, title string, year int, predicted_score double"
+    return read_batches(spark, f"{out}/answers", schema).select(
+        "request_id", "user_id", "rank", "movie_id", "title", "year", "predicted_score"
+    )
+
+
+def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest archives as they land: rating records appended once, bad archives and lines quarantined."""
+    from marquee.streaming import serving
+    from marquee.streaming.common import FileSource, read_batches, run_available
+
+    t = Tables(spark, folder)
+    src, name = t.stream_source("archives")
+    out = job_folder(spark, "stream_archive_ingest")
+    stream = serving.archive_stream(spark, FileSource(src, name, max_files_per_trigger=1))
+    run_available(serving.start_archive_ingest(spark, stream, f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoint"))
+    schema = "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+    return read_batches(spark, f"{out}/ratings", schema).select("path", "user_id", "movie_id", "rating", "rated_at")
