@@ -498,3 +498,38 @@ def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     run_available(serving.start_archive_ingest(spark, stream, f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoint"))
     schema = "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
     return read_batches(spark, f"{out}/ratings", schema).select("path", "user_id", "movie_id", "rating", "rated_at")
+
+
+# --- approximate and model-structure jobs ----------------------------------------------------
+
+
+def approx_dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import approx
+
+    return approx.approx_dataset_summary(Tables(spark, folder).ratings())
+
+
+def approx_movie_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans import approx
+
+    return approx.approx_movie_quantiles(Tables(spark, folder).ratings())
+
+
+def similarity_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of default-model items linked by similarity of at least 0.5."""
+    from marquee.operators.components import component_sizes, connected_components
+
+    m = default_model(spark, folder)
+    edges = m.sims.where((F.col("similarity") >= 0.5) & (F.col("movie_id") < F.col("other_id"))).select(
+        F.col("movie_id").alias("src"), F.col("other_id").alias("dst")
+    )
+    labels = connected_components(m.items.select(F.col("movie_id").alias("id")), edges)
+    return component_sizes(labels).select(F.col("id").alias("movie_id"), "component", "component_size")
+
+
+def als_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train ALS on all but each active user's latest rating and report the held-out error."""
+    from marquee.plans import latent
+
+    _, summary = latent.als_holdout(Tables(spark, folder).ratings())
+    return summary
