@@ -533,3 +533,16 @@ def als_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
     _, summary = latent.als_holdout(Tables(spark, folder).ratings())
     return summary
+
+
+# --- catalog features ------------------------------------------------------------------------
+
+
+def catalog_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with release year and genre list."""
+    return catalog.catalog_features(Tables(spark, folder).movies())
+
+
+def genre_flags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog features plus one Boolean column per genre of the vocabulary."""
+    return catalog.catalog_with_genre_flags(Tables(spark, folder).movies())
