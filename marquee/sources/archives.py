@@ -135,20 +135,22 @@ def _rating_fields(records: DataFrame) -> DataFrame:
         F.when(four, _integer(f[1])).alias("movie_id"),
         rating.alias("rating"),
         F.when(four, _integer(f[3])).alias("timestamp"),
-        (four & rating.isin(VALID_STARS)).alias("_rating_ok"),
+        # Null-safe: an unparsable rating is malformed, never unknown.
+        F.coalesce(four & rating.isin(VALID_STARS), F.lit(False)).alias("_rating_ok"),
     )
 
 
 def _movie_ok() -> Column:
-    return F.col("_arity_ok") & F.col("movie_id").isNotNull()
+    return F.coalesce(F.col("_arity_ok") & F.col("movie_id").isNotNull(), F.lit(False))
 
 
 def _rating_ok() -> Column:
-    return (
+    return F.coalesce(
         F.col("_rating_ok")
         & F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()
-        & F.col("timestamp").isNotNull()
+        & F.col("timestamp").isNotNull(),
+        F.lit(False),
     )
 
 
