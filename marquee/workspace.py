@@ -16,17 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The application's folder under the shared ``spark.checkpoint.dir``.
+
+    Spark creates it when the context starts (``<spark.checkpoint.dir>/<uuid>``),
+    so every application writes to its own folder of the shared location.
+    """
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
             "(for example an object-store prefix) before running jobs that write tables"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
