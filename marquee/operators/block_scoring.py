@@ -56,17 +56,31 @@ TOP_SCHEMA = T.StructType(
 
 def dense_similarity(sims: DataFrame, max_items: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted item ids and the dense similarity matrix, from a table of at most ``max_items^2`` rows."""
-    pdf = sims.select("movie_id", "other_id", "similarity").toPandas()
-    ids = np.unique(np.concatenate([pdf["movie_id"].to_numpy(), pdf["other_id"].to_numpy()]))
+    table = sims.select("movie_id", "other_id", "similarity").toArrow()
+    a = table.column("movie_id").to_numpy()
+    b = table.column("other_id").to_numpy()
+    ids = np.unique(np.concatenate([a, b]))
     if len(ids) > max_items:
         raise ValueError(f"model has {len(ids)} items, more than its cap of {max_items}")
     s = np.zeros((len(ids), len(ids)), dtype=np.float64)
-    s[np.searchsorted(ids, pdf["movie_id"].to_numpy()), np.searchsorted(ids, pdf["other_id"].to_numpy())] = pdf[
-        "similarity"
-    ].to_numpy()
+    s[np.searchsorted(ids, a), np.searchsorted(ids, b)] = table.column("similarity").to_numpy()
     return ids, s
 
 
+_BROADCASTS: dict = {}
+
+
+def broadcast_similarity(spark, sims: DataFrame, max_items: int, key: str | None = None):
+    """A broadcast of ``(ids, dense matrix)``; reused for the same written model ``key``."""
+    cache_key = (id(spark.sparkContext), key)
+    if key is not None and cache_key in _BROADCASTS:
+        return _BROADCASTS[cache_key]
+    bc = spark.sparkContext.broadcast(dense_similarity(sims, max_items))
+    if key is not None:
+        _BROADCASTS[cache_key] = bc
+    return bc
+
+
 def _user_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Regroup batches sorted by user so that no user is split across two blocks."""
     carry = None
@@ -112,9 +126,11 @@ def _by_user(cells: DataFrame) -> DataFrame:
     )
 
 
-def block_scores(cells: DataFrame, ids: np.ndarray, s: np.ndarray) -> DataFrame:
-    """Every (user, item) with a positive denominator: score and whether the item is seen."""
-    bc = cells.sparkSession.sparkContext.broadcast((ids, s))
+def block_scores(cells: DataFrame, bc) -> DataFrame:
+    """Every (user, item) with a positive denominator: score and whether the item is seen.
+
+    ``bc`` is a broadcast of ``(ids, dense matrix)`` (see :func:`broadcast_similarity`).
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_, s_ = bc.value
@@ -134,9 +150,8 @@ def block_scores(cells: DataFrame, ids: np.ndarray, s: np.ndarray) -> DataFrame:
     return _by_user(cells).mapInPandas(run, SCORES_SCHEMA)
 
 
-def block_top_unseen(cells: DataFrame, ids: np.ndarray, s: np.ndarray, n: int) -> DataFrame:
+def block_top_unseen(cells: DataFrame, bc, n: int) -> DataFrame:
     """Ranks 1..n of each user's unseen items: score rounded to nine decimals descending, then lower id."""
-    bc = cells.sparkSession.sparkContext.broadcast((ids, s))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_, s_ = bc.value

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.workspace import shuffle_partitions
 
-DEFAULT_BLOCK_SIZE = 256
+DEFAULT_BLOCK_SIZE = 1024
 
 
 def user_blocks(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

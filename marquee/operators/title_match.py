@@ -28,23 +28,31 @@ from pyspark.sql import functions as F
 GRAM = 3
 
 
-def title_grams(movies: DataFrame, max_n: int = GRAM) -> DataFrame:
-    """Distinct ``(movie_id, gram)`` for every character n-gram of length 1..max_n of each title."""
+def _positions(length, n: int):
+    """Start positions (1-based) of the ``n``-character substrings of a string of ``length``."""
+    return F.explode(F.sequence(F.lit(1), length - n + 1))
+
+
+def title_grams(movies: DataFrame, wanted: DataFrame | None = None, max_n: int = GRAM) -> DataFrame:
+    """``(movie_id, gram)`` for the character n-grams (n = 1..max_n) of each title.
+
+    A gram occurring twice in a title gives two rows; callers only take minimum
+    ids or use counts as a heuristic, so no de-duplication shuffle is needed.
+    With ``wanted`` (a one-column ``gram`` frame) only those grams are kept, so
+    the index grows with the searches rather than with all text.
+    """
     titled = movies.where(F.col("title").isNotNull()).select("movie_id", "title", F.length("title").alias("_len"))
-    rows = []
+    out = None
     for n in range(1, max_n + 1):
-        rows.append(
-            titled.where(F.col("_len") >= n).select(
-                "movie_id",
-                F.explode(
-                    F.transform(F.sequence(F.lit(1), F.col("_len") - n + 1), lambda p: F.substring(F.col("title"), p, n))
-                ).alias("gram"),
-            )
+        rows = (
+            titled.where(F.col("_len") >= n)
+            .select("movie_id", "title", _positions(F.col("_len"), n).alias("_p"))
+            .select("movie_id", F.expr(f"substring(title, _p, {n})").alias("gram"))
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.distinct()
+        out = rows if out is None else out.unionByName(rows)
+    if wanted is not None:
+        out = out.join(wanted.select("gram").distinct(), "gram", "left_semi")
+    return out
 
 
 def exact_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
@@ -55,8 +63,16 @@ def exact_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
 
 def substring_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query, movie_id)``: the lowest id whose title contains each distinct non-null query."""
-    grams = title_grams(movies)
-    q = queries.where(F.col("query").isNotNull()).select("query", F.length("query").alias("_qlen"))
+    q = queries.where(F.col("query").isNotNull()).select("query", F.length("query").alias("_qlen")).distinct()
+    short_q = q.where((F.col("_qlen") >= 1) & (F.col("_qlen") <= GRAM))
+    long_q = q.where(F.col("_qlen") > GRAM)
+    q_grams = (
+        long_q.select("query", _positions(F.col("_qlen"), GRAM).alias("_p"))
+        .select("query", F.expr(f"substring(query, _p, {GRAM})").alias("gram"))
+        .distinct()
+    )
+    wanted = short_q.select(F.col("query").alias("gram")).unionByName(q_grams.select("gram"))
+    grams = title_grams(movies, wanted)
 
     # Empty query: every non-null title contains it.
     first_titled = movies.where(F.col("title").isNotNull()).agg(F.min("movie_id")).scalar()
@@ -64,30 +80,22 @@ def substring_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
 
     # Short queries: a lookup in the gram index.
     lowest_by_gram = grams.groupBy("gram").agg(F.min("movie_id").alias("movie_id"))
-    short = (
-        q.where((F.col("_qlen") >= 1) & (F.col("_qlen") <= GRAM))
-        .join(lowest_by_gram, F.col("query") == F.col("gram"))
-        .select("query", "movie_id")
-    )
+    short = short_q.join(lowest_by_gram, F.col("query") == F.col("gram")).select("query", "movie_id")
 
     # Long queries: candidates share the query's rarest 3-gram, then verify.
     tri = grams.where(F.length("gram") == GRAM)
     freq = tri.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    long_q = q.where(F.col("_qlen") > GRAM)
-    q_grams = long_q.select(
-        "query",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.col("_qlen") - GRAM + 1), lambda p: F.substring(F.col("query"), p, GRAM))
-        ).alias("gram"),
-    ).distinct()
-    # A query with a 3-gram no title has cannot match: the inner join drops it.
+    # A query with a 3-gram no title has cannot match: it needs every gram found.
     rarest = (
-        q_grams.join(freq, "gram")
+        q_grams.join(freq, "gram", "left")
         .groupBy("query")
-        .agg(F.count(F.lit(1)).alias("_found"), F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
+        .agg(
+            F.count_if(F.col("freq").isNull()).alias("_missing"),
+            F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
+        )
+        .where(F.col("_missing") == 0)
+        .select("query", "gram")
     )
-    needed = q_grams.groupBy("query").agg(F.count(F.lit(1)).alias("_needed"))
-    rarest = rarest.join(needed, "query").where(F.col("_found") == F.col("_needed")).select("query", "gram")
     candidates = rarest.join(tri, "gram").join(movies.select("movie_id", "title"), "movie_id")
     long_hits = (
         candidates.where(F.col("title").contains(F.col("query")))

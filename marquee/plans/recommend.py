@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
-from marquee.operators.block_scoring import block_scores, block_top_unseen, dense_similarity
+from marquee.operators.block_scoring import block_scores, block_top_unseen, broadcast_similarity
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
 from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel
@@ -77,6 +77,11 @@ def seen_movies(model: ItemModel, users: DataFrame) -> DataFrame:
     return user_cells(model, users).select("user_id", "movie_id", "rating")
 
 
+def _dense(model: ItemModel):
+    """Broadcast dense similarity matrix of a capped model, built once per written model."""
+    return broadcast_similarity(model.sims.sparkSession, model.sims, model.max_items, model.path)
+
+
 def predict_scores(model: ItemModel, users: DataFrame | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Predicted rating of every scorable item for each user, seen items included.
 
@@ -90,8 +95,7 @@ def predict_scores(model: ItemModel, users: DataFrame | None = None, cells: Data
     if cells is None:
         cells = user_cells(model, users)
     if model.sims_broadcastable:
-        ids, s = dense_similarity(model.sims, model.max_items)
-        return block_scores(cells, ids, s)
+        return block_scores(cells, _dense(model))
     return join_scores(model, cells)
 
 
@@ -131,8 +135,7 @@ def top_unseen(model: ItemModel, users: DataFrame | None = None, n: int = DEFAUL
     if cells is None:
         cells = user_cells(model, users)
     if model.sims_broadcastable:
-        ids, s = dense_similarity(model.sims, model.max_items)
-        return block_top_unseen(cells, ids, s, n)
+        return block_top_unseen(cells, _dense(model), n)
     return join_top_unseen(model, cells, n)
 
 
