@@ -546,3 +546,10 @@ def catalog_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def genre_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog features plus one Boolean column per genre of the vocabulary."""
     return catalog.catalog_with_genre_flags(Tables(spark, folder).movies())
+
+
+def approx_similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ten nearest items of every item of the uncapped model (SimHash candidates)."""
+    from marquee.plans import approx
+
+    return approx.approx_similar_movies(Tables(spark, folder).ratings())

@@ -1,0 +1,106 @@
+"""Approximate nearest items by random-hyperplane signatures (SimHash).
+
+Each item vector (its ratings by user) gets a signature of ``bits`` bits: bit
+``k`` is the sign of the vector's dot product with a pseudo-random +-1 vector
+over users.  Two items' signatures differ in a fraction ``angle / pi`` of the
+bits, so items with high cosine have close signatures.
+
+Candidates come from sorted neighbourhoods rather than buckets: for each of a
+few bit rotations (each XOR-ed with a random mask, which changes the order of
+the sort), items are range-partitioned and sorted by the transformed
+signature, and each item is paired with the next ``window`` items in that
+order.  Every item therefore gets at most ``2 * window * permutations``
+candidates, however many items share a signature prefix, and no group ever
+emits all of its pairs.  Pairs whose two items fall on different sides of a
+partition boundary are missed, which only lowers recall slightly.
+"""
+
+from __future__ import annotations
+
+import random
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marquee.workspace import shuffle_partitions
+
+# Ship this module's functions to executors by value, so Python workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAIR_SCHEMA = T.StructType(
+    [T.StructField("item_a", T.LongType(), False), T.StructField("item_b", T.LongType(), False)]
+)
+
+
+def signatures(cells: DataFrame, bits: int = 62, seed: int = 11) -> DataFrame:
+    """``(movie_id, sig)``: the sign bits of each item's random projections packed in a long.
+
+    One aggregation over the cells, partially aggregated on the map side.
+    """
+    sums = [
+        F.sum(
+            F.col("rating")
+            * F.when(F.pmod(F.xxhash64(F.lit(seed), F.lit(k), F.col("user_id")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+        ).alias(f"_s{k}")
+        for k in range(bits)
+    ]
+    agg = cells.groupBy("movie_id").agg(*sums)
+    packed = F.lit(0).cast("bigint")
+    for k in range(bits):
+        packed = packed.bitwiseOR(F.when(F.col(f"_s{k}") >= 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint"))
+    return agg.select("movie_id", packed.alias("sig"))
+
+
+def _permuted_key(bits: int, rotation: int, mask: int):
+    """The signature rotated by ``rotation`` bits within ``bits`` and XOR-ed with ``mask``."""
+    full = (1 << bits) - 1
+    sig = F.col("sig")
+    rotated = F.shiftleft(sig, rotation).bitwiseAND(F.lit(full)).bitwiseOR(F.shiftrightunsigned(sig, bits - rotation))
+    return rotated.bitwiseXOR(F.lit(mask))
+
+
+def _neighbour_pairs(window: int):
+    def pairs_of(ordered: np.ndarray) -> Iterator[pd.DataFrame]:
+        for step in range(1, window + 1):
+            if step >= len(ordered):
+                break
+            a, b = ordered[:-step], ordered[step:]
+            yield pd.DataFrame({"item_a": np.minimum(a, b), "item_b": np.maximum(a, b)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows arrive sorted by (permutation, key); each permutation's run is one order.
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for _, run_ids in pdf.groupby("_perm", sort=False)["movie_id"]:
+            yield from pairs_of(run_ids.to_numpy())
+
+    return run
+
+
+def candidate_pairs(sigs: DataFrame, bits: int = 62, permutations: int = 16, window: int = 16, seed: int = 11) -> DataFrame:
+    """Distinct ``(item_a, item_b)``, ``item_a < item_b``, close in at least one permuted order.
+
+    All permutations go through one range-partitioned shuffle on ``(permutation, key)``.
+    """
+    rng = random.Random(seed)
+    keys = []
+    for p in range(permutations):
+        rotation = rng.randrange(1, bits)
+        mask = rng.getrandbits(bits)
+        keys.append(F.struct(F.lit(p).alias("_perm"), _permuted_key(bits, rotation, mask).alias("_key")))
+    keyed = sigs.select("movie_id", F.explode(F.array(*keys)).alias("_k")).select("movie_id", "_k.*")
+    n_parts = shuffle_partitions(sigs.sparkSession)
+    ranged = keyed.repartitionByRange(n_parts, "_perm", "_key", "movie_id").sortWithinPartitions(
+        "_perm", "_key", "movie_id"
+    )
+    pairs = ranged.select("_perm", "movie_id").mapInPandas(_neighbour_pairs(window), PAIR_SCHEMA)
+    return pairs.where(F.col("item_a") != F.col("item_b")).distinct()
