@@ -70,6 +70,12 @@ def dense_similarity(sims: DataFrame, max_items: int) -> tuple[np.ndarray, np.nd
 _BROADCASTS: dict = {}
 
 
+def forget_similarity(key: str) -> None:
+    """Drop cached broadcasts of the model written at ``key`` (called when it is rewritten)."""
+    for cache_key in [k for k in _BROADCASTS if k[1] == key]:
+        _BROADCASTS.pop(cache_key).unpersist()
+
+
 def broadcast_similarity(spark, sims: DataFrame, max_items: int, key: str | None = None):
     """A broadcast of ``(ids, dense matrix)``; reused for the same written model ``key``."""
     cache_key = (id(spark.sparkContext), key)

@@ -153,7 +153,10 @@ def fit(
     the lineage is cut at every step and a lost executor only recomputes the
     current step.  ``cells`` is written clustered by user, the layout scoring reads.
     """
+    from marquee.operators.block_scoring import forget_similarity
+
     spark = ratings.sparkSession
+    forget_similarity(path)
     items = select_model_items(ratings, min_ratings, max_items)
     items.write.mode("overwrite").parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
