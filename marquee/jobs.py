@@ -9,13 +9,13 @@ the written tables afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.plans import analytics, catalog, evaluation, model, recommend
 from marquee.operators.title_match import resolve_titles
 from marquee.sources import Tables, clean_ratings, ratings_rejects
-from marquee.workspace import job_folder
+from marquee.workspace import job_folder, table_exists
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -261,8 +261,6 @@ def recommendable_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     items = default_model(spark, folder).items.select("movie_id")
     rows = t.movies().join(F.broadcast(items), "movie_id", "left_semi")
     # At most 1000 rows (the item cap), so one ordering window is cheap.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("title").asc_nulls_last(), F.col("movie_id"))
     return rows.select("movie_id", "title", F.row_number().over(w).alias("position"))
 
@@ -334,8 +332,6 @@ def _holdout(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     key = _model_key(t, model.DEFAULT_MIN_RATINGS, model.DEFAULT_MAX_ITEMS, "holdout")
     path = job_folder(spark, "holdout", key)
-    from marquee.workspace import table_exists
-
     if table_exists(spark, f"{path}/model/sims"):
         held = spark.read.parquet(f"{path}/held_out")
         return held, model.load(spark, f"{path}/model", model.DEFAULT_MAX_ITEMS)
@@ -553,3 +549,23 @@ def approx_similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans import approx
 
     return approx.approx_similar_movies(Tables(spark, folder).ratings())
+
+
+def title_lookup_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct search text: the lowest movie id whose title equals it exactly (null if none)."""
+    from marquee.operators.title_match import exact_title_ids
+
+    t = Tables(spark, folder)
+    queries = t.title_searches().where(F.col("query").isNotNull()).select("query").distinct()
+    found = exact_title_ids(t.movies(), queries)
+    return queries.join(found, "query", "left").select("query", "movie_id")
+
+
+def title_lookup_contains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct search text: the lowest movie id whose title contains it literally (null if none)."""
+    from marquee.operators.title_match import substring_title_ids
+
+    t = Tables(spark, folder)
+    queries = t.title_searches().where(F.col("query").isNotNull()).select("query").distinct()
+    found = substring_title_ids(t.movies(), queries)
+    return queries.join(found, "query", "left").select("query", "movie_id")
