@@ -433,7 +433,8 @@ def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
     out = job_folder(spark, "stream_movie_stats")
     rs.run(rs.start_movie_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
-    current = VersionedTable(spark, f"{out}/table").current()
+    schema = "movie_id bigint, rating_count bigint, avg_rating double, min_rating double, max_rating double"
+    current = VersionedTable(spark, f"{out}/table").current(schema)
     return current.select("movie_id", "rating_count", "avg_rating", "min_rating", "max_rating")
 
 
@@ -443,7 +444,8 @@ def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
     out = job_folder(spark, "stream_user_activity")
     rs.run(rs.start_user_activity(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
-    current = VersionedTable(spark, f"{out}/table").current()
+    schema = "user_id bigint, n_ratings bigint, avg_rating double, first_rated_at timestamp, last_rated_at timestamp"
+    current = VersionedTable(spark, f"{out}/table").current(schema)
     return current.select("user_id", "n_ratings", "avg_rating", "first_rated_at", "last_rated_at")
 
 

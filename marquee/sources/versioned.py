@@ -30,10 +30,11 @@ class VersionedTable:
         versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
         return max(versions) if versions else None
 
-    def current(self) -> DataFrame | None:
+    def current(self, empty_schema: str | None = None) -> DataFrame | None:
+        """The latest version; with no version yet, None or an empty frame of ``empty_schema``."""
         version = self.latest_version()
         if version is None:
-            return None
+            return None if empty_schema is None else self.spark.createDataFrame([], empty_schema)
         return self.spark.read.parquet(self.path).where(F.col("version") == version).drop("version")
 
     def commit(self, df: DataFrame) -> DataFrame:

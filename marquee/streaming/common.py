@@ -52,6 +52,8 @@ class UpsertByKey:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         updates = updates.persist()
         try:
+            if updates.isEmpty():
+                return
             current = self.table.current()
             if current is None:
                 merged = updates
