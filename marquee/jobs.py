@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, evaluation, model, recommend
-from marquee.operators.title_match import resolve_titles
-from marquee.sources import Tables, clean_ratings, ratings_rejects
+from marquee.operators.components import component_sizes, connected_components
+from marquee.operators.title_match import exact_title_ids, resolve_titles, substring_title_ids
+from marquee.plans import analytics, approx, catalog, evaluation, latent, model, recommend
+from marquee.sources import Tables, archives, clean_ratings, ratings_rejects
+from marquee.sources.versioned import VersionedTable
+from marquee.streaming import ratings as rs
+from marquee.streaming import serving
+from marquee.streaming.common import FileSource, read_batches, run_available
 from marquee.workspace import job_folder, table_exists
 
 
@@ -360,15 +365,11 @@ def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_records(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.sources import archives
-
     return archives.archive_records(Tables(spark, folder).archives())
 
 
 def ingest_archive_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every archive's movies.csv; write well-formed records and the quarantine; return the records."""
-    from marquee.sources import archives
-
     records = _archive_records(spark, folder)
     out = job_folder(spark, "ingest_archive_movies")
     _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "movies.csv")), f"{out}/quarantine")
@@ -377,8 +378,6 @@ def ingest_archive_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_archive_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every archive's ratings.csv; append valid records to a rating table; quarantine the rest."""
-    from marquee.sources import archives
-
     records = _archive_records(spark, folder)
     out = job_folder(spark, "ingest_archive_ratings")
     _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "ratings.csv")), f"{out}/quarantine")
@@ -388,17 +387,12 @@ def ingest_archive_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable archives and malformed records, written to a quarantine table."""
-    from marquee.sources import archives
-
     out = job_folder(spark, "archive_quarantine")
     return _written(archives.archive_quarantine(_archive_records(spark, folder)), out)
 
 
 def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every archive's catalog records into the current catalog table kept for this input."""
-    from marquee.sources import archives
-    from marquee.sources.versioned import VersionedTable
-
     table = VersionedTable(spark, job_folder(spark, "archive_catalog", key=folder))
     merged = archives.merge_catalog(table.current(), _archive_records(spark, folder))
     return table.commit(merged).select("movie_id", "title", "genres", "source_path")
@@ -413,24 +407,17 @@ def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rating_source(spark: SparkSession, folder: str):
-    from marquee.streaming.common import FileSource
-
     src, name = Tables(spark, folder).stream_source("ratings")
     return FileSource(src, name)
 
 
 def stream_ingest_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.streaming import ratings as rs
-
     out = job_folder(spark, "stream_ingest_ratings")
     rs.run(rs.start_ingest_ratings(spark, _rating_source(spark, folder), f"{out}/clean", f"{out}/rejects", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/clean")
 
 
 def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.sources.versioned import VersionedTable
-    from marquee.streaming import ratings as rs
-
     out = job_folder(spark, "stream_movie_stats")
     rs.run(rs.start_movie_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "movie_id bigint, rating_count bigint, avg_rating double, min_rating double, max_rating double"
@@ -439,9 +426,6 @@ def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.sources.versioned import VersionedTable
-    from marquee.streaming import ratings as rs
-
     out = job_folder(spark, "stream_user_activity")
     rs.run(rs.start_user_activity(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "user_id bigint, n_ratings bigint, avg_rating double, first_rated_at timestamp, last_rated_at timestamp"
@@ -450,16 +434,12 @@ def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.streaming import ratings as rs
-
     out = job_folder(spark, "stream_daily_rating_counts")
     rs.run(rs.start_daily_rating_counts(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     return rs.daily_rating_counts_table(spark, f"{out}/table")
 
 
 def stream_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.streaming import ratings as rs
-
     out = job_folder(spark, "stream_genre_stats")
     movies = Tables(spark, folder).movies()
     rs.run(rs.start_genre_stats(spark, _rating_source(spark, folder), movies, f"{out}/table", f"{out}/checkpoint"))
@@ -468,9 +448,6 @@ def stream_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_request_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the request stream against the default model fitted once from the whole ratings table."""
-    from marquee.streaming import serving
-    from marquee.streaming.common import FileSource, read_batches, run_available
-
     t = Tables(spark, folder)
     src, name = t.stream_source("user_requests")
     out = job_folder(spark, "stream_request_recommendations")
@@ -486,9 +463,6 @@ def stream_request_recommendations_job(spark: SparkSession, folder: str) -> Data
 
 def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest archives as they land: rating records appended once, bad archives and lines quarantined."""
-    from marquee.streaming import serving
-    from marquee.streaming.common import FileSource, read_batches, run_available
-
     t = Tables(spark, folder)
     src, name = t.stream_source("archives")
     out = job_folder(spark, "stream_archive_ingest")
@@ -502,21 +476,15 @@ def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.plans import approx
-
     return approx.approx_dataset_summary(Tables(spark, folder).ratings())
 
 
 def approx_movie_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    from marquee.plans import approx
-
     return approx.approx_movie_quantiles(Tables(spark, folder).ratings())
 
 
 def similarity_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of default-model items linked by similarity of at least 0.5."""
-    from marquee.operators.components import component_sizes, connected_components
-
     m = default_model(spark, folder)
     edges = m.sims.where((F.col("similarity") >= 0.5) & (F.col("movie_id") < F.col("other_id"))).select(
         F.col("movie_id").alias("src"), F.col("other_id").alias("dst")
@@ -527,8 +495,6 @@ def similarity_components_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train ALS on all but each active user's latest rating and report the held-out error."""
-    from marquee.plans import latent
-
     _, summary = latent.als_holdout(Tables(spark, folder).ratings())
     return summary
 
@@ -548,15 +514,11 @@ def genre_flags_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate ten nearest items of every item of the uncapped model (SimHash candidates)."""
-    from marquee.plans import approx
-
     return approx.approx_similar_movies(Tables(spark, folder).ratings())
 
 
 def title_lookup_exact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct search text: the lowest movie id whose title equals it exactly (null if none)."""
-    from marquee.operators.title_match import exact_title_ids
-
     t = Tables(spark, folder)
     queries = t.title_searches().where(F.col("query").isNotNull()).select("query").distinct()
     found = exact_title_ids(t.movies(), queries)
@@ -565,8 +527,6 @@ def title_lookup_exact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_lookup_contains_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct search text: the lowest movie id whose title contains it literally (null if none)."""
-    from marquee.operators.title_match import substring_title_ids
-
     t = Tables(spark, folder)
     queries = t.title_searches().where(F.col("query").isNotNull()).select("query").distinct()
     found = substring_title_ids(t.movies(), queries)
