@@ -1,0 +1,45 @@
+"""Joins of a large fact table to a keyed table when a few keys hold many rows.
+
+A sort-merge join sends every row of one key to one task, so a key holding a
+third of the facts makes one task do a third of the join.  Here the facts are
+counted per key (one aggregation with map-side partial aggregation), and keys
+holding at least ``hot_fraction`` of all rows are treated apart.  There are at
+most ``1 / hot_fraction`` such keys, so their list, and the keyed rows that
+belong to them (at most ``rows_per_key`` each), have a proven size bound and
+are broadcast: hot facts join map-side, where they already are, without any
+shuffle.  All other facts take an ordinary shuffle join, in which no key is
+large.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_FRACTION = 1e-3
+
+
+def hot_keys(facts: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of the rows: at most ``1 / hot_fraction`` of them."""
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= total * F.lit(hot_fraction)).select(key)
+
+
+def skew_join(
+    facts: DataFrame,
+    keyed: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_fraction: float = DEFAULT_HOT_FRACTION,
+) -> DataFrame:
+    """``facts.join(keyed, key, how)`` with hot keys joined map-side.
+
+    ``keyed`` must have a bounded number of rows per key (one for a dimension
+    table, a top-k list for rankings).  ``how`` is ``inner`` or ``left``.
+    """
+    hot = F.broadcast(hot_keys(facts, key, hot_fraction))
+    hot_facts = facts.join(hot, key, "left_semi")
+    cold_facts = facts.join(hot, key, "left_anti")
+    hot_keyed = keyed.join(hot, key, "left_semi")
+    return hot_facts.join(F.broadcast(hot_keyed), key, how).unionByName(cold_facts.join(keyed, key, how))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions import genre_list, release_year, score_key
 from marquee.operators.quantiles import drop_star_counts, quantile_columns, star_count_columns
 from marquee.operators.ranking import top_n, top_n_per_group
+from marquee.operators.skew import skew_join
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 
@@ -188,10 +189,13 @@ def rating_activity_by_year(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_with_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Valid ratings joined to their catalog rows (inner: orphans and unrated movies drop out)."""
-    return ratings.join(movies.select("movie_id", "title", "genres"), "movie_id").select(
-        "user_id", "movie_id", "rating", "rated_at", "title", "genres"
-    )
+    """Valid ratings joined to their catalog rows (inner: orphans and unrated movies drop out).
+
+    Every rating row is kept, so the join cannot be pre-aggregated; movies with
+    a large share of all ratings are joined map-side (see :mod:`marquee.operators.skew`).
+    """
+    joined = skew_join(ratings, movies.select("movie_id", "title", "genres"), "movie_id")
+    return joined.select("user_id", "movie_id", "rating", "rated_at", "title", "genres")
 
 
 def genre_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -122,17 +122,24 @@ def title_by_id(movies: DataFrame, raw_ratings: DataFrame) -> DataFrame:
 
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Catalog movies without any valid rating."""
-    return movies.join(ratings.select("movie_id"), "movie_id", "left_anti").select("movie_id", "title")
+    """Catalog movies without any valid rating.
+
+    Rated ids are reduced to one row per movie before the anti join, so a
+    heavily rated movie is not one large join task.
+    """
+    rated = ratings.select("movie_id").distinct()
+    return movies.join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Valid ratings of movie ids missing from the catalog, per movie id."""
-    return (
-        ratings.join(movies.select("movie_id"), "movie_id", "left_anti")
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
+    """Valid ratings of movie ids missing from the catalog, per movie id.
+
+    Ratings are aggregated per movie first, so the anti join sees one row per movie.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
     )
+    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
 
 
 # --- reference queries ----------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions import percent_text, release_year, score_key, year_text
 from marquee.operators.block_scoring import block_scores, block_top_unseen, broadcast_similarity
 from marquee.operators.ranking import top_n_per_group
+from marquee.operators.skew import skew_join
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
 from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel
 from marquee.workspace import shuffle_partitions
@@ -154,7 +155,8 @@ def recommend_for_users(model: ItemModel, movies: DataFrame, users: DataFrame |
 def recommend_for_requests(model: ItemModel, movies: DataFrame, requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Answer each request with its user's top ``n`` unseen items; repeated users share one list."""
     recs = recommend_for_users(model, movies, requests, n)
-    return requests.select("request_id", "user_id").join(recs, "user_id").select(
+    # A very active account may send many requests; its list is joined map-side.
+    return skew_join(requests.select("request_id", "user_id"), recs, "user_id").select(
         "request_id", "user_id", "rank", "movie_id", "title", "year", "predicted_score"
     )
 

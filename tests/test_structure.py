@@ -122,3 +122,18 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     text = plan_text(analytics.rating_distribution(ratings))
     assert "ReadSchema: struct<rating:double>" in text
     assert "PushedFilters: [IsNotNull(rating), In(rating" in text
+
+
+def test_skew_join_equals_plain_join(spark):
+    from marquee.operators.skew import skew_join
+
+    # Key 1 holds half of all facts; key 9 has no dimension row; null keys never match.
+    facts = spark.createDataFrame(
+        [(i, 1 if i % 2 == 0 else i % 7) for i in range(2000)] + [(5000, 9), (5001, None)], "fact_id long, movie_id long"
+    )
+    dim = spark.createDataFrame([(k, f"m{k}") for k in range(7)], "movie_id long, title string")
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in skew_join(facts, dim, "movie_id", how, hot_fraction=0.1).collect())
+        want = sorted(tuple(r) for r in facts.join(dim, "movie_id", how).collect())
+        assert got == want
+    assert "BroadcastHashJoin" in plan_text(skew_join(facts, dim, "movie_id"))
