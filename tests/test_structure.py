@@ -133,7 +133,7 @@ def test_skew_join_equals_plain_join(spark):
     )
     dim = spark.createDataFrame([(k, f"m{k}") for k in range(7)], "movie_id long, title string")
     for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in skew_join(facts, dim, "movie_id", how, hot_fraction=0.1).collect())
-        want = sorted(tuple(r) for r in facts.join(dim, "movie_id", how).collect())
+        got = sorted((tuple(r) for r in skew_join(facts, dim, "movie_id", how, hot_fraction=0.1).collect()), key=repr)
+        want = sorted((tuple(r) for r in facts.join(dim, "movie_id", how).collect()), key=repr)
         assert got == want
     assert "BroadcastHashJoin" in plan_text(skew_join(facts, dim, "movie_id"))
