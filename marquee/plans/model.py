@@ -147,7 +147,7 @@ def fit(
     max_items: int | None = DEFAULT_MAX_ITEMS,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> ItemModel:
-    """Fit the model and write ``items``, ``cells`` and ``sims`` under ``path``.
+    """Fit the model and write ``items``, ``cells`` and ``sims`` under ``path`` (which must not exist).
 
     Each table is written and read back before the next is computed from it, so
     the lineage is cut at every step and a lost executor only recomputes the
@@ -158,13 +158,13 @@ def fit(
     spark = ratings.sparkSession
     forget_similarity(path)
     items = select_model_items(ratings, min_ratings, max_items)
-    items.write.mode("overwrite").parquet(f"{path}/items")
+    items.write.parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
     cells = rating_cells(ratings, items, max_items)
-    cells.repartition("user_id").write.mode("overwrite").parquet(f"{path}/cells")
+    cells.repartition("user_id").write.parquet(f"{path}/cells")
     cells = spark.read.parquet(f"{path}/cells")
     sims = cosine_similarities(cells, items, max_items, block_size)
-    sims.write.mode("overwrite").parquet(f"{path}/sims")
+    sims.write.parquet(f"{path}/sims")
     return load(spark, path, max_items)
 
 

@@ -69,22 +69,22 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_movies_csv(movies: DataFrame, path: str) -> None:
-    """Write the catalog in the released layout (``movieId,title,genres``)."""
+    """Write the catalog in the released layout (``movieId,title,genres``) to a new folder."""
     (
         movies.select(F.col("movie_id").alias("movieId"), "title", "genres")
-        .write.mode("overwrite")
+        .write
         .options(**WRITE_OPTIONS)
         .csv(path)
     )
 
 
 def write_ratings_csv(raw_ratings: DataFrame, path: str) -> None:
-    """Write raw ratings in the released layout (``userId,movieId,rating,timestamp``)."""
+    """Write raw ratings in the released layout (``userId,movieId,rating,timestamp``) to a new folder."""
     (
         raw_ratings.select(
             F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"), "rating", "timestamp"
         )
-        .write.mode("overwrite")
+        .write
         .options(**WRITE_OPTIONS)
         .csv(path)
     )

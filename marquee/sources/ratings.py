@@ -40,7 +40,7 @@ def ratings_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_validated_ratings(raw: DataFrame, clean_path: str, rejects_path: str, mode: str = "overwrite") -> None:
-    """Write the clean rating table and its quarantine."""
+def write_validated_ratings(raw: DataFrame, clean_path: str, rejects_path: str, mode: str = "errorifexists") -> None:
+    """Write the clean rating table and its quarantine (to new folders unless ``mode`` says otherwise)."""
     clean_ratings(raw).write.mode(mode).parquet(clean_path)
     ratings_rejects(raw).write.mode(mode).parquet(rejects_path)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.sources.versioned import VersionedTable
+from marquee.workspace import table_exists
 
 
 @dataclass(frozen=True)
@@ -66,19 +67,25 @@ class UpsertByKey:
 
 
 class WriteBatch:
-    """``foreachBatch`` sink writing each batch to ``<path>/batch_id=<id>``, replacing it on replay."""
+    """``foreachBatch`` sink writing each batch once to ``<path>/batch_id=<id>``.
+
+    A batch replayed after a failure is skipped when its output was already
+    committed; an uncommitted attempt leaves only Spark's temporary files, which
+    readers ignore, so the replay's append is the only visible output.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        target = f"{self.path}/batch_id={batch_id}"
+        if table_exists(batch.sparkSession, target):
+            return
+        batch.write.mode("append").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Everything a :class:`WriteBatch` sink wrote (empty with ``schema`` when nothing was)."""
-    from marquee.workspace import table_exists
-
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
