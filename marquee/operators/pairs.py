@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import skew_join
 from marquee.workspace import shuffle_partitions
 
 DEFAULT_BLOCK_SIZE = 1024
@@ -30,12 +31,12 @@ DEFAULT_BLOCK_SIZE = 1024
 def user_blocks(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Cells with ``n_blocks`` (per user) and ``block`` (per cell) columns.
 
-    The degree of a user is bounded by the number of items, so the join back to
-    the cells is linear; adaptive execution splits a skewed partition of it.
+    The degree is joined back with heavy users split off and joined map-side,
+    so a user with a large share of all cells is not one task.
     """
     degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
     return (
-        cells.join(degree, "user_id")
+        skew_join(cells, degree, "user_id")
         .withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block_size))).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("movie_id"), F.col("n_blocks")).cast("int"))
         .drop("_k")
