@@ -109,3 +109,49 @@ def test_genre_stats(spark, scratch, landing, small_dir):
     run_twice(landing, lambda src: rs.start_genre_stats(spark, src, movies, f"{out}/g", f"{out}/ck"))
     want = analytics.genre_stats(movies, clean_ratings(all_raw(spark, landing)))
     assert rows(rs.genre_stats_table(spark, f"{out}/g"), 6) == rows(want, 6)
+
+
+def test_request_serving_answers_each_request_once(spark, scratch, small_dir):
+    from marquee.plans import model, recommend
+    from marquee.sources import USER_REQUESTS_SCHEMA
+    from marquee.streaming import serving
+    from marquee.streaming.common import read_batches
+
+    t = Tables(spark, small_dir)
+    fitted = model.fit(t.ratings(), os.path.join(scratch, "model"))
+    requests = pq.read_table(os.path.join(small_dir, "user_requests.parquet"))
+    folder = os.path.join(scratch, "requests")
+    os.makedirs(folder)
+    out = os.path.join(scratch, "answers")
+    half = requests.num_rows // 2
+    for k, chunk in enumerate([requests.slice(0, half), requests.slice(half)]):
+        pq.write_table(chunk, os.path.join(folder, f"part-{k}.parquet"))
+        source = FileSource(folder, "*.parquet", max_files_per_trigger=1)
+        run_available(
+            serving.start_request_recommendations(spark, source, fitted, t.movies(), out, os.path.join(scratch, "ck"))
+        )
+    schema = "request_id bigint, user_id bigint, rank int, movie_id bigint, title string, year int, predicted_score double"
+    got = read_batches(spark, out, schema).select(*[c.split()[0] for c in schema.split(", ")])
+    want = recommend.recommend_for_requests(fitted, t.movies(), spark.read.schema(USER_REQUESTS_SCHEMA).parquet(folder))
+    assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_archive_stream_matches_batch_ingest(spark, scratch, small_dir):
+    from marquee.sources import ARCHIVES_SCHEMA
+    from marquee.sources.archives import archive_quarantine, archive_ratings, archive_records
+    from marquee.streaming import serving
+    from marquee.streaming.common import read_batches
+
+    table = pq.read_table(os.path.join(small_dir, "archives.parquet"))
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    out = os.path.join(scratch, "out")
+    for k in range(table.num_rows):
+        pq.write_table(table.slice(k, 1), os.path.join(folder, f"part-{k}.parquet"))
+        stream = serving.archive_stream(spark, FileSource(folder, "*.parquet", max_files_per_trigger=1))
+        run_available(serving.start_archive_ingest(spark, stream, f"{out}/r", f"{out}/q", f"{out}/ck"))
+    records = archive_records(spark.read.schema(ARCHIVES_SCHEMA).parquet(folder))
+    got_r = read_batches(spark, f"{out}/r", "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    got_q = read_batches(spark, f"{out}/q", "path string, member string, record_number bigint, reason string")
+    assert rows(got_r.select("path", "user_id", "movie_id", "rating", "rated_at")) == rows(archive_ratings(records))
+    assert rows(got_q.select("path", "member", "record_number", "reason")) == rows(archive_quarantine(records))
