@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import skew_join
 from marquee.workspace import shuffle_partitions
 
 DEFAULT_BLOCK_SIZE = 1024
@@ -31,12 +30,13 @@ DEFAULT_BLOCK_SIZE = 1024
 def user_blocks(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Cells with ``n_blocks`` (per user) and ``block`` (per cell) columns.
 
-    The degree is joined back with heavy users split off and joined map-side,
-    so a user with a large share of all cells is not one task.
+    A user has at most one cell per item, so joining the degree back costs a
+    task at most the number of items, however active the user; the quadratic
+    work is what the blocks split.
     """
     degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
     return (
-        skew_join(cells, degree, "user_id")
+        cells.join(degree, "user_id")
         .withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block_size))).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("movie_id"), F.col("n_blocks")).cast("int"))
         .drop("_k")
