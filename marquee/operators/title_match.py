@@ -17,7 +17,8 @@ searches x titles.  Instead titles are indexed by their character n-grams
 * The empty query is contained in every title: the lowest id with a title.
 
 Everything is equi-joins and aggregations, so the work grows with the number
-of candidate matches rather than with searches x titles.
+of candidate matches rather than with searches x titles.  Grams found in many
+titles are only ever aggregated (partially, map-side) or joined map-side.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import skew_join
+
 GRAM = 3
 
 
@@ -71,21 +74,23 @@ def substring_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
         .select("query", F.expr(f"substring(query, _p, {GRAM})").alias("gram"))
         .distinct()
     )
-    wanted = short_q.select(F.col("query").alias("gram")).unionByName(q_grams.select("gram"))
-    grams = title_grams(movies, wanted)
+    grams = title_grams(movies)
+
+    # One aggregation per gram: its lowest id answers short queries and its
+    # count picks the rarest gram of long ones.  Partial aggregation makes a
+    # gram found in most titles cost no more than a rare one.
+    per_gram = grams.groupBy("gram").agg(F.min("movie_id").alias("movie_id"), F.count(F.lit(1)).alias("freq"))
 
     # Empty query: every non-null title contains it.
     first_titled = movies.where(F.col("title").isNotNull()).agg(F.min("movie_id")).scalar()
     empty = q.where(F.col("_qlen") == 0).select("query", first_titled.alias("movie_id"))
 
-    # Short queries: a lookup in the gram index.
-    lowest_by_gram = grams.groupBy("gram").agg(F.min("movie_id").alias("movie_id"))
-    short = short_q.join(lowest_by_gram, F.col("query") == F.col("gram")).select("query", "movie_id")
+    # Short queries: a lookup in the per-gram minimum.
+    short = short_q.join(per_gram, F.col("query") == F.col("gram")).select("query", "movie_id")
 
     # Long queries: candidates share the query's rarest 3-gram, then verify.
-    tri = grams.where(F.length("gram") == GRAM)
-    freq = tri.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     # A query with a 3-gram no title has cannot match: it needs every gram found.
+    freq = per_gram.where(F.length("gram") == GRAM).select("gram", "freq")
     rarest = (
         q_grams.join(freq, "gram", "left")
         .groupBy("query")
@@ -94,9 +99,10 @@ def substring_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
             F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
         )
         .where(F.col("_missing") == 0)
-        .select("query", "gram")
+        .select("gram", "query")
     )
-    candidates = rarest.join(tri, "gram").join(movies.select("movie_id", "title"), "movie_id")
+    tri = grams.where(F.length("gram") == GRAM)
+    candidates = skew_join(tri, rarest, "gram").join(movies.select("movie_id", "title"), "movie_id")
     long_hits = (
         candidates.where(F.col("title").contains(F.col("query")))
         .groupBy("query")

@@ -56,10 +56,14 @@ def select_model_items(
     return top_n(counts, [F.desc("rating_count"), F.asc("movie_id")], max_items, rank_col="item_rank")
 
 
+# Largest item cap whose id list (8 bytes per id) is broadcast for semi joins.
+BROADCAST_MAX_ITEM_IDS = 1_000_000
+
+
 def items_for_join(items: DataFrame, max_items: int | None) -> DataFrame:
-    """The item ids, broadcast when the cap bounds their number."""
+    """The item ids, broadcast when the cap bounds their number; otherwise a shuffle join."""
     ids = items.select("movie_id")
-    if max_items is not None and max_items <= 1_000_000:
+    if max_items is not None and max_items <= BROADCAST_MAX_ITEM_IDS:
         return F.broadcast(ids)
     return ids
 
