@@ -24,11 +24,13 @@ from marquee.workspace import job_folder, table_exists
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it as read back (cuts the lineage)."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def _model_key(tables: Tables, min_ratings: int, max_items: int | None, what: str = "model") -> str:
+    """Cache key of a fitted model: its parameters and the rating files it was fitted on."""
     files = sorted(tables.spark.read.parquet(tables.path("ratings")).inputFiles())
     return f"{what}|{min_ratings}|{max_items}|{'|'.join(files)}"
 
@@ -59,6 +61,7 @@ def clean_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating rows that fail validation, unchanged, with reason "missing" or "invalid"."""
     return ratings_rejects(Tables(spark, folder).raw_ratings())
 
 
@@ -66,41 +69,50 @@ def ratings_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_preview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, release year and genre list of the five lowest movie ids."""
     return catalog.catalog_preview(Tables(spark, folder).movies())
 
 
 def genre_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct genre names of the catalog, without the no-genre sentinel."""
     return catalog.genre_vocabulary(Tables(spark, folder).movies())
 
 
 def year_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and percentage of catalog titles with a parsable release year."""
     return catalog.year_coverage(Tables(spark, folder).movies())
 
 
 def duplicate_titles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles held by more than one movie, with their ascending ids (ambiguous lookups)."""
     return catalog.duplicate_titles(Tables(spark, folder).movies())
 
 
 def catalog_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row report: missing titles, missing years, missing or sentinel genres, repeated titles."""
     return catalog.catalog_quality(Tables(spark, folder).movies())
 
 
 def title_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Title of every movie id found in the ratings, or "Unknown" when the catalog lacks it."""
     t = Tables(spark, folder)
     return catalog.title_by_id(t.movies(), t.raw_ratings())
 
 
 def unrated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog movies without any valid rating."""
     t = Tables(spark, folder)
     return catalog.unrated_movies(t.movies(), t.ratings())
 
 
 def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie ids rated but missing from the catalog, with their rating and user counts."""
     t = Tables(spark, folder)
     return catalog.orphan_ratings(t.movies(), t.ratings())
 
 
 def resolve_title_searches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title search resolved to one movie: exact match first when asked, else substring."""
     t = Tables(spark, folder)
     return resolve_titles(t.movies(), t.title_searches())
 
@@ -119,55 +131,67 @@ def user_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with at least twenty valid ratings, with their counts."""
     return analytics.popular_movies(Tables(spark, folder).ratings())
 
 
 def movie_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per catalog movie: features plus count, mean, deviation and median rating."""
     t = Tables(spark, folder)
     return analytics.movie_profile(t.movies(), t.ratings())
 
 
 def rating_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of valid ratings at each rating value."""
     return analytics.rating_distribution(Tables(spark, folder).ratings())
 
 
 def rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Global mean, median and mode of the valid ratings."""
     return analytics.rating_summary(Tables(spark, folder).ratings())
 
 
 def positive_rating_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of valid ratings at or above 3.5 stars."""
     return analytics.positive_rating_share(Tables(spark, folder).ratings())
 
 
 def user_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of valid ratings made by the most active fifth of users."""
     return analytics.user_concentration(Tables(spark, folder).ratings())
 
 
 def rating_activity_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, active users and mean rating per UTC calendar year of rating time."""
     return analytics.rating_activity_by_year(Tables(spark, folder).ratings())
 
 
 def ratings_with_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings joined to their catalog rows (orphans and unrated movies drop out)."""
     t = Tables(spark, folder)
     return analytics.ratings_with_movies(t.movies(), t.ratings())
 
 
 def genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre: valid ratings of its movies and their mean."""
     t = Tables(spark, folder)
     return analytics.genre_stats(t.movies(), t.ratings())
 
 
 def user_genre_affinity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and genre: ratings, mean, and share of the user's catalog ratings."""
     t = Tables(spark, folder)
     return analytics.user_genre_affinity(t.movies(), t.ratings())
 
 
 def ratings_by_release_decade_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated movies, ratings and mean rating per release decade."""
     t = Tables(spark, folder)
     return analytics.ratings_by_release_decade(t.movies(), t.ratings())
 
 
 def top_rated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best-rated catalog movies among those with at least fifty ratings."""
     t = Tables(spark, folder)
     return analytics.top_rated_movies(t.movies(), t.ratings())
 
@@ -180,15 +204,18 @@ def top_rated_sql_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_rated_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten catalog movies with the most valid ratings."""
     t = Tables(spark, folder)
     return analytics.most_rated_movies(t.movies(), t.ratings())
 
 
 def most_active_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten users with the most valid ratings."""
     return analytics.most_active_users(Tables(spark, folder).ratings())
 
 
 def genre_top_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best-rated movies of each genre among movies with at least twenty ratings."""
     t = Tables(spark, folder)
     return analytics.genre_top_movies(t.movies(), t.ratings())
 
@@ -229,14 +256,17 @@ def prepare_model_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_model_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default model's items: at least twenty ratings, the thousand most rated."""
     return default_model(spark, folder).items.select("movie_id", "rating_count", "item_rank")
 
 
 def rating_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default model's sparse user x item matrix (mean rating per user and item)."""
     return default_model(spark, folder).cells.select("user_id", "movie_id", "rating")
 
 
 def model_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings of the default model's items."""
     m = default_model(spark, folder)
     return model.model_ratings(Tables(spark, folder).ratings(), m.items)
 
@@ -252,10 +282,12 @@ def dashboard_similarity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, items, sparsity and catalog coverage of the default model."""
     return model.model_stats(default_model(spark, folder), Tables(spark, folder).movies())
 
 
 def model_size_by_threshold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, sparsity and coverage of the uncapped model for several rating thresholds."""
     t = Tables(spark, folder)
     return model.model_size_by_threshold(t.movies(), t.ratings())
 
@@ -285,21 +317,25 @@ def similar_movies_all_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seen_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requesting user, the model items they already rated."""
     t = Tables(spark, folder)
     return recommend.seen_movies(default_model(spark, folder), t.user_requests())
 
 
 def predict_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted rating of every scorable item for each requesting user, seen ones included."""
     t = Tables(spark, folder)
     return recommend.predict_scores(default_model(spark, folder), t.user_requests())
 
 
 def recommend_for_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user request answered with its user's ten best unseen items."""
     t = Tables(spark, folder)
     return recommend.recommend_for_requests(default_model(spark, folder), t.movies(), t.user_requests())
 
 
 def recommendation_lists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request with its ordered recommendation list."""
     return recommend.recommendation_lists(recommend_for_requests_job(spark, folder))
 
 
@@ -311,11 +347,13 @@ def recommend_all_users_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_from_searches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title search resolved to a movie and answered with its ten most similar items."""
     t = Tables(spark, folder)
     return recommend.recommend_from_searches(default_model(spark, folder), t.movies(), t.title_searches())
 
 
 def dashboard_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact-title picks answered from the uncapped model, formatted for display."""
     t = Tables(spark, folder)
     return recommend.dashboard_recommendations(uncapped_model(spark, folder), t.movies(), t.title_searches())
 
@@ -324,16 +362,19 @@ def dashboard_recommendations_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def sample_eval_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty active users drawn by a seeded hash order."""
     return evaluation.sample_eval_users(Tables(spark, folder).ratings())
 
 
 def evaluate_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach of the recommender: sampled active users that get any recommendation."""
     t = Tables(spark, folder)
     users = evaluation.sample_eval_users(t.ratings())
     return evaluation.evaluate_recommendations(default_model(spark, folder), t.movies(), users)
 
 
 def _holdout(spark: SparkSession, folder: str):
+    """Held-out latest ratings and the model refitted without them, written once per input."""
     t = Tables(spark, folder)
     key = _model_key(t, model.DEFAULT_MIN_RATINGS, model.DEFAULT_MAX_ITEMS, "holdout")
     path = job_folder(spark, "holdout", key)
@@ -344,16 +385,19 @@ def _holdout(spark: SparkSession, folder: str):
 
 
 def holdout_hit_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave-last-out hit rate of the top ten recommendations."""
     held, m = _holdout(spark, folder)
     return evaluation.holdout_hit_rate(held, m, Tables(spark, folder).movies())
 
 
 def holdout_rating_error_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave-last-out RMSE and MAE of the predicted rating."""
     held, m = _holdout(spark, folder)
     return evaluation.holdout_rating_error(held, m)
 
 
 def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How title searches fare: resolved, inside the model, answered."""
     t = Tables(spark, folder)
     m = default_model(spark, folder)
     resolved = resolve_titles(t.movies(), t.title_searches())
@@ -365,6 +409,7 @@ def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV record of every release archive (and unreadable archives)."""
     return archives.archive_records(Tables(spark, folder).archives())
 
 
@@ -407,17 +452,20 @@ def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rating_source(spark: SparkSession, folder: str):
+    """The ratings table of ``folder`` as a file stream source."""
     src, name = Tables(spark, folder).stream_source("ratings")
     return FileSource(src, name)
 
 
 def stream_ingest_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate arriving ratings into a clean table and a quarantine, exactly once."""
     out = job_folder(spark, "stream_ingest_ratings")
     rs.run(rs.start_ingest_ratings(spark, _rating_source(spark, folder), f"{out}/clean", f"{out}/rejects", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/clean")
 
 
 def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-movie count, mean, minimum and maximum kept current as ratings arrive."""
     out = job_folder(spark, "stream_movie_stats")
     rs.run(rs.start_movie_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "movie_id bigint, rating_count bigint, avg_rating double, min_rating double, max_rating double"
@@ -426,6 +474,7 @@ def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user count, mean, first and last rating time kept current as ratings arrive."""
     out = job_folder(spark, "stream_user_activity")
     rs.run(rs.start_user_activity(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "user_id bigint, n_ratings bigint, avg_rating double, first_rated_at timestamp, last_rated_at timestamp"
@@ -434,12 +483,14 @@ def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, distinct users and mean per UTC day, late rows included."""
     out = job_folder(spark, "stream_daily_rating_counts")
     rs.run(rs.start_daily_rating_counts(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     return rs.daily_rating_counts_table(spark, f"{out}/table")
 
 
 def stream_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre totals kept current as ratings arrive, joined to the static catalog."""
     out = job_folder(spark, "stream_genre_stats")
     movies = Tables(spark, folder).movies()
     rs.run(rs.start_genre_stats(spark, _rating_source(spark, folder), movies, f"{out}/table", f"{out}/checkpoint"))
@@ -476,10 +527,12 @@ def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rating count with approximate distinct users and movies."""
     return approx.approx_dataset_summary(Tables(spark, folder).ratings())
 
 
 def approx_movie_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-movie quartiles read from mergeable quantile sketches."""
     return approx.approx_movie_quantiles(Tables(spark, folder).ratings())
 
 
