@@ -184,3 +184,50 @@ def block_top_unseen(cells: DataFrame, bc, n: int) -> DataFrame:
                 )
 
     return _by_user(cells).mapInPandas(run, TOP_SCHEMA)
+
+
+NEIGHBOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("movie_id", T.LongType(), False),
+        T.StructField("rank", T.IntegerType(), False),
+        T.StructField("other_id", T.LongType(), False),
+        T.StructField("similarity", T.DoubleType(), False),
+    ]
+)
+
+
+def block_neighbours(seeds: DataFrame, bc, n: int) -> DataFrame:
+    """The ``n`` nearest other items of each seed item, read off rows of the dense matrix.
+
+    Order: similarity rounded to nine decimals descending, then lower id; items
+    without a link have similarity 0, so short lists are padded with the
+    lowest ids exactly as the sparse path pads them.  Seeds that are not items
+    give no rows.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids_, s_ = bc.value
+        for pdf in batches:
+            seeds_ = pdf["movie_id"].to_numpy()
+            pos = np.searchsorted(ids_, seeds_)
+            ok = (pos < len(ids_)) & (ids_[np.minimum(pos, len(ids_) - 1)] == seeds_)
+            seeds_, pos = seeds_[ok], pos[ok]
+            if not len(seeds_):
+                continue
+            key = np.round(s_[pos], 9)
+            key[np.arange(len(pos)), pos] = -np.inf
+            k = min(n, len(ids_) - 1)
+            # Stable sort on the negated key keeps the lower id first among equal keys.
+            order = np.argsort(-key, axis=1, kind="stable")[:, :k]
+            rows = np.repeat(np.arange(len(pos)), k)
+            cols = order.ravel()
+            yield pd.DataFrame(
+                {
+                    "movie_id": seeds_[rows],
+                    "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(pos)),
+                    "other_id": ids_[cols],
+                    "similarity": s_[pos[rows], cols],
+                }
+            )
+
+    return seeds.select(F.col("movie_id").cast("bigint")).distinct().mapInPandas(run, NEIGHBOURS_SCHEMA)

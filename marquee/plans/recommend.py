@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
-from marquee.operators.block_scoring import block_scores, block_top_unseen, broadcast_similarity
+from marquee.operators.block_scoring import block_neighbours, block_scores, block_top_unseen, broadcast_similarity
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.skew import skew_join
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
@@ -41,7 +41,16 @@ def similar_movies(model: ItemModel, n: int = DEFAULT_N, seeds: DataFrame | None
     fewer than ``n`` items have a positive similarity, the list is padded with
     the lowest-id items at similarity 0, as a dense similarity column would be.
     The seed itself is excluded by id.  Output: ``movie_id, rank, other_id, similarity``.
+    A capped model reads the lists off its broadcast dense matrix.
     """
+    if model.sims_broadcastable:
+        seed_ids = model.items.select("movie_id") if seeds is None else seeds.select("movie_id")
+        return block_neighbours(seed_ids, _dense(model), n)
+    return join_similar_movies(model, n, seeds)
+
+
+def join_similar_movies(model: ItemModel, n: int = DEFAULT_N, seeds: DataFrame | None = None) -> DataFrame:
+    """:func:`similar_movies` with windows over the similarity table (any model size)."""
     sims = model.sims.where(F.col("movie_id") != F.col("other_id"))
     if seeds is not None:
         seed_ids = seeds.select("movie_id").distinct().join(model.items.select("movie_id"), "movie_id", "left_semi")

@@ -43,3 +43,15 @@ def test_partitioning_does_not_change_results(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_dense_and_sparse_neighbours_agree(spark, small_dir):
+    fitted = model.fit_in_memory(Tables(spark, small_dir).ratings())
+    for n in (3, 10, 500):
+        dense = recommend.similar_movies(fitted, n)
+        sparse = recommend.join_similar_movies(fitted, n)
+
+        def rows(df):
+            return sorted((r.movie_id, r.rank, r.other_id, round(r.similarity, 12)) for r in df.collect())
+
+        assert rows(dense) == rows(sparse)
