@@ -207,6 +207,8 @@ def block_neighbours(seeds: DataFrame, bc, n: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_, s_ = bc.value
+        if not len(ids_):
+            return
         for pdf in batches:
             seeds_ = pdf["movie_id"].to_numpy()
             pos = np.searchsorted(ids_, seeds_)
