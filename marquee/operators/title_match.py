@@ -138,7 +138,7 @@ def resolve_titles(movies: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-# --- reference query ------------------------------------------------------------------------
+# --- SQL form of the result ------------------------------------------------------------------------
 
 RESOLVED_CTE = """
 s AS (SELECT DISTINCT search_id, query, exact_match FROM title_searches),

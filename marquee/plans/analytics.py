@@ -325,7 +325,7 @@ def genre_top_movies(movies: DataFrame, ratings: DataFrame, n: int = 5, min_rati
     return ranked.select("genre", "rank", "movie_id", "title", "rating_count", "avg_rating")
 
 
-# --- reference queries ------------------------------------------------------------------
+# --- SQL forms of the results ------------------------------------------------------------------
 
 MOVIE_STATS_SQL = f"""
 WITH {VALID_RATINGS_CTE}

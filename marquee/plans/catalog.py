@@ -142,7 +142,7 @@ def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
 
 
-# --- reference queries ----------------------------------------------------
+# --- SQL forms of the results ----------------------------------------------------
 
 
 CATALOG_PREVIEW_SQL = f"""

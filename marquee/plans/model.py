@@ -266,7 +266,7 @@ def user_movie_pivot(ratings: DataFrame, n_movies: int = 1000) -> DataFrame:
     return wide.select("user_id", *[F.coalesce(F.col(str(i)), F.lit(0.0)).alias(f"m{i}") for i in ids])
 
 
-# --- reference queries ------------------------------------------------------------
+# --- SQL forms of the results ------------------------------------------------------------
 
 SELECT_MODEL_ITEMS_SQL = f"""
 WITH {VALID_RATINGS_CTE}

@@ -233,7 +233,7 @@ def dashboard_recommendations(model: ItemModel, movies: DataFrame, searches: Dat
     )
 
 
-# --- reference queries ---------------------------------------------------------------------
+# --- SQL forms of the results ---------------------------------------------------------------------
 
 # Dense form of the neighbour lists: every other item is a candidate, at 0 when unlinked.
 NEIGHBOURS_BODY = """

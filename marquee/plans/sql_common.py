@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries of the jobs.
+"""SQL fragments shared by the SQL forms of the jobs' results.
 
-The reference queries run on DuckDB over the raw tables registered as views
+The SQL forms run on DuckDB over the raw tables registered as views
 under their own names (``movies``, ``ratings``, ``title_searches``,
 ``user_requests``).  They state what each job returns in plain SQL, and the
 tests compare every job with its query.

@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL (DuckDB over the same Parquet tables) and compare."""
+"""Run a job and the SQL form of its result (DuckDB over the same Parquet tables) and compare."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Streaming jobs resume after a stop without loss or double counting.
 
-Input files are written to a fresh landing folder in two rounds; the job runs
-after each round on the same checkpoint, and the final table must equal the
-batch result over all files.  The second round holds late rows (older rating
+Input files are written to a fresh landing folder in two waves; the job runs
+after each wave on the same checkpoint, and the final table must equal the
+batch result over all files.  The second wave holds late rows (older rating
 times than the first).
 """
 
@@ -45,7 +45,7 @@ def landing(scratch, raw_table):
     os.makedirs(folder)
     n = raw_table.num_rows
     older, newer = raw_table.slice(0, n // 3), raw_table.slice(n // 3)
-    # The newer rows arrive first, so the second round holds late rows.
+    # The newer rows arrive first, so the second wave holds late rows.
     return folder, newer, older
 
 
