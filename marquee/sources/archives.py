@@ -52,6 +52,43 @@ INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+
+def read_archive_folder(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """Archive rows (``path, modified_at, length, content``) from a landing folder of zip files.
+
+    Uses Spark's ``binaryFile`` source, so listing and reading are distributed;
+    each archive must be under 2 GB (one binary value).
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
+
+
+def archive_folder_stream(spark, folder: str, pattern: str = "*.zip", max_files_per_trigger: int = 1) -> DataFrame:
+    """Zip files landing in ``folder`` as a stream of archive rows, for the streaming archive ingest."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
+
+
 def _read_members(content: bytes) -> list[tuple[str, str]]:
     """``(base name, text)`` of the CSV members; raises if the archive is not fully readable."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:

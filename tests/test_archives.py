@@ -107,3 +107,28 @@ def test_merge_is_order_free_and_idempotent(spark, archives):
     current = {r.movie_id: (r.title, r.source_path) for r in once.collect()}
     assert current[1] == ("Harbor, The (1988)", "/landing/b.zip")
     assert set(current) == {1, 2, 3, 6, 7}
+
+
+def test_landing_folder_batch_and_stream(spark, scratch):
+    import os
+
+    from marquee.sources.archives import archive_folder_stream, read_archive_folder
+    from marquee.streaming import serving
+    from marquee.streaming.common import read_batches, run_available
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "release-1.zip"), "wb") as f:
+        f.write(zipped({"r1/movies.csv": MOVIES_B, "r1/ratings.csv": RATINGS_A}))
+    with open(os.path.join(folder, "broken.zip"), "wb") as f:
+        f.write(b"PK\x03\x04 truncated")
+    archives = read_archive_folder(spark, folder)
+    assert archives.count() == 2
+    records = archive_records(archives)
+    assert archive_ratings(records).count() == 4
+    assert archive_quarantine(records).where(F.col("reason") == "unreadable").count() == 1
+    out = os.path.join(scratch, "out")
+    stream = archive_folder_stream(spark, folder)
+    run_available(serving.start_archive_ingest(spark, stream, f"{out}/r", f"{out}/q", f"{out}/ck"))
+    got = read_batches(spark, f"{out}/r", "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    assert got.count() == 4
