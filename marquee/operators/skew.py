@@ -22,7 +22,8 @@ DEFAULT_HOT_FRACTION = 1e-3
 def hot_keys(facts: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
     """Keys holding at least ``hot_fraction`` of the rows: at most ``1 / hot_fraction`` of them."""
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = facts.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the (small) per-key counts, not from a second pass over the facts.
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= total * F.lit(hot_fraction)).select(key)
 
 
