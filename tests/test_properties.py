@@ -55,3 +55,17 @@ def test_dense_and_sparse_neighbours_agree(spark, small_dir):
             return sorted((r.movie_id, r.rank, r.other_id, round(r.similarity, 12)) for r in df.collect())
 
         assert rows(dense) == rows(sparse)
+
+
+def test_ties_at_the_item_cap_and_for_the_mode(spark):
+    from marquee.plans import analytics
+    from marquee.sources import RAW_RATINGS_SCHEMA, clean_ratings
+
+    # Made-up ratings: movies 30, 10 and 20 have three ratings each, movie 40 has two.
+    rows = [(u, m, 4.0 if m != 40 else 2.0, 1) for m in (30, 10, 20) for u in range(3)] + [(u, 40, 2.0, 1) for u in range(2)]
+    ratings = clean_ratings(spark.createDataFrame(rows, RAW_RATINGS_SCHEMA))
+    items = model.select_model_items(ratings, min_ratings=2, max_items=2).orderBy("item_rank").collect()
+    assert [(r.movie_id, r.item_rank) for r in items] == [(10, 1), (20, 2)]
+    # Equal counts of two values: the lower value is the mode.
+    tied = clean_ratings(spark.createDataFrame([(1, 1, 4.0, 1), (2, 1, 4.0, 1), (3, 1, 2.0, 1), (4, 1, 2.0, 1)], RAW_RATINGS_SCHEMA))
+    assert analytics.rating_summary(tied).first().mode_rating == 2.0
