@@ -137,3 +137,28 @@ def test_skew_join_equals_plain_join(spark):
         want = sorted((tuple(r) for r in facts.join(dim, "movie_id", how).collect()), key=repr)
         assert got == want
     assert "BroadcastHashJoin" in plan_text(skew_join(facts, dim, "movie_id"))
+
+
+def test_scoring_shuffles_cells_once_by_user(spark, small_dir):
+    from marquee.operators.block_scoring import block_top_unseen, broadcast_similarity
+
+    fitted = model.fit_in_memory(Tables(spark, small_dir).ratings())
+    bc = broadcast_similarity(spark, fitted.sims, fitted.max_items)
+    text = plan_text(block_top_unseen(fitted.cells.select("user_id", "movie_id", "rating"), bc, 10))
+    scoring = text.split("MapInPandas")[1]
+    assert "hashpartitioning(user_id" in scoring
+
+
+def test_pair_join_is_keyed_by_user_and_blocks(spark, small_dir):
+    from marquee.operators.pairs import pair_products
+
+    fitted = model.fit_in_memory(Tables(spark, small_dir).ratings())
+    text = plan_text(pair_products(fitted.cells))
+    assert "hashpartitioning(user_id#" in text and "block_l" in text and "block_r" in text
+    assert "CartesianProduct" not in text
+
+
+def test_movie_stats_is_one_shuffle(spark, small_dir):
+    text = plan_text(analytics.movie_stats(Tables(spark, small_dir).ratings()))
+    head = text.split("\n\n(1)")[0]
+    assert head.count("Exchange") == 1
