@@ -24,8 +24,9 @@ HOST_RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-MIN_SUPPORT = 0.002
-MIN_CONFIDENCE = 0.5
+#: A mined rule needs this share of all labelled pages, and this many, among the rejected ones it fits.
+MIN_SUPPORT, MIN_PAGES = 0.001, 20
+MIN_CONFIDENCE = 0.6
 REJECTED = "rejected page"
 URL_PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +67,8 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     """
     items = F.when(F.col("rejected"), F.array_append(url_tokens(F.col("url")), F.lit(REJECTED))).otherwise(url_tokens(F.col("url")))
     baskets = labelled.where(F.col("url").isNotNull()).select(items.alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    support = min(1.0, max(min_support, MIN_PAGES / max(1, baskets.count())))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where((F.element_at("consequent", 1) == REJECTED) & (F.col("lift") > 1))
     rarity = model.freqItemsets.where(F.size("items") == 1).select(F.element_at("items", 1).alias("token"), "freq")
     by_token = rules.select("antecedent", "confidence", F.explode("antecedent").alias("token")).join(rarity, "token")
