@@ -148,17 +148,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_
     return QualityModel(ratios, -math.inf if threshold is None else threshold)
 
 
-def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Counts, ``base_failed``, ``score`` and ``kept`` for every row of ``docs``.
+def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    """Texts that fail at once: under 50 words, or mostly made of repeated windows."""
+    return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
 
-    Short texts (under 50 words) and texts mostly made of repeated windows fail at once.
-    """
+
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Counts, ``base_failed``, ``score`` and ``kept`` for every row of ``docs``."""
     counted = text_counts(docs).withColumn("score", likelihood_score(F.col("words"), model.ratios)).drop("words")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counted.withColumn("base_failed", failed)
+    judged = counted.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(model.threshold), F.lit(False)))
 
 
+def good_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    words = F.col("_words")
+    hashed = docs.withColumn("_words", F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)))
+    good = ~_base_failed(F.size(words), repeated_window_words(words)) & (likelihood_score(words, model.ratios) >= F.lit(model.threshold))
+    return hashed.where(good).select(*docs.columns)
+
+
 def quality_report(spark, folder: str) -> DataFrame:
     """Counts and verdict for every one of ``documents``, with ``labels`` naming trusted ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

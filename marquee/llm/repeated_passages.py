@@ -82,46 +82,45 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     return later.groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_words, spans, kept_text)`` for every row of ``docs``.
-
-    ``spans`` are the removed maximal spans as ``[first word, end)``.  ``kept_text`` is the rest,
-    words joined by one space.  Null texts have no words.  Rows with equal ids never take from
-    each other, and a null id comes before all others.
+def _cut(texts: Iterator) -> Iterator:
+    """Cut the windows that start at the given words out of each text."""
+    import numpy as np
+    import pandas as pd
+
+    for text_column, starts_column in texts:
+        out = []
+        for text, starts in zip(text_column, starts_column):
+            words = split_words(text)
+            spans: list[list[int]] = []
+            if starts is not None and len(starts):
+                starts = np.sort(np.asarray(starts, np.int64))
+                gaps = np.flatnonzero(np.diff(starts) > WINDOW)
+                firsts, lasts = starts[[0, *(gaps + 1)]], starts[[*gaps, -1]]
+                spans = [[int(first), int(last) + WINDOW] for first, last in zip(firsts, lasts)]
+            left, at = [], 0
+            for start, end in spans:
+                left += words[at:start]
+                at = end
+            out.append((len(words), spans, b" ".join(left + words[at:]).decode("utf-8")))
+        yield pd.DataFrame(out, columns=["n_words", "spans", "kept_text"])
+
+
+def with_cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``cut``: ``n_words``, removed ``spans`` and ``kept_text``.
+
+    ``spans`` are maximal and given as ``[first word, end)``.  ``kept_text`` is the rest, words
+    joined by one space.  Null texts have no words.  Rows with equal ids never take from each
+    other, and a null id comes before all others.
     """
-
-    def cut(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pandas as pd
-
-        for batch in batches:
-            out = []
-            for unset, order, text, starts in zip(batch["unset"], batch["id"], batch["text"], batch["starts"]):
-                words, spans = split_words(text), []
-                if starts is not None and len(starts):
-                    starts = np.sort(np.asarray(starts, np.int64))
-                    breaks = np.flatnonzero(np.diff(starts) > WINDOW)
-                    firsts, lasts = starts[np.concatenate([[0], breaks + 1])], starts[np.concatenate([breaks, [len(starts) - 1]])]
-                    spans = [[int(a), int(b) + WINDOW] for a, b in zip(firsts, lasts)]
-                    at, left = 0, []
-                    for start, end in spans:
-                        left += words[at:start]
-                        at = end
-                    words_left = left + words[at:]
-                else:
-                    words_left = words
-                out.append((None if unset else order, len(words), spans, b" ".join(words_left).decode("utf-8")))
-            yield pd.DataFrame(out, columns=["doc_id", "n_words", "spans", "kept_text"]).astype({"doc_id": "Int64"})
-
-    rows = _rows(docs, id_col, text_col)
-    found = rows.join(repeated_windows(rows), "row", "left").withColumn("unset", F.col("id") == -(2**63))
-    schema = "doc_id long, n_words long, spans array<array<long>>, kept_text string"
-    return found.select("unset", "id", "text", "starts").mapInPandas(cut, schema)
+    cut = F.pandas_udf(_cut, "n_words long, spans array<array<long>>, kept_text string", F.PandasUDFType.SCALAR_ITER)
+    repeated = repeated_windows(_rows(docs, id_col, text_col)).select(F.col("row").alias("_row"), F.col("starts").alias("_starts"))
+    joined = docs.withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col))).join(repeated, "_row", "left")
+    return joined.select(*docs.columns, cut(F.col(text_col), F.col("_starts")).alias("cut"))
 
 
 def repeated_passage_report(spark, folder: str) -> DataFrame:
     """Words removed from every one of ``documents``, and a digest of what is left."""
+    cut = with_cut(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "cut.*")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
     digest = F.sha2(F.col("kept_text").cast("binary"), 256)
-    cut = remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), digest.alias("kept_sha256"), "spans")
