@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bloom
 from marquee.llm.storage import kept, read_table
-from marquee.llm.word_hashes import WORDS, run_hashes, sliding_minimum, split_words
+from marquee.llm.word_hashes import run_hashes, sliding_minimum, split_words, word_hashes
 
 WINDOW, ANCHOR = 50, 25
 
-def _window_anchors(words: list[bytes]):
+def _window_anchors(text: str | None):
     """Hash of every window of a text, and of its anchor."""
     import numpy as np
 
-    if len(words) < WINDOW:
+    hashes = word_hashes(text)
+    if len(hashes) < WINDOW:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = WORDS.of(words)
     return run_hashes(hashes, WINDOW), sliding_minimum(run_hashes(hashes, ANCHOR), WINDOW - ANCHOR + 1)
 
 
@@ -49,7 +49,7 @@ def shared_anchor_filter(rows: DataFrame) -> bytes:
         import pandas as pd
 
         for batch in batches:
-            found = [np.unique(_window_anchors(split_words(text))[1]) for text in batch["text"]]
+            found = [np.unique(_window_anchors(text)[1]) for text in batch["text"]]
             ids = np.repeat(batch["id"].to_numpy(np.int64), [len(a) for a in found])
             yield pd.DataFrame({"anchor": np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64), "id": ids})
 
@@ -67,18 +67,22 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
         import pandas as pd
 
         for batch in batches:
-            parts = []
-            for order, row, text in zip(batch["id"], batch["row"], batch["text"]):
-                windows, anchors = _window_anchors(split_words(text))
-                starts = np.flatnonzero(bloom.may_hold(shared.value, anchors))
-                parts.append(pd.DataFrame({"window": windows[starts].view(np.int64), "anchor": anchors[starts].view(np.int64), "id": order, "row": row, "start": starts}))
-            if parts:
-                yield pd.concat(parts)
+            found = [_window_anchors(text) for text in batch["text"]]
+            lengths = [len(windows) for windows, _ in found]
+            windows, anchors = (np.concatenate([*(pair[i] for pair in found), np.empty(0, np.uint64)]) for i in (0, 1))
+            possible = bloom.may_hold(shared.value, anchors)
+            starts = np.arange(len(windows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            repeat = lambda name: np.repeat(batch[name].to_numpy(np.int64), lengths)[possible]
+            yield pd.DataFrame(
+                {"window": windows[possible].view(np.int64), "anchor": anchors[possible].view(np.int64), "id": repeat("id"), "row": repeat("row"), "start": starts[possible]}
+            )
 
     schema = "window long, anchor long, id long, row long, start int"
     found = kept(rows.mapInPandas(candidates, schema), "repeat_candidates")
     owners = found.groupBy("window", "anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = found.join(owners.select("window", "anchor", "first"), ["window", "anchor"]).where("id > first")
+    # Written first: a join of two plain shuffles lets Spark split the rows of a very common window.
+    owners = kept(owners.select("window", "anchor", "first"), "repeat_owners")
+    later = found.join(owners, ["window", "anchor"]).where("id > first")
     return later.groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
