@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bloom
 from marquee.llm.storage import kept, read_table
-from marquee.llm.word_hashes import WORDS, run_hashes, split_words
+from marquee.llm.word_hashes import run_hashes, word_hashes
 from marquee.operators.components import connected_components
 
 #: Slots of the count sketch, in blocks that are summed apart.  Its size is fixed: 16 MB.
@@ -51,11 +51,8 @@ def ngram_set(text: str | None, words: int):
     """
     import numpy as np
 
-    found = split_words(text.translate(LOWER) if text else text)
-    return np.unique(run_hashes(WORDS.of(found), min(words, len(found)))) if found else np.empty(0, np.uint64)
-
-
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+    found = word_hashes(text, lower=True)
+    return np.unique(run_hashes(found, min(words, len(found)))) if len(found) else found
 
 
 def class_number(grams) -> int:
@@ -65,6 +62,10 @@ def class_number(grams) -> int:
     return int.from_bytes(xxh3_64_intdigest(grams.tobytes(), seed=len(grams)).to_bytes(8, "little"), "little", signed=True)
 
 
+def row_hash(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
+
+
 def _slots(grams):
     import numpy as np
 
@@ -72,7 +73,10 @@ def _slots(grams):
 
 
 def profile(docs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: ``id, n_ngrams, class``; and blocks of n-gram counts from each task."""
+    """One row per document: ``id, row, n_ngrams, class``; and blocks of n-gram counts from each task.
+
+    ``row`` names a document by a hash of its id and text.
+    """
 
     def read(batches: Iterator) -> Iterator:
         import numpy as np
@@ -84,15 +88,15 @@ def profile(docs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> Da
             for grams in sets:
                 np.add.at(counts, _slots(grams), np.uint32(1))
             numbers = pd.array([class_number(grams) if len(grams) else None for grams in sets], "Int64")
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n_ngrams": [len(grams) for grams in sets], "class": numbers, "block": None, "counts": None}).astype({"block": "Int32"})
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "row": batch["row"], "n_ngrams": [len(grams) for grams in sets], "class": numbers, "block": None, "counts": None}).astype({"block": "Int32"})
         for block in range(SLOTS // BLOCK):
             part = counts[block * BLOCK : (block + 1) * BLOCK]
             if part.any():
                 packed = zlib.compress(np.minimum(part, 0xFFFF).astype("<u2").tobytes(), 1)
-                yield pd.DataFrame({"id": pd.array([None], "Int64"), "n_ngrams": pd.array([None], "Int64"), "class": pd.array([None], "Int64"), "block": [block], "counts": [packed]})
+                yield pd.DataFrame({name: pd.array([None], "Int64") for name in ("id", "row", "n_ngrams", "class")} | {"block": [block], "counts": [packed]})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return kept(rows.mapInPandas(read, "id long, n_ngrams long, class long, block int, counts binary"), "ngram_profile")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), row_hash(id_col, text_col), F.col(text_col).alias("text"))
+    return kept(rows.mapInPandas(read, "id long, row long, n_ngrams long, class long, block int, counts binary"), "ngram_profile")
 
 
 def commonness(profiled: DataFrame) -> bytes:
@@ -149,7 +153,7 @@ def shared_prefixes(docs: DataFrame, levels: bytes, total: int, rule: Similarity
         level_of = np.frombuffer(shared_levels.value, np.uint8)
         seen: set[int] = set()  # equal sets are filed once per task
         for batch in batches:
-            parts = []
+            keys_of, rows = [np.empty(0, np.uint64)], []
             for text in batch["text"]:
                 grams = ngram_set(text, rule.words)
                 number = class_number(grams) if len(grams) else None
@@ -158,9 +162,14 @@ def shared_prefixes(docs: DataFrame, levels: bytes, total: int, rule: Similarity
                 seen.add(number)
                 keys = np.sort(level_of[_slots(grams)].astype(np.uint64) << np.uint64(58) | grams >> np.uint64(6))
                 length, shared = prefix_length((keys >> np.uint64(58)).astype(np.float64), len(keys), total, rule.percent)
-                parts.append(pd.DataFrame({"gram": keys[:length].view(np.int64), "class": number, "size": len(keys), "at": np.arange(length), "share": shared}))
-            if parts:
-                yield pd.concat(parts)
+                keys_of.append(keys[:length])
+                rows.append((number, len(keys), shared, length))
+            if rows:
+                numbers, sizes, shares, lengths = (np.array(values, np.int64) for values in zip(*rows))
+                ends = np.cumsum(lengths)
+                repeat = lambda values: np.repeat(values, lengths)
+                at = np.arange(ends[-1]) - repeat(ends - lengths)
+                yield pd.DataFrame({"gram": np.concatenate(keys_of).view(np.int64), "class": repeat(numbers), "size": repeat(sizes), "at": at, "share": repeat(shares)})
 
     filed = docs.select(F.col(text_col).alias("text")).mapInPandas(file, "gram long, class long, size int, at int, share int")
     by_gram = Window.partitionBy("gram")
@@ -173,41 +182,37 @@ def shared_prefixes(docs: DataFrame, levels: bytes, total: int, rule: Similarity
 def candidates(pairs: DataFrame, rule: Similarity) -> DataFrame:
     """``(a, b)`` that may be linked, from rows of an n-gram's two entries ``x`` and ``y``.
 
-    The n-grams from a shared one onwards bound what two sets can share, so an n-gram too far
-    back in either set is no evidence.
+    The n-grams from a shared one onwards bound what two sets can still share, so one too far
+    back in either set is no evidence, whichever of the needed ones it is.
     """
     x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
-    most = F.least(x("size") - x("at"), y("size") - y("at")) + MOST_SHARED - 1
+    most = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("share"), y("share")) - 1
     possible = pairs.where(rule.enough(F.least(most, x("size"), y("size")), x("size"), y("size")))
     grouped = possible.groupBy(F.least(x("class"), y("class")).alias("a"), F.greatest(x("class"), y("class")).alias("b"))
     counted = grouped.agg(F.count(F.lit(1)).alias("found"), F.min(F.least(x("share"), y("share"))).alias("needed"))
     return counted.where("found >= needed").select("a", "b")
 
 
-def verified(docs: DataFrame, pairs: DataFrame, rule: Similarity, text_col: str) -> DataFrame:
-    """The ``pairs`` whose whole n-gram sets are similar enough."""
+def verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """The ``pairs`` whose whole n-gram sets are similar enough.
+
+    One document of each class is read again, found by its ``row`` in ``rows``.
+    """
     pairs = kept(pairs, "candidate_pairs")
-    classes = kept(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "candidate_classes")
-    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(classes))
+    classes = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    wanted_rows = kept(rows.join(classes, "class", "left_semi").groupBy("class").agg(F.min("row").alias("row")), "candidate_classes")
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(wanted_rows.select("row")))
 
     def read(batches: Iterator) -> Iterator:
         import numpy as np
         import pandas as pd
 
-        seen: set[int] = set()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                grams = ngram_set(text, rule.words)
-                number = class_number(grams) if len(grams) else None
-                if number is None or number in seen or not bloom.may_hold(wanted.value, np.array([number], np.int64).view(np.uint64))[0]:
-                    continue
-                seen.add(number)
-                rows.append((number, grams.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["class", "grams"])
+            found = batch[bloom.may_hold(wanted.value, batch["row"].to_numpy(np.int64).view(np.uint64))]
+            yield pd.DataFrame({"row": found["row"], "grams": [ngram_set(text, rule.words).view(np.int64) for text in found["text"]]})
 
-    texts = docs.select(F.col(text_col).alias("text")).mapInPandas(read, "class long, grams array<long>")
-    sets = kept(texts.join(classes, "class", "left_semi").dropDuplicates(["class"]), "candidate_sets")
+    texts = docs.select(row_hash(id_col, text_col), F.col(text_col).alias("text")).mapInPandas(read, "row long, grams array<long>")
+    sets = kept(texts.join(wanted_rows, "row").select("class", "grams").dropDuplicates(["class"]), "candidate_sets")
     left = pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("a_grams")), "a")
     both = left.join(sets.select(F.col("class").alias("b"), F.col("grams").alias("b_grams")), "b")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -228,12 +233,12 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     smallest one.
     """
     profiled = profile(docs, rule, id_col, text_col)
-    rows = profiled.where(F.col("block").isNull()).select("id", "n_ngrams", "class")
+    rows = profiled.where(F.col("block").isNull()).select("id", "row", "n_ngrams", "class")
     filed = shared_prefixes(docs, commonness(profiled), max(1, rows.count()), rule, text_col)
 
     entry = F.struct("class", "size", "at", "share").alias("x")
     with_pivot = filed.where(F.col("class") != F.col("pivot.class")).select(entry, F.col("pivot").alias("y"))
-    links = verified(docs, candidates(with_pivot, rule), rule, text_col)
+    links = verified(docs, rows, candidates(with_pivot, rule), rule, id_col, text_col)
     groups = grouped_classes(links)
 
     group = F.coalesce("group", "class")
@@ -242,7 +247,7 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     outside = labelled.where("x_group != pivot_group")
     others = labelled.select("gram", F.col("x").alias("y"), F.col("x_group").alias("y_group"), (F.col("x_group") != F.col("pivot_group")).alias("y_outside"))
     across = outside.join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)")
-    more = verified(docs, candidates(across.select("x", "y"), rule).join(links, ["a", "b"], "left_anti"), rule, text_col)
+    more = verified(docs, rows, candidates(across.select("x", "y"), rule), rule, id_col, text_col)
     if not more.isEmpty():
         groups = grouped_classes(links.union(more))
 

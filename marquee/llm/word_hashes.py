@@ -1,33 +1,21 @@
-"""Numbers for words and for runs of words, computed for a whole text at a time."""
+"""Numbers for words and for runs of words, computed for a whole text at a time.
+
+A running sum of ``number[symbol] * BASE ** position`` gives the hash of any stretch as a
+difference of two sums, brought back to position zero.  Bytes make up words in this way, and
+words make up runs.  All arithmetic is modulo 2**64.
+"""
 
 from __future__ import annotations
 
-#: Distinct words whose hash a worker remembers (about 90 MB) before it starts afresh.
-CACHE_WORDS = 700_000
-#: Odd, so that its powers can be undone modulo 2**64.
+import hashlib
+from functools import cache
+
+#: Odd, so that its powers can be undone.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-
-
-class WordHashes(dict):
-    """64-bit hash of each word, kept for the worker's next texts."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = found = xxh3_64_intdigest(word)
-        return found
-
-    def of(self, words: list[bytes]):
-        import numpy as np
-
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-#: This worker's hashes.
-WORDS = WordHashes()
+#: Bytes of a text hashed at once; longer texts are cut at white space.
+BLOCK_BYTES = 1 << 20
+SPACES = b" \t\n\x0b\x0c\r"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -43,21 +31,62 @@ def mixed(hashes):
     return hashes ^ (hashes >> np.uint64(32))
 
 
+@cache
+def _tables():
+    """The number of each byte value, and whether it is white space."""
+    import numpy as np
+
+    numbers = [int.from_bytes(hashlib.md5(bytes([b])).digest()[:8], "little") for b in range(256)]
+    return np.array(numbers, np.uint64), np.array([b in SPACES for b in range(256)])
+
+
+@cache
+def _power_table(base: int, size: int):
+    import numpy as np
+
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
+
+
 def _powers(base: int, count: int):
+    """``base ** 0`` to ``base ** (count - 1)``, from a table kept by the worker."""
+    size = BLOCK_BYTES if count <= BLOCK_BYTES else 1 << (count - 1).bit_length()
+    return _power_table(base, size)[:count]
+
+
+def _stretches(numbers, starts, ends):
+    """The hash of each stretch ``[start, end)`` of a sequence of numbers."""
+    import numpy as np
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * _powers(BASE, len(numbers)))])
+    return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(numbers) + 1)[starts])
+
+
+def word_hashes(text: str | None, lower: bool = False):
+    """A 64-bit hash of each word between ASCII white space; ``lower`` turns A-Z into lower case."""
     import numpy as np
 
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(count - 1, 0), base, np.uint64)]))[:count]
+    data = (text or "").encode("utf-8")
+    data = data.lower() if lower else data
+    numbers, is_space = _tables()
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(data):
+        end = at + BLOCK_BYTES
+        while end < len(data) and data[end] not in SPACES:
+            end += 1
+        block = np.frombuffer(data[at:end], np.uint8)
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], is_space[block], [True]])))
+        if len(edges):
+            found.append(_stretches(numbers[block], edges[::2], edges[1::2]))
+        at = end
+    return np.concatenate(found)
 
 
 def run_hashes(hashes, length: int):
-    """A hash of each run of ``length`` consecutive words, from differences of one running sum."""
+    """A hash of each run of ``length`` consecutive words, given the words' hashes."""
     import numpy as np
 
-    count = len(hashes) - length + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, len(hashes)))])
-    return mixed((sums[length:] - sums[:-length]) * _powers(INVERSE, count))
+    starts = np.arange(max(0, len(hashes) - length + 1))
+    return _stretches(hashes, starts, starts + length)
 
 
 def sliding_minimum(values, width: int):
