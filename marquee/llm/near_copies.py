@@ -62,6 +62,17 @@ def class_number(grams) -> int:
     return int.from_bytes(xxh3_64_intdigest(grams.tobytes(), seed=len(grams)).to_bytes(8, "little"), "little", signed=True)
 
 
+def parity_bits(grams) -> bytes:
+    """256 bits; each n-gram flips one.
+
+    Where two sets' bits differ, some n-gram is in one of them only, so the number of
+    differing bits never exceeds the number of n-grams that the sets do not share.
+    """
+    import numpy as np
+
+    return np.packbits(np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1).tobytes()
+
+
 def row_hash(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
 
@@ -73,7 +84,7 @@ def _slots(grams):
 
 
 def profile(docs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: ``id, row, n_ngrams, class``; and blocks of n-gram counts from each task.
+    """One row per document: ``id, row, n_ngrams, class, parity``; and blocks of n-gram counts from each task.
 
     ``row`` names a document by a hash of its id and text.
     """
@@ -88,15 +99,15 @@ def profile(docs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> Da
             for grams in sets:
                 np.add.at(counts, _slots(grams), np.uint32(1))
             numbers = pd.array([class_number(grams) if len(grams) else None for grams in sets], "Int64")
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "row": batch["row"], "n_ngrams": [len(grams) for grams in sets], "class": numbers, "block": None, "counts": None}).astype({"block": "Int32"})
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "row": batch["row"], "n_ngrams": [len(grams) for grams in sets], "class": numbers, "parity": [np.frombuffer(parity_bits(grams), ">i8") for grams in sets], "block": None, "counts": None}).astype({"block": "Int32"})
         for block in range(SLOTS // BLOCK):
             part = counts[block * BLOCK : (block + 1) * BLOCK]
             if part.any():
                 packed = zlib.compress(np.minimum(part, 0xFFFF).astype("<u2").tobytes(), 1)
-                yield pd.DataFrame({name: pd.array([None], "Int64") for name in ("id", "row", "n_ngrams", "class")} | {"block": [block], "counts": [packed]})
+                yield pd.DataFrame({name: pd.array([None], "Int64") for name in ("id", "row", "n_ngrams", "class")} | {"parity": [None], "block": [block], "counts": [packed]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), row_hash(id_col, text_col), F.col(text_col).alias("text"))
-    return kept(rows.mapInPandas(read, "id long, row long, n_ngrams long, class long, block int, counts binary"), "ngram_profile")
+    return kept(rows.mapInPandas(read, "id long, row long, n_ngrams long, class long, parity array<long>, block int, counts binary"), "ngram_profile")
 
 
 def commonness(profiled: DataFrame) -> bytes:
@@ -233,7 +244,7 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     smallest one.
     """
     profiled = profile(docs, rule, id_col, text_col)
-    rows = profiled.where(F.col("block").isNull()).select("id", "row", "n_ngrams", "class")
+    rows = profiled.where(F.col("block").isNull()).select("id", "row", "n_ngrams", "class", "parity")
     filed = shared_prefixes(docs, commonness(profiled), max(1, rows.count()), rule, text_col)
 
     entry = F.struct("class", "size", "at", "share").alias("x")
@@ -242,11 +253,17 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     groups = grouped_classes(links)
 
     group = F.coalesce("group", "class")
-    labelled = filed.join(groups, "class", "left").select("gram", entry, group.alias("x_group"), F.col("pivot.class").alias("class"))
-    labelled = labelled.join(groups, "class", "left").select("gram", "x", "x_group", group.alias("pivot_group"))
+    known = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity")).join(groups, "class", "left")
+    known = kept(known.select("class", "parity", group.alias("group")), "class_groups")
+    entry = F.struct("class", "size", "at", "share", "parity").alias("x")
+    labelled = filed.join(known, "class").select("gram", entry, F.col("group").alias("x_group"), F.col("pivot.class").alias("class"))
+    labelled = labelled.join(known.select("class", F.col("group").alias("pivot_group")), "class").drop("class")
     outside = labelled.where("x_group != pivot_group")
     others = labelled.select("gram", F.col("x").alias("y"), F.col("x_group").alias("y_group"), (F.col("x_group") != F.col("pivot_group")).alias("y_outside"))
-    across = outside.join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)")
+    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(4)), F.lit(0))
+    sizes = F.col("x.size") + F.col("y.size")
+    near = 100 * (sizes - differing) >= rule.percent * (sizes + differing)  # twice the shared n-grams against twice the union
+    across = outside.join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)").where(near)
     more = verified(docs, rows, candidates(across.select("x", "y"), rule), rule, id_col, text_col)
     if not more.isEmpty():
         groups = grouped_classes(links.union(more))
