@@ -152,10 +152,12 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Null texts stay null.
     """
-    terms = disclosing_spans(docs, detect(docs, id_col, text_col), text_col).select(F.col("row").alias("_row"), F.col("terms").alias("_terms"))
-    spans = F.concat(personal_spans(F.col(text_col)), F.coalesce("_terms", F.array().cast(f"array<{SPAN}>")))
-    marked = docs.withColumn("_row", row_key(id_col, text_col)).join(terms, "_row", "left").withColumn("_spans", spans)
-    return marked.withColumn(text_col, masked_text(F.col(text_col), F.col("_spans"))).select(*docs.columns)
+    terms = disclosing_spans(docs, detect(docs, id_col, text_col), text_col)
+    packed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))  # so that no names clash
+    text = F.col("doc")[text_col]
+    spans = F.concat(personal_spans(text), F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
+    marked = packed.join(terms, "row", "left").select("doc", spans.alias("spans"))
+    return marked.select(*(masked_text(text, F.col("spans")).alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def personal_data_report(spark, folder: str) -> DataFrame:

@@ -136,15 +136,16 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> QualityModel:
     """Fit on all ``docs`` and on those of them that ``labels`` (``doc_id, quality, toxic``) call good.
 
-    At most ``trusted_rows`` good documents are used, picked by a hash of their ids.  Without
-    any, every document is kept.
+    At most ``trusted_rows`` good documents are used, picked by a hash of their ids.  Half of
+    them give the n-gram counts and the other half, which the counts have not seen, the
+    threshold.  Without any, no document is rejected by its score.
     """
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
     good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    trusted = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    ratios = log_ratios(docs, trusted)
+    half = lambda i: docs.select("doc_id", "text").join(F.broadcast(good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)), "doc_id", "left_semi")
+    ratios = log_ratios(docs, half(0))
     hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
-    threshold = trusted.agg(F.percentile_approx(likelihood_score(hashes, ratios), TRUSTED_BELOW, 10_000)).first()[0]
+    threshold = half(1).agg(F.percentile_approx(likelihood_score(hashes, ratios), TRUSTED_BELOW, 10_000)).first()[0]
     return QualityModel(ratios, -math.inf if threshold is None else threshold)
 
 
@@ -162,10 +163,11 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def good_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    words = F.col("_words")
-    hashed = docs.withColumn("_words", F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)))
+    words = F.col("words")
+    hashes = F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w))
+    packed = docs.select(F.struct("*").alias("doc"), hashes.alias("words"))  # so that no names clash
     good = ~_base_failed(F.size(words), repeated_window_words(words)) & (likelihood_score(words, model.ratios) >= F.lit(model.threshold))
-    return hashed.where(good).select(*docs.columns)
+    return packed.where(good).select("doc.*")
 
 
 def quality_report(spark, folder: str) -> DataFrame:

@@ -110,16 +110,17 @@ def _cut(texts: Iterator) -> Iterator:
 
 
 def with_cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``cut``: ``n_words``, removed ``spans`` and ``kept_text``.
+    """``docs`` with a column ``cut``, in place of any other of that name: ``n_words``, removed ``spans`` and ``kept_text``.
 
     ``spans`` are maximal and given as ``[first word, end)``.  ``kept_text`` is the rest, words
     joined by one space.  Null texts have no words.  Rows with equal ids never take from each
     other, and a null id comes before all others.
     """
     cut = F.pandas_udf(_cut, "n_words long, spans array<array<long>>, kept_text string", F.PandasUDFType.SCALAR_ITER)
-    repeated = repeated_windows(_rows(docs, id_col, text_col)).select(F.col("row").alias("_row"), F.col("starts").alias("_starts"))
-    joined = docs.withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col))).join(repeated, "_row", "left")
-    return joined.select(*docs.columns, cut(F.col(text_col), F.col("_starts")).alias("cut"))
+    repeated = repeated_windows(_rows(docs, id_col, text_col))
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))  # so that no names clash
+    others = [F.col("doc")[name].alias(name) for name in docs.columns if name != "cut"]
+    return packed.join(repeated, "row", "left").select(*others, cut(F.col("doc")[text_col], F.col("starts")).alias("cut"))
 
 
 def repeated_passage_report(spark, folder: str) -> DataFrame:
