@@ -9,6 +9,8 @@ the written tables afterwards.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from marquee.sources.versioned import VersionedTable
 from marquee.streaming import ratings as rs
 from marquee.streaming import serving
 from marquee.streaming.common import FileSource, read_batches, run_available
-from marquee.workspace import job_folder, table_exists
+from marquee.workspace import complete_tables, job_folder
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -30,9 +32,10 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 
 def _model_key(tables: Tables, min_ratings: int, max_items: int | None, what: str = "model") -> str:
-    """Cache key of a fitted model: its parameters and the rating files it was fitted on."""
-    files = sorted(tables.spark.read.parquet(tables.path("ratings")).inputFiles())
-    return f"{what}|{min_ratings}|{max_items}|{'|'.join(files)}"
+    """Cache key of a fitted model: its parameters and the rating files, with their times and sizes."""
+    files = tables.spark.read.parquet(tables.path("ratings")).select("_metadata.*").select("file_path", "file_modification_time", "file_size")
+    state = files.distinct().agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first()
+    return f"{what}|{min_ratings}|{max_items}|{tables.path('ratings')}|{state[0]}|{state[1]}"
 
 
 def default_model(spark: SparkSession, folder: str) -> model.ItemModel:
@@ -303,8 +306,8 @@ def recommendable_titles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_movie_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide zero-filled user x movie export of the 20 most rated movies."""
-    return model.user_movie_pivot(Tables(spark, folder).ratings(), n_movies=20)
+    """Wide zero-filled user x movie export of the 1000 most rated movies."""
+    return model.user_movie_pivot(Tables(spark, folder).ratings())
 
 
 # --- recommendations -------------------------------------------------------------------
@@ -378,10 +381,10 @@ def _holdout(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     key = _model_key(t, model.DEFAULT_MIN_RATINGS, model.DEFAULT_MAX_ITEMS, "holdout")
     path = job_folder(spark, "holdout", key)
-    if table_exists(spark, f"{path}/model/sims"):
-        held = spark.read.parquet(f"{path}/held_out")
-        return held, model.load(spark, f"{path}/model", model.DEFAULT_MAX_ITEMS)
-    return evaluation.holdout_model(t.ratings(), path)
+    for sims in complete_tables(spark, f"{path}/*/model/sims"):
+        done = sims.removesuffix("/model/sims")
+        return spark.read.parquet(f"{done}/held_out"), model.load(spark, f"{done}/model", model.DEFAULT_MAX_ITEMS)
+    return evaluation.holdout_model(t.ratings(), f"{path}/{uuid.uuid4().hex}")
 
 
 def holdout_hit_rate_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,9 +550,9 @@ def similarity_components_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train ALS on all but each active user's latest rating and report the held-out error."""
-    _, summary = latent.als_holdout(Tables(spark, folder).ratings())
-    return summary
+    """Train ALS on all but each active user's latest rating and predict the held-out ratings."""
+    predictions, _ = latent.als_holdout(Tables(spark, folder).ratings())
+    return predictions
 
 
 # --- catalog features ------------------------------------------------------------------------

@@ -20,6 +20,7 @@ to shuffle joins beyond it, or when the model is uncapped.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from marquee.operators.pairs import DEFAULT_BLOCK_SIZE, pair_products
 from marquee.operators.ranking import top_n
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE
-from marquee.workspace import table_exists
+from marquee.workspace import complete_tables
 
 DEFAULT_MIN_RATINGS = 20
 DEFAULT_MAX_ITEMS = 1000
@@ -189,11 +190,14 @@ def fit_or_load(
     min_ratings: int = DEFAULT_MIN_RATINGS,
     max_items: int | None = DEFAULT_MAX_ITEMS,
 ) -> ItemModel:
-    """Reuse the model written at ``path`` if it is complete, else fit it there."""
+    """Reuse a complete model below ``path``, else fit one there.
+
+    Each fit has a folder of its own, so one that was cut short never stands in the way.
+    """
     spark = ratings.sparkSession
-    if table_exists(spark, f"{path}/sims"):
-        return load(spark, path, max_items)
-    return fit(ratings, path, min_ratings, max_items)
+    for sims in complete_tables(spark, f"{path}/*/sims"):
+        return load(spark, sims.removesuffix("/sims"), max_items)
+    return fit(ratings, f"{path}/{uuid.uuid4().hex}", min_ratings, max_items)
 
 
 # --- diagnostics ------------------------------------------------------------------
@@ -208,7 +212,7 @@ def model_stats(model: ItemModel, movies: DataFrame) -> DataFrame:
         "n_users",
         n_movies.alias("n_movies"),
         (F.lit(1.0) - F.try_divide(F.col("n_cells"), F.col("n_users") * n_movies)).alias("sparsity"),
-        F.try_divide(F.lit(100.0) * n_movies, catalog_rows).alias("coverage"),
+        F.when(F.col("n_cells") > 0, F.try_divide(F.lit(100.0) * n_movies, catalog_rows)).alias("coverage"),
     )
 
 

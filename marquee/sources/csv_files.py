@@ -62,7 +62,8 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw ``ratings(user_id, movie_id, rating, timestamp)`` from released ``ratings.csv`` files."""
-    raw = spark.read.options(**CSV_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
+    # Numbers hold no line breaks, so a large file can be split over many tasks.
+    raw = spark.read.options(**CSV_OPTIONS | {"multiLine": "false"}).schema(RATINGS_CSV_SCHEMA).csv(path)
     return raw.select(
         F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating", "timestamp"
     )

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marquee.workspace import is_folder
+
 MOVIES_SCHEMA = T.StructType(
     [
         T.StructField("movie_id", T.LongType(), False),
@@ -118,6 +120,6 @@ class Tables:
     def stream_source(self, name: str) -> tuple[str, str]:
         """Folder and file-name filter for reading table ``name`` as a file stream."""
         path = self.path(name)
-        if os.path.isdir(path):
+        if is_folder(self.spark, path):
             return path, "*.parquet"
         return self.folder, os.path.basename(path)

@@ -1,21 +1,16 @@
-"""A table kept as successive full versions, for idempotent upserts without a table format.
+"""A small table kept as complete versions, each in a folder of its own.
 
-Each commit appends one complete version as the partition ``version=<n>`` of a
-Parquet dataset; readers take the highest version.  A version is only visible
-once its writing job has committed, so a failed upsert leaves the previous
-version current, and re-running it writes the same content again.
+A version counts once Spark has finished writing it.  Readers take the latest such version,
+so they never see half of an update, and an update that was cut short is simply made again.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.workspace import table_exists
-
-_VERSION = re.compile(r"/version=(\d+)/")
+from marquee.workspace import complete_tables
 
 
 class VersionedTable:
@@ -23,22 +18,21 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def latest_version(self) -> int | None:
-        if not table_exists(self.spark, self.path):
-            return None
-        files = self.spark.read.parquet(self.path).inputFiles()
-        versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-        return max(versions) if versions else None
+    def _latest(self) -> str | None:
+        """Folder of the latest finished version."""
+        return max(complete_tables(self.spark, f"{self.path}/version-*"), default=None)
 
     def current(self, empty_schema: str | None = None) -> DataFrame | None:
         """The latest version; with no version yet, None or an empty frame of ``empty_schema``."""
-        version = self.latest_version()
-        if version is None:
+        latest = self._latest()
+        if latest is None:
             return None if empty_schema is None else self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(self.path).where(F.col("version") == version).drop("version")
+        return self.spark.read.parquet(latest)
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it as read back."""
-        version = (self.latest_version() or 0) + 1
-        df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self.path)
-        return self.spark.read.parquet(self.path).where(F.col("version") == version).drop("version")
+        latest = self._latest()
+        number = int(latest.rsplit("version-", 1)[1].split("-")[0]) + 1 if latest else 1
+        path = f"{self.path}/version-{number:010d}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

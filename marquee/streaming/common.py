@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.sources.versioned import VersionedTable
-from marquee.workspace import table_exists
+from marquee.workspace import complete_tables
 
 
 @dataclass(frozen=True)
@@ -67,25 +68,22 @@ class UpsertByKey:
 
 
 class WriteBatch:
-    """``foreachBatch`` sink writing each batch once to ``<path>/batch_id=<id>``.
+    """``foreachBatch`` sink writing each batch once, below ``<path>/batch-<id>``.
 
-    A batch replayed after a failure is skipped when its output was already
-    committed; an uncommitted attempt leaves only Spark's temporary files, which
-    readers ignore, so the replay's append is the only visible output.
+    Every attempt has a folder of its own, and only finished ones count.  A batch replayed after
+    a failure is written again unless one attempt had finished.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}"
-        if table_exists(batch.sparkSession, target):
-            return
-        batch.write.mode("append").parquet(target)
+        target = f"{self.path}/batch-{batch_id}"
+        if not complete_tables(batch.sparkSession, f"{target}/attempt-*"):
+            batch.write.parquet(f"{target}/attempt-{uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Everything a :class:`WriteBatch` sink wrote (empty with ``schema`` when nothing was)."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    written = complete_tables(spark, f"{path}/batch-*/attempt-*")
+    return spark.read.parquet(*written) if written else spark.createDataFrame([], schema)

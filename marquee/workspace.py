@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -41,17 +40,20 @@ def job_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/marquee/{job}/{tag}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completely written Parquet table is at ``path``.
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished, in order of their names.
 
-    Spark's commit protocol only publishes part files when the writing job
-    commits, so a folder left by a failed write reads as absent.
+    Spark adds ``_SUCCESS`` last, so a folder left by a write that was cut short does not count.
     """
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reads, is a folder."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
