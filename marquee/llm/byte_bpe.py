@@ -176,7 +176,7 @@ def encode_texts(docs: DataFrame, vocabulary: BpeVocabulary, id_col: str = "doc_
         codec = vocabulary.load()
         for batch in batches:
             ids = [[int(i) for i in line.split()] for line in codec.encode(batch["_text"])]
-            yield pd.DataFrame({"doc_id": batch["_id"].astype("Int64"), "ids": ids})
+            yield pd.DataFrame({"doc_id": batch["_id"].astype("Int64"), "ids": pd.Series(ids, dtype=object)})
 
     return _keyed(docs, id_col, text_col).mapInPandas(encode, "doc_id long, ids array<int>")
 

@@ -95,6 +95,8 @@ def profile(docs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> Da
 
         counts = np.zeros(SLOTS, np.uint32)
         for batch in batches:
+            if batch.empty:
+                continue
             sets = [ngram_set(text, rule.words) for text in batch["text"]]
             for grams in sets:
                 np.add.at(counts, _slots(grams), np.uint32(1))
@@ -220,7 +222,8 @@ def verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, rule: Similarit
 
         for batch in batches:
             found = batch[bloom.may_hold(wanted.value, batch["row"].to_numpy(np.int64).view(np.uint64))]
-            yield pd.DataFrame({"row": found["row"], "grams": [ngram_set(text, rule.words).view(np.int64) for text in found["text"]]})
+            if len(found):  # an empty list column has no type
+                yield pd.DataFrame({"row": found["row"], "grams": [ngram_set(text, rule.words).view(np.int64) for text in found["text"]]})
 
     texts = docs.select(row_hash(id_col, text_col), F.col(text_col).alias("text")).mapInPandas(read, "row long, grams array<long>")
     sets = kept(texts.join(wanted_rows, "row").select("class", "grams").dropDuplicates(["class"]), "candidate_sets")
