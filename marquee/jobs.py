@@ -31,11 +31,23 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _written_once(df: DataFrame, path: str) -> DataFrame:
+    """What an earlier run wrote completely below ``path``; else ``df``, written there."""
+    for done in complete_tables(df.sparkSession, f"{path}/*"):
+        return df.sparkSession.read.parquet(done)
+    return _written(df, f"{path}/{uuid.uuid4().hex}")
+
+
+def _file_state(tables: Tables, name: str) -> str:
+    """Changes whenever a file of table ``name`` is added, removed or replaced."""
+    files = tables.spark.read.parquet(tables.path(name)).select("_metadata.*").select("file_path", "file_modification_time", "file_size")
+    state = files.distinct().agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first()
+    return f"{tables.path(name)}|{state[0]}|{state[1]}"
+
+
 def _model_key(tables: Tables, min_ratings: int, max_items: int | None, what: str = "model") -> str:
     """Cache key of a fitted model: its parameters and the rating files, with their times and sizes."""
-    files = tables.spark.read.parquet(tables.path("ratings")).select("_metadata.*").select("file_path", "file_modification_time", "file_size")
-    state = files.distinct().agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first()
-    return f"{what}|{min_ratings}|{max_items}|{tables.path('ratings')}|{state[0]}|{state[1]}"
+    return f"{what}|{min_ratings}|{max_items}|{_file_state(tables, 'ratings')}"
 
 
 def default_model(spark: SparkSession, folder: str) -> model.ItemModel:
@@ -349,6 +361,29 @@ def recommend_all_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return _written(recs, job_folder(spark, "recommend_all_users"))
 
 
+def recommend_with_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten items for every user, already rated ones kept in the running, written as a table."""
+    recs = recommend.recommend_with_seen(default_model(spark, folder), Tables(spark, folder).movies())
+    return _written(recs, job_folder(spark, "recommend_with_seen"))
+
+
+def explain_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each answer to a user request, the rated movie that speaks most for it."""
+    t = Tables(spark, folder)
+    return recommend.explain_recommendations(default_model(spark, folder), t.movies(), t.user_requests())
+
+
+def title_recommendation_lists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per title search: the movie it was taken for and its most similar movies."""
+    t = Tables(spark, folder)
+    return recommend.title_recommendation_lists(default_model(spark, folder), t.movies(), _resolved_searches(t))
+
+
+def _resolved_searches(t: Tables) -> DataFrame:
+    """The title searches resolved once, for jobs that use the result several times."""
+    return _written(resolve_titles(t.movies(), t.title_searches()), job_folder(t.spark, "resolved_searches"))
+
+
 def recommend_from_searches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each title search resolved to a movie and answered with its ten most similar items."""
     t = Tables(spark, folder)
@@ -393,6 +428,12 @@ def holdout_hit_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.holdout_hit_rate(held, m, Tables(spark, folder).movies())
 
 
+def compare_recommenders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity and plain popularity compared on held-out ratings."""
+    held, m = _holdout(spark, folder)
+    return evaluation.compare_recommenders(held, m, Tables(spark, folder).movies())
+
+
 def holdout_rating_error_job(spark: SparkSession, folder: str) -> DataFrame:
     """Leave-last-out RMSE and MAE of the predicted rating."""
     held, m = _holdout(spark, folder)
@@ -403,8 +444,8 @@ def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     """How title searches fare: resolved, inside the model, answered."""
     t = Tables(spark, folder)
     m = default_model(spark, folder)
-    resolved = resolve_titles(t.movies(), t.title_searches())
-    answers = recommend.recommend_from_searches(m, t.movies(), t.title_searches())
+    resolved = _resolved_searches(t)
+    answers = recommend.similar_to_resolved(m, t.movies(), resolved)
     return evaluation.search_outcomes(resolved, m, answers)
 
 
@@ -412,8 +453,24 @@ def search_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV record of every release archive (and unreadable archives)."""
-    return archives.archive_records(Tables(spark, folder).archives())
+    """Every CSV record of every release archive (and unreadable archives), parsed once and written."""
+    return _written(archives.archive_records(Tables(spark, folder).archives()), job_folder(spark, "archive_records"))
+
+
+def release_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed archives to ten unseen movies for every user of their ratings.
+
+    Every table is written once for the same archive files, and reused by later runs.
+    """
+    out = job_folder(spark, "release_recommendations", _file_state(Tables(spark, folder), "archives"))
+    for done in complete_tables(spark, f"{out}/recommendations/*"):
+        return spark.read.parquet(done)
+    records = _archive_records(spark, folder)
+    _written_once(archives.archive_quarantine(records), f"{out}/quarantine")
+    movies = _written_once(archives.merge_catalog(None, records), f"{out}/catalog")
+    ratings = _written_once(archives.archive_ratings(records), f"{out}/ratings")
+    fitted = model.fit_or_load(ratings, f"{out}/model")
+    return _written_once(recommend.recommend_for_users(fitted, movies), f"{out}/recommendations")
 
 
 def ingest_archive_movies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,7 @@ TOP_SCHEMA = T.StructType(
         T.StructField("rank", T.IntegerType(), False),
         T.StructField("movie_id", T.LongType(), False),
         T.StructField("predicted_score", T.DoubleType(), False),
+        T.StructField("seen", T.BooleanType(), False),
     ]
 )
 
@@ -157,14 +158,19 @@ def block_scores(cells: DataFrame, bc) -> DataFrame:
 
 
 def block_top_unseen(cells: DataFrame, bc, n: int) -> DataFrame:
-    """Ranks 1..n of each user's unseen items: score rounded to nine decimals descending, then lower id."""
+    """Ranks 1..n of each user's unseen items, in the order of :func:`block_top`."""
+    return block_top(cells, bc, n, with_seen=False).drop("seen")
+
+
+def block_top(cells: DataFrame, bc, n: int, with_seen: bool = True) -> DataFrame:
+    """Ranks 1..n of each user's items: score rounded to nine decimals descending, then lower id."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_, s_ = bc.value
         for block in _user_blocks(batches):
             for chunk in _chunks(block):
                 users, num, den, seen = _products(chunk, ids_, s_)
-                ok = (den > 0) & ~seen
+                ok = den > 0 if with_seen else (den > 0) & ~seen
                 with np.errstate(divide="ignore", invalid="ignore"):
                     score = np.where(ok, num / np.where(ok, den, 1.0), np.nan)
                 key = np.where(ok, np.round(score, 9), -np.inf)
@@ -180,6 +186,7 @@ def block_top_unseen(cells: DataFrame, bc, n: int) -> DataFrame:
                         "rank": ranks[keep],
                         "movie_id": ids_[cols[keep]],
                         "predicted_score": score[rows[keep], cols[keep]],
+                        "seen": seen[rows[keep], cols[keep]],
                     }
                 )
 

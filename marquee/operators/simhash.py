@@ -7,36 +7,23 @@ bits, so items with high cosine have close signatures.
 
 Candidates come from sorted neighbourhoods rather than buckets: for each of a
 few bit rotations (each XOR-ed with a random mask, which changes the order of
-the sort), items are range-partitioned and sorted by the transformed
+the sort), items are numbered in the order of the transformed
 signature, and each item is paired with the next ``window`` items in that
 order.  Every item therefore gets at most ``2 * window * permutations``
 candidates, however many items share a signature prefix, and no group ever
-emits all of its pairs.  Pairs whose two items fall on different sides of a
-partition boundary are missed, which only lowers recall slightly.
+emits all of its pairs.  Places are counted over the whole order, so the pairs
+do not depend on how the data is partitioned.
 """
 
 from __future__ import annotations
 
 import random
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marquee.workspace import shuffle_partitions
-
-# Ship this module's functions to executors by value, so Python workers need
-# not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = T.StructType(
-    [T.StructField("item_a", T.LongType(), False), T.StructField("item_b", T.LongType(), False)]
-)
+# Leading bits of a key by which items are dealt out for numbering.
+PART_BITS = 12
 
 
 def signatures(cells: DataFrame, bits: int = 62, seed: int = 11) -> DataFrame:
@@ -66,30 +53,11 @@ def _permuted_key(bits: int, rotation: int, mask: int):
     return rotated.bitwiseXOR(F.lit(mask))
 
 
-def _neighbour_pairs(window: int):
-    def pairs_of(ordered: np.ndarray) -> Iterator[pd.DataFrame]:
-        for step in range(1, window + 1):
-            if step >= len(ordered):
-                break
-            a, b = ordered[:-step], ordered[step:]
-            yield pd.DataFrame({"item_a": np.minimum(a, b), "item_b": np.maximum(a, b)})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted by (permutation, key); each permutation's run is one order.
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, run_ids in pdf.groupby("_perm", sort=False)["movie_id"]:
-            yield from pairs_of(run_ids.to_numpy())
-
-    return run
-
-
 def candidate_pairs(sigs: DataFrame, bits: int = 62, permutations: int = 16, window: int = 16, seed: int = 11) -> DataFrame:
     """Distinct ``(item_a, item_b)``, ``item_a < item_b``, close in at least one permuted order.
 
-    All permutations go through one range-partitioned shuffle on ``(permutation, key)``.
+    An item's place is its place among the keys with the same leading bits, plus the number of
+    items with lower ones.
     """
     rng = random.Random(seed)
     keys = []
@@ -98,9 +66,12 @@ def candidate_pairs(sigs: DataFrame, bits: int = 62, permutations: int = 16, win
         mask = rng.getrandbits(bits)
         keys.append(F.struct(F.lit(p).alias("_perm"), _permuted_key(bits, rotation, mask).alias("_key")))
     keyed = sigs.select("movie_id", F.explode(F.array(*keys)).alias("_k")).select("movie_id", "_k.*")
-    n_parts = shuffle_partitions(sigs.sparkSession)
-    ranged = keyed.repartitionByRange(n_parts, "_perm", "_key", "movie_id").sortWithinPartitions(
-        "_perm", "_key", "movie_id"
-    )
-    pairs = ranged.select("_perm", "movie_id").mapInPandas(_neighbour_pairs(window), PAIR_SCHEMA)
-    return pairs.where(F.col("item_a") != F.col("item_b")).distinct()
+    keyed = keyed.withColumn("_part", F.shiftright("_key", max(0, bits - PART_BITS)))
+    sizes = keyed.groupBy("_perm", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_perm").orderBy("_part")) - F.col("_n")
+    starts = F.broadcast(sizes.select("_perm", "_part", before.alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_perm", "_part").orderBy("_key", "movie_id"))
+    placed = keyed.join(starts, ["_perm", "_part"]).select("_perm", "movie_id", (F.col("_start") + place).alias("_at"))
+    ahead = placed.select("_perm", F.col("movie_id").alias("_x"), F.explode(F.sequence(F.col("_at") + 1, F.col("_at") + window)).alias("_at"))
+    pairs = ahead.join(placed.withColumnRenamed("movie_id", "_y"), ["_perm", "_at"])
+    return pairs.select(F.least("_x", "_y").alias("item_a"), F.greatest("_x", "_y").alias("item_b")).distinct()

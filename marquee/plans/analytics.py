@@ -216,7 +216,7 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("c"), F.sum("rating").alias("s"))
     catalog = movies.select("movie_id", F.array_distinct(genre_list("genres")).alias("g"))
-    joined = per_pair.join(catalog, "movie_id")
+    joined = skew_join(per_pair, catalog, "movie_id")
     # A null genre marks the user's total over all catalog movies.
     rows = joined.select(
         "user_id", "c", "s",
@@ -270,11 +270,12 @@ TOP_RATED_SPARK_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY round(avg_rating, 9) DESC, movie_id) AS INT) AS rank,
        title, avg_rating, n_ratings
 FROM (
-    SELECT m.movie_id, m.title, AVG(r.rating) AS avg_rating, COUNT(*) AS n_ratings
-    FROM ratings r
-    JOIN movies m ON r.movie_id = m.movie_id
-    GROUP BY m.movie_id, m.title
-    HAVING COUNT(*) >= {min_ratings}
+    SELECT m.movie_id, m.title, r.avg_rating, r.n_ratings
+    FROM movies m
+    JOIN (
+        SELECT movie_id, AVG(rating) AS avg_rating, COUNT(*) AS n_ratings
+        FROM ratings GROUP BY movie_id HAVING COUNT(*) >= {min_ratings}
+    ) r ON r.movie_id = m.movie_id
     ORDER BY round(avg_rating, 9) DESC, m.movie_id
     LIMIT {n}
 )

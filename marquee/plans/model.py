@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.pairs import DEFAULT_BLOCK_SIZE, pair_products
 from marquee.operators.ranking import top_n
+from marquee.operators.skew import skew_join
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE
 from marquee.workspace import complete_tables
 
@@ -71,7 +72,10 @@ def items_for_join(items: DataFrame, max_items: int | None) -> DataFrame:
 
 def model_ratings(ratings: DataFrame, items: DataFrame, max_items: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
     """Valid ratings of model items, columns unchanged (a semi join)."""
-    kept = ratings.join(items_for_join(items, max_items), "movie_id", "left_semi")
+    if max_items is None:  # item ids are unique, so this is a semi join that splits off very popular movies
+        kept = skew_join(ratings, items.select("movie_id"), "movie_id")
+    else:
+        kept = ratings.join(items_for_join(items, max_items), "movie_id", "left_semi")
     return kept.select(*ratings.columns)
 
 
@@ -227,7 +231,7 @@ def model_size_by_threshold(
     """
     spark = ratings.sparkSession
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
-    pairs = ratings.select("user_id", "movie_id").distinct().join(counts, "movie_id")
+    pairs = skew_join(ratings.select("user_id", "movie_id").distinct(), counts, "movie_id")
     ts = F.array(*[F.lit(t) for t in thresholds])
     cell_rows = pairs.select(F.explode(F.filter(ts, lambda t: t <= F.col("c"))).alias("min_ratings"))
     n_cells = cell_rows.groupBy("min_ratings").agg(F.count(F.lit(1)).alias("n_cells"))

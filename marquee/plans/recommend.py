@@ -12,23 +12,29 @@ work is bounded by ``cells of the user x items``, at most ``cap^2`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
-from marquee.operators.block_scoring import block_neighbours, block_scores, block_top_unseen, broadcast_similarity
+from marquee.operators.block_scoring import block_neighbours, block_scores, block_top, block_top_unseen, broadcast_similarity
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.skew import skew_join
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
-from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel
+from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel, items_for_join
 from marquee.workspace import shuffle_partitions
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 DEFAULT_N = 10
 
 
-def _catalog(movies: DataFrame) -> DataFrame:
-    return movies.select("movie_id", "title", release_year("title").alias("year"))
+def _catalog(model: ItemModel, movies: DataFrame) -> DataFrame:
+    """Catalog rows of the model's items, broadcast when the item cap bounds their number.
+
+    Popular picks fill most recommendation lists, so a join by shuffle would pile them up in few tasks.
+    """
+    rows = movies.join(items_for_join(model.items, model.max_items), "movie_id", "left_semi")
+    rows = rows.select("movie_id", "title", release_year("title").alias("year"))
+    return F.broadcast(rows) if model.sims_broadcastable else rows
 
 
 # --- similar items ------------------------------------------------------------------
@@ -156,11 +162,48 @@ def recommend_for_users(model: ItemModel, movies: DataFrame, users: DataFrame |
     leave gaps.  Users without cells, or with no scorable candidate, get no rows.
     """
     ranked = top_unseen(model, users, n)
-    return ranked.join(_catalog(movies), "movie_id").select(
+    return ranked.join(_catalog(model, movies), "movie_id").select(
         "user_id", "rank", "movie_id", "title", "year", "predicted_score"
     )
 
 
+def recommend_with_seen(model: ItemModel, movies: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Top ``n`` items per user, those already rated included; ``seen`` marks them.
+
+    As in :func:`recommend_for_users`, ids missing from the catalog leave gaps in the ranks.
+    """
+    if model.sims_broadcastable:
+        ranked = block_top(model.cells, _dense(model), n)
+    else:
+        order = [F.desc(score_key("predicted_score")), F.asc("movie_id")]
+        ranked = top_n_per_group(join_scores(model, model.cells), ["user_id"], order, n)
+    return ranked.join(_catalog(model, movies), "movie_id").select(
+        "user_id", F.col("rank").cast("int"), "movie_id", "title", "year", "predicted_score", "seen"
+    )
+
+
+def explain_recommendations(model: ItemModel, movies: DataFrame, requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """For each answer of :func:`recommend_for_requests`, the rated item with the largest share in its score.
+
+    Shares are compared after rounding to nine decimals; ties go to the lower id.
+    """
+    recs = recommend_for_users(model, movies, requests, n).select("user_id", "rank", "movie_id", "title")
+    rated = user_cells(model, requests).select("user_id", F.col("movie_id").alias("other_id"), "rating")
+    linked = recs.join(rated, "user_id").join(model.sims_for_join(), ["movie_id", "other_id"])
+    part = F.col("similarity") * F.col("rating")
+    total = F.sum(part).over(Window.partitionBy("user_id", "movie_id"))
+    best = F.max_by(F.struct("other_id", "rating", "share"), F.struct(score_key("share"), -F.col("other_id")))
+    reasons = linked.withColumn("share", part / total).groupBy("user_id", "rank", "movie_id", "title").agg(best.alias("because"))
+    titles = _catalog(model, movies).select(F.col("movie_id").alias("because_movie_id"), F.col("title").alias("because_title"))
+    explained = reasons.select(
+        "user_id", "rank", "movie_id", "title",
+        F.col("because.other_id").alias("because_movie_id"), F.col("because.rating").alias("because_rating"), "because.share",
+    ).join(titles, "because_movie_id", "left")
+    return skew_join(requests.select("request_id", "user_id"), explained, "user_id").select(
+        "request_id", "rank", "user_id", "movie_id", "title", "because_movie_id", "because_title", "because_rating", "share"
+    )
+
+
 def recommend_for_requests(model: ItemModel, movies: DataFrame, requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Answer each request with its user's top ``n`` unseen items; repeated users share one list."""
     recs = recommend_for_users(model, movies, requests, n)
@@ -190,13 +233,17 @@ def recommend_from_searches(model: ItemModel, movies: DataFrame, searches: DataF
 
     A search that resolves to nothing, or to a movie outside the model, has no rows.
     """
-    resolved = resolve_titles(movies, searches).where(F.col("movie_id").isNotNull())
-    seeds = resolved.select(
+    return similar_to_resolved(model, movies, resolve_titles(movies, searches), n)
+
+
+def similar_to_resolved(model: ItemModel, movies: DataFrame, resolved: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """:func:`recommend_from_searches` for searches that :func:`resolve_titles` has already resolved."""
+    seeds = resolved.where(F.col("movie_id").isNotNull()).select(
         "search_id", F.col("movie_id").alias("input_movie_id"), F.col("title").alias("input_movie")
     )
     neighbours = similar_movies(model, n, seeds.select(F.col("input_movie_id").alias("movie_id")))
     answered = seeds.join(neighbours.withColumnRenamed("movie_id", "input_movie_id"), "input_movie_id")
-    return answered.join(_catalog(movies).withColumnRenamed("movie_id", "other_id"), "other_id").select(
+    return answered.join(_catalog(model, movies).withColumnRenamed("movie_id", "other_id"), "other_id").select(
         "search_id",
         "input_movie_id",
         "input_movie",
@@ -208,6 +255,25 @@ def recommend_from_searches(model: ItemModel, movies: DataFrame, searches: DataF
     )
 
 
+SIMILAR_LIST = "array<struct<rank:int,movie_id:bigint,title:string,year:int,similarity_score:double>>"
+
+
+def title_recommendation_lists(model: ItemModel, movies: DataFrame, resolved: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """One row per search resolved to an item of the model, with its ordered list of similar items.
+
+    The list is empty when none of the similar items is in the catalog.
+    """
+    entry = F.struct("rank", "movie_id", "title", "year", "similarity_score")
+    lists = similar_to_resolved(model, movies, resolved, n).groupBy("search_id").agg(F.sort_array(F.collect_list(entry)).alias("found"))
+    inside = resolved.join(items_for_join(model.items, model.max_items), "movie_id", "left_semi")
+    return inside.join(lists, "search_id", "left").select(
+        "search_id",
+        F.col("movie_id").alias("input_movie_id"),
+        F.col("title").alias("input_movie"),
+        F.coalesce("found", F.array().cast(SIMILAR_LIST)).alias("recommendations"),
+    )
+
+
 def dashboard_recommendations(model: ItemModel, movies: DataFrame, searches: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """The dashboard's report for exact-title picks: rank, title, year text and similarity percent.
 
@@ -224,7 +290,7 @@ def dashboard_recommendations(model: ItemModel, movies: DataFrame, searches: Dat
     seeds = picks.join(item_titles, picks["query"] == item_titles["title"]).select("search_id", "seed_id")
     neighbours = similar_movies(model, n, seeds.select(F.col("seed_id").alias("movie_id")))
     answered = seeds.join(neighbours.withColumnRenamed("movie_id", "seed_id"), "seed_id")
-    return answered.join(_catalog(movies).withColumnRenamed("movie_id", "other_id"), "other_id").select(
+    return answered.join(_catalog(model, movies).withColumnRenamed("movie_id", "other_id"), "other_id").select(
         "search_id",
         "rank",
         "title",

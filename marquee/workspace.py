@@ -33,10 +33,13 @@ def job_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for the output tables of one job run.
 
     With ``key`` the folder is stable (``<root>/marquee/<job>/<hash of key>``), so a
-    later job given the same key finds what an earlier one wrote.  Without it,
+    later job given the same key finds what an earlier one wrote, also in another
+    application when ``spark.checkpoint.dir`` is set.  Without it,
     every run gets a fresh folder.
     """
     tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16] if key is not None else uuid.uuid4().hex
+    if key is not None and (shared := spark.sparkContext.getConf().get("spark.checkpoint.dir")):
+        return f"{shared.rstrip('/')}/marquee/{job}/{tag}"
     return f"{checkpoint_root(spark)}/marquee/{job}/{tag}"
 
 
