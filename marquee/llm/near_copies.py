@@ -30,6 +30,8 @@ from marquee.operators.components import connected_components
 SLOTS, BLOCK = 1 << 24, 1 << 18
 #: The most n-grams that two prefixes may have to share.
 MOST_SHARED = 6
+#: Parity bits of a set, in 64-bit words.  More bits tell sets apart that are just too different.
+PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -63,14 +65,15 @@ def class_number(grams) -> int:
 
 
 def parity_bits(grams) -> bytes:
-    """256 bits; each n-gram flips one.
+    """``64 * PARITY_WORDS`` bits; each n-gram flips one.
 
     Where two sets' bits differ, some n-gram is in one of them only, so the number of
     differing bits never exceeds the number of n-grams that the sets do not share.
     """
     import numpy as np
 
-    return np.packbits(np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1).tobytes()
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
 def row_hash(id_col: str, text_col: str) -> Column:
@@ -263,9 +266,10 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     labelled = labelled.join(known.select("class", F.col("group").alias("pivot_group")), "class").drop("class")
     outside = labelled.where("x_group != pivot_group")
     others = labelled.select("gram", F.col("x").alias("y"), F.col("x_group").alias("y_group"), (F.col("x_group") != F.col("pivot_group")).alias("y_outside"))
-    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(4)), F.lit(0))
+    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
     sizes = F.col("x.size") + F.col("y.size")
-    near = 100 * (sizes - differing) >= rule.percent * (sizes + differing)  # twice the shared n-grams against twice the union
+    # Twice the shared n-grams is at most ``sizes - differing``, twice the union at least ``sizes + differing``.
+    near = (100 + rule.percent) * differing <= (100 - rule.percent) * sizes
     across = outside.join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)").where(near)
     more = verified(docs, rows, candidates(across.select("x", "y"), rule), rule, id_col, text_col)
     if not more.isEmpty():
