@@ -1,12 +1,14 @@
 """Quality rules: simple counts, then a likelihood ratio between trusted and raw text.
 
-Two multinomials over hashed word 1-grams and 2-grams are compared: one of trusted
-documents, one of the whole corpus.  A document's score is the mean log ratio of its
-n-grams, so long and short texts compare.  Every document is judged by the same fixed
-rule: its score must reach a threshold taken once from the trusted documents.
+Two multinomials over word 1-grams and 2-grams are compared: one of trusted documents,
+one of the whole corpus.  A document's score is the mean log ratio of its n-grams, so long
+and short texts compare.  Every document is judged by the same fixed rule: its score must
+reach a threshold taken once from the trusted documents.
 
-Everything runs as Spark SQL expressions over arrays of words within a row; nothing is
-shuffled but the counts of the hash buckets.
+The counts of all n-grams are a table that grows with the corpus.  The most frequent
+n-grams are looked up within each row; only the others are joined to the table.
+
+Everything runs as DataFrame operations and SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,15 +19,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import read_table
+from marquee.llm.near_copies import row_hash
+from marquee.llm.storage import kept, read_table
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-BUCKETS = 10_000
+#: Places for frequent n-grams that are looked up within a row.
+FREQUENT = 1 << 15
+#: Log ratios are whole numbers of this unit, so that their sums do not depend on the order.
+UNIT = 1e-6
 #: Share of trusted documents that may score below the threshold.
 TRUSTED_BELOW = 0.01
-#: Trusted documents that the target model is fitted on, at most.
-TRUSTED_ROWS = 20_000
 
 
 def replaced(text: Column, characters: str, by: str) -> Column:
@@ -40,6 +44,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(replaced(F.coalesce(text, F.lit("")), SPACE[1:], " "), " "), "")
 
 
+def word_numbers(text: Column) -> Column:
+    """Hashes of the text's words."""
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` needs it within other lambdas."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -84,11 +93,12 @@ def repeated_lines(text: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the word hashes and the counts that the plain rules use.  Null texts have no words."""
+    """``doc_id``, ``row`` (a hash of id and text), the word hashes and the counts that the plain rules use.  Null texts have no words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     counted = docs.select(
         F.col(id_col).alias("doc_id"),
-        F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)).alias("words"),
+        row_hash(id_col, text_col),
+        word_numbers(F.col(text_col)).alias("words"),
         F.length(replaced(text, SPACE, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(replaced(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         repeated_lines(F.col(text_col)).alias("n_dup_lines"),
@@ -96,56 +106,92 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return counted.withColumns({"n_words": F.size("words").cast("long"), "n_repeat_words": repeated_window_words(F.col("words"))})
 
 
-def ngram_buckets(words: Column) -> Column:
-    """Hash buckets of all single words and pairs of neighbours, given word hashes."""
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    return _let(words, lambda w: F.concat(F.transform(w, bucket), F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda h, i: bucket(F.xxhash64(h, F.get(w, i))))))
+def ngrams(words: Column) -> Column:
+    """Hashes of all single words (odd numbers) and pairs of neighbours (even ones), given word hashes."""
+    single = lambda h: h.bitwiseOR(F.lit(1))
+    pair = lambda h, before: F.xxhash64(h, before).bitwiseAND(F.lit(-2))
+    return _let(words, lambda w: F.concat(F.transform(w, single), F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda h, i: pair(h, F.get(w, i)))))
+
+
+def _place(gram: Column) -> Column:
+    return F.pmod(F.shiftright(gram, 1), F.lit(FREQUENT)).cast("int")
 
 
-def log_ratios(corpus: DataFrame, trusted: DataFrame, text_col: str = "text") -> list[float]:
-    """``log(p_trusted / p_corpus)`` of every bucket, with one count added to each.
+@dataclass(frozen=True)
+class NgramRatios:
+    """``log(p_trusted / p_corpus)`` of every n-gram, in units of ``UNIT``.
 
-    Both sides count every n-gram of every whole text given.
+    ``table`` has ``gram`` and ``ratio``.  ``frequent`` repeats the most frequent n-gram of each
+    place with its ratio.  ``unseen`` is the ratio of n-grams that are not in the table.
     """
 
-    def counts(docs: DataFrame) -> dict[int, int]:
-        hashes = F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w))
-        grams = docs.select(F.explode(ngram_buckets(hashes)).alias("bucket"))
-        return {row["bucket"]: row["count"] for row in grams.groupBy("bucket").count().collect()}  # at most BUCKETS rows
+    table: DataFrame
+    frequent: dict[int, tuple[int, int]]
+    unseen: int
 
-    raw, good = counts(corpus), counts(trusted)
-    shift = math.log(sum(raw.values()) + BUCKETS) - math.log(sum(good.values()) + BUCKETS)
-    return [math.log(good.get(b, 0) + 1) - math.log(raw.get(b, 0) + 1) + shift for b in range(BUCKETS)]
 
+def ngram_ratios(corpus: DataFrame, trusted: DataFrame) -> NgramRatios:
+    """Count every n-gram of all texts of ``corpus``, and of those whose ``doc_id`` is in ``trusted``.
 
-def likelihood_score(words: Column, ratios: list[float]) -> Column:
-    """Mean log ratio of a text's n-grams, given word hashes; null without words."""
-    table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")  # folded to a constant
-    total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda sum_, b: sum_ + F.get(table, b)) / F.size(grams)
-    return F.when(F.size(words) > 0, _let(ngram_buckets(words), total))
+    One count is added to each n-gram on both sides.
+    """
+    marked = corpus.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), "doc_id", "left")
+    grams = marked.select(F.explode(ngrams(word_numbers(F.col("text")))).alias("gram"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+    counts = kept(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")), "ngram_counts")
+    total = counts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("raw"), F.lit(0)).alias("raw"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
+    shift = math.log(total.raw + total.n + 1) - math.log(total.good + total.n + 1)
+    ratio = F.round((F.log(F.col("good") + 1) - F.log(F.col("raw") + 1) + F.lit(shift)) / F.lit(UNIT)).cast("long")
+    table = counts.select("gram", ratio.alias("ratio"))
+    top = counts.groupBy(_place(F.col("gram")).alias("place")).agg(F.max_by(F.struct("gram", ratio.alias("ratio")), F.struct("raw", "gram")).alias("top"))
+    frequent = {row.place: (row.top.gram, row.top.ratio) for row in top.collect()}  # at most FREQUENT rows
+    return NgramRatios(table, frequent, round(shift / UNIT))
+
+
+def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(row, score)``: the mean log ratio of each text's n-grams; null without words.
+
+    ``row`` is a hash of id and text; identical rows give one.
+    """
+    constant = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")  # folded to a constant
+    top = [ratios.frequent.get(place, (0 if place else 2, 0)) for place in range(FREQUENT)]  # 0 and 2 belong to other places
+    grams_at, ratios_at = constant(gram for gram, _ in top), constant(ratio for _, ratio in top)
+    is_frequent = lambda gram: F.get(grams_at, _place(gram)) == gram
+    none = F.lit(None).cast("long")
+
+    def parts(grams: Column) -> Column:
+        """What the frequent n-grams add up to, and each other n-gram."""
+        known = F.transform(F.filter(grams, is_frequent), lambda gram: F.get(ratios_at, _place(gram)))
+        total = F.aggregate(known, F.lit(0).cast("long"), lambda sum_, ratio: sum_ + ratio)
+        first = F.struct(F.col("row").alias("gram"), F.size(known).cast("long").alias("n"), total.alias("total"))  # spread by row, not looked up
+        other = lambda gram: F.struct(gram.alias("gram"), F.lit(1).cast("long").alias("n"), none.alias("total"))
+        return F.concat(F.array(first), F.transform(F.filter(grams, lambda gram: ~is_frequent(gram)), other))
+
+    rows = docs.select(row_hash(id_col, text_col), ngrams(word_numbers(F.col(text_col))).alias("grams"))
+    found = rows.select("row", F.inline(_let(F.col("grams"), parts))).join(ratios.table, "gram", "left")
+    total = F.sum(F.coalesce("total", "ratio", F.lit(ratios.unseen)))
+    return found.groupBy("row").agg((total * F.lit(UNIT) / F.nullif(F.sum("n"), F.lit(0))).alias("score"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What judging needs: the log ratio of each hash bucket and the lowest score to keep."""
+    """What judging needs: the log ratio of each n-gram and the lowest score to keep."""
 
-    ratios: list[float]
+    ratios: NgramRatios
     threshold: float
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all ``docs`` and on those of them that ``labels`` (``doc_id, quality, toxic``) call good.
 
-    At most ``trusted_rows`` good documents are used, picked by a hash of their ids.  Half of
-    them give the n-gram counts and the other half, which the counts have not seen, the
-    threshold.  Without any, no document is rejected by its score.
+    Half of the good documents, picked by a hash of their ids, give the n-gram counts and the
+    other half, which the counts have not seen, the threshold.  Without any, no document is
+    rejected by its score.
     """
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    half = lambda i: docs.select("doc_id", "text").join(F.broadcast(good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)), "doc_id", "left_semi")
-    ratios = log_ratios(docs, half(0))
-    hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
-    threshold = half(1).agg(F.percentile_approx(likelihood_score(hashes, ratios), TRUSTED_BELOW, 10_000)).first()[0]
+    half = lambda i: good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)
+    ratios = ngram_ratios(docs, half(0))
+    held_out = likelihood_scores(docs.join(half(1), "doc_id", "left_semi"), ratios)
+    threshold = held_out.agg(F.percentile_approx("score", TRUSTED_BELOW, 10_000)).first()[0]
     return QualityModel(ratios, -math.inf if threshold is None else threshold)
 
 
@@ -154,20 +200,24 @@ def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
 
 
+def _score_passes(model: QualityModel) -> Column:
+    return F.coalesce(F.col("score") >= F.lit(model.threshold), F.lit(False))
+
+
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Counts, ``base_failed``, ``score`` and ``kept`` for every row of ``docs``."""
-    counted = text_counts(docs).withColumn("score", likelihood_score(F.col("words"), model.ratios)).drop("words")
+    counted = text_counts(docs).drop("words").join(likelihood_scores(docs, model.ratios), "row", "left").drop("row")
     judged = counted.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(model.threshold), F.lit(False)))
+    return judged.withColumn("kept", ~F.col("base_failed") & _score_passes(model))
 
 
-def good_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+def good_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     words = F.col("words")
-    hashes = F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w))
-    packed = docs.select(F.struct("*").alias("doc"), hashes.alias("words"))  # so that no names clash
-    good = ~_base_failed(F.size(words), repeated_window_words(words)) & (likelihood_score(words, model.ratios) >= F.lit(model.threshold))
-    return packed.where(good).select("doc.*")
+    packed = docs.select(F.struct("*").alias("doc"), row_hash(id_col, text_col), word_numbers(F.col(text_col)).alias("words"))  # so that no names clash
+    sound = packed.where(~_base_failed(F.size(words), repeated_window_words(words))).select("doc", "row")
+    passing = likelihood_scores(docs, model.ratios, id_col, text_col).where(_score_passes(model)).select("row")
+    return sound.join(passing, "row", "left_semi").select("doc.*")
 
 
 def quality_report(spark, folder: str) -> DataFrame:

@@ -204,6 +204,22 @@ def test_quality_model_separates_held_out_junk(spark):
     assert sum(r.kept == (r.doc_id % 5 != 0) for r in judged) >= 0.95 * len(judged)
 
 
+def test_ngram_scores_equal_exact_counts_in_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "FREQUENT", 64)  # so that most n-grams are joined
+    draw = random.Random(5)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.3)) % 40_000}" for _ in range(300)) for _ in range(150)] + ["", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = [split + list(zip(split, split[1:])) for split in ((text or "").split() for text in texts)]
+    raw, good = Counter(g for found in grams for g in found), Counter(g for found in grams[:40] for g in found)
+    assert len(raw) > 20_000
+    shift = np.log(sum(raw.values()) + len(raw) + 1) - np.log(sum(good.values()) + len(raw) + 1)
+    ratios = quality_rules.ngram_ratios(table, table.where("doc_id < 40"))
+    judged = {r.doc_id: r.score for r in quality_rules.judge_quality(table, quality_rules.QualityModel(ratios, 0.0)).collect()}
+    for i, found in enumerate(grams):
+        expected = np.mean([np.log((good[g] + 1) / (raw[g] + 1)) + shift for g in found]) if found else None
+        assert judged[i] == (None if expected is None else pytest.approx(expected, abs=1e-5))
+
+
 def test_personal_data_is_found_and_masked(spark):
     texts = [
         "Mail a.b@mail.example.com, or call +1 (255) 555-8013 é now",
