@@ -2,8 +2,9 @@
 
 Two multinomials over word 1-grams and 2-grams are compared: one of trusted documents,
 one of the whole corpus.  A document's score is the mean log ratio of its n-grams, so long
-and short texts compare.  Every document is judged by the same fixed rule: its score must
-reach a threshold taken once from the trusted documents.
+and short texts compare.  A few words that trusted documents avoid hardly move that mean,
+so the ratio of a document's most untypical single word is judged too.  Every document meets
+the same fixed rule: both must reach thresholds taken once from the trusted documents.
 
 The counts of all n-grams are a table that grows with the corpus.  The most frequent
 n-grams are looked up within each row; only the others are joined to the table.
@@ -28,7 +29,7 @@ SYMBOLS = "#*$%&|<>"
 FREQUENT = 1 << 15
 #: Log ratios are whole numbers of this unit, so that their sums do not depend on the order.
 UNIT = 1e-6
-#: Share of trusted documents that may score below the threshold.
+#: Share of trusted documents that may lie below each threshold.
 TRUSTED_BELOW = 0.01
 
 
@@ -113,6 +114,10 @@ def ngrams(words: Column) -> Column:
     return _let(words, lambda w: F.concat(F.transform(w, single), F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda h, i: pair(h, F.get(w, i)))))
 
 
+def _is_word(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(1)) == 1
+
+
 def _place(gram: Column) -> Column:
     return F.pmod(F.shiftright(gram, 1), F.lit(FREQUENT)).cast("int")
 
@@ -148,8 +153,9 @@ def ngram_ratios(corpus: DataFrame, trusted: DataFrame) -> NgramRatios:
 
 
 def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(row, score)``: the mean log ratio of each text's n-grams; null without words.
+    """``(row, score, lowest)``: the mean log ratio of each text's n-grams and the lowest of a single word.
 
+    Both are null without words.
     ``row`` is a hash of id and text; identical rows give one.
     """
     constant = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")  # folded to a constant
@@ -160,39 +166,44 @@ def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_i
 
     def parts(grams: Column) -> Column:
         """What the frequent n-grams add up to, and each other n-gram."""
-        known = F.transform(F.filter(grams, is_frequent), lambda gram: F.get(ratios_at, _place(gram)))
-        total = F.aggregate(known, F.lit(0).cast("long"), lambda sum_, ratio: sum_ + ratio)
-        first = F.struct(F.col("row").alias("gram"), F.size(known).cast("long").alias("n"), total.alias("total"))  # spread by row, not looked up
-        other = lambda gram: F.struct(gram.alias("gram"), F.lit(1).cast("long").alias("n"), none.alias("total"))
+        ratio = lambda gram: F.get(ratios_at, _place(gram))
+        known = F.filter(grams, is_frequent)
+        total = F.aggregate(known, F.lit(0).cast("long"), lambda sum_, gram: sum_ + ratio(gram))
+        lowest = F.array_min(F.transform(F.filter(known, _is_word), ratio))
+        first = F.struct(F.col("row").alias("gram"), F.size(known).cast("long").alias("n"), total.alias("total"), lowest.alias("lowest"))  # spread by row, not looked up
+        other = lambda gram: F.struct(gram.alias("gram"), F.lit(1).cast("long").alias("n"), none.alias("total"), none.alias("lowest"))
         return F.concat(F.array(first), F.transform(F.filter(grams, lambda gram: ~is_frequent(gram)), other))
 
     rows = docs.select(row_hash(id_col, text_col), ngrams(word_numbers(F.col(text_col))).alias("grams"))
     found = rows.select("row", F.inline(_let(F.col("grams"), parts))).join(ratios.table, "gram", "left")
-    total = F.sum(F.coalesce("total", "ratio", F.lit(ratios.unseen)))
-    return found.groupBy("row").agg((total * F.lit(UNIT) / F.nullif(F.sum("n"), F.lit(0))).alias("score"))
+    ratio = F.coalesce("ratio", F.lit(ratios.unseen))
+    lowest = F.when(F.col("total").isNotNull(), F.col("lowest")).when(_is_word(F.col("gram")), ratio)
+    mean = F.sum(F.coalesce("total", ratio)) / F.nullif(F.sum("n"), F.lit(0))
+    return found.groupBy("row").agg((mean * F.lit(UNIT)).alias("score"), (F.min(lowest) * F.lit(UNIT)).alias("lowest"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What judging needs: the log ratio of each n-gram and the lowest score to keep."""
+    """What judging needs: the log ratio of each n-gram, and the least mean and single-word ratio to keep."""
 
     ratios: NgramRatios
     threshold: float
+    word_threshold: float
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all ``docs`` and on those of them that ``labels`` (``doc_id, quality, toxic``) call good.
 
     Half of the good documents, picked by a hash of their ids, give the n-gram counts and the
-    other half, which the counts have not seen, the threshold.  Without any, no document is
+    other half, which the counts have not seen, the thresholds.  Without any, no document is
     rejected by its score.
     """
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
     half = lambda i: good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)
     ratios = ngram_ratios(docs, half(0))
     held_out = likelihood_scores(docs.join(half(1), "doc_id", "left_semi"), ratios)
-    threshold = held_out.agg(F.percentile_approx("score", TRUSTED_BELOW, 10_000)).first()[0]
-    return QualityModel(ratios, -math.inf if threshold is None else threshold)
+    least = held_out.agg(*(F.percentile_approx(name, TRUSTED_BELOW, 10_000) for name in ("score", "lowest"))).first()
+    return QualityModel(ratios, *(-math.inf if value is None else value for value in least))
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -201,11 +212,11 @@ def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def _score_passes(model: QualityModel) -> Column:
-    return F.coalesce(F.col("score") >= F.lit(model.threshold), F.lit(False))
+    return F.coalesce((F.col("score") >= F.lit(model.threshold)) & (F.col("lowest") >= F.lit(model.word_threshold)), F.lit(False))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Counts, ``base_failed``, ``score`` and ``kept`` for every row of ``docs``."""
+    """Counts, ``base_failed``, ``score``, ``lowest`` and ``kept`` for every row of ``docs``."""
     counted = text_counts(docs).drop("words").join(likelihood_scores(docs, model.ratios), "row", "left").drop("row")
     judged = counted.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
     return judged.withColumn("kept", ~F.col("base_failed") & _score_passes(model))

@@ -214,12 +214,22 @@ def test_ngram_scores_equal_exact_counts_in_a_large_vocabulary(spark, monkeypatc
     assert len(raw) > 20_000
     shift = np.log(sum(raw.values()) + len(raw) + 1) - np.log(sum(good.values()) + len(raw) + 1)
     ratios = quality_rules.ngram_ratios(table, table.where("doc_id < 40"))
-    judged = {r.doc_id: r.score for r in quality_rules.judge_quality(table, quality_rules.QualityModel(ratios, 0.0)).collect()}
+    judged = {r.doc_id: r.score for r in quality_rules.judge_quality(table, quality_rules.QualityModel(ratios, 0.0, 0.0)).collect()}
     for i, found in enumerate(grams):
         expected = np.mean([np.log((good[g] + 1) / (raw[g] + 1)) + shift for g in found]) if found else None
         assert judged[i] == (None if expected is None else pytest.approx(expected, abs=1e-5))
 
 
+def test_few_toxic_words_in_fluent_text_are_rejected(spark):
+    draw = random.Random(4)
+    prose = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join(draw.choices(prose, k=300) + ["insult"] * (i % 5 == 0))) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(500)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality_rules.good_documents(table, quality_rules.fit_quality(table, labels)).collect()}
+    assert not any(i % 5 == 0 for i in kept) and len(kept) >= 0.95 * 800
+
+
 def test_personal_data_is_found_and_masked(spark):
     texts = [
         "Mail a.b@mail.example.com, or call +1 (255) 555-8013 é now",
