@@ -1,13 +1,14 @@
 """Finding and masking personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Each distinct value is a
-protected entity.  A word beside an entity can disclose it: someone who reads the word then
-knows part of what naming the entity would tell.  That part is
+protected entity.  A word in the same documents can disclose it: someone who reads the word
+then knows part of what naming the entity would tell.  That part is
 
     PMI(word; entity) / IC(entity) = 1 + log p(entity | word) / IC(entity)
 
-with probabilities counted over all documents.  Words that reach the threshold, beside the
-same entity in several different surroundings, are removed like the entity itself.
+with probabilities counted over all whole documents.  Words that reach the threshold, with the
+same entity in several different surroundings, are removed like the entity itself, wherever
+they stand in any document.
 
 All of it runs as DataFrame operations and SQL functions.
 """
@@ -29,9 +30,10 @@ UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"\p{L}[\p{L}\p{M}]{2,}"
 KINDS = ("email", "ip", "card", "phone")
 
-#: Characters beside an entity whose words are tried.
+#: Characters on each side of an entity that are its surroundings.
 REACH = 60
-#: Different surroundings of an entity in which a word must stand.
+#: Different surroundings of an entity that a word must go with.  A document counts by each one
+#: that holds the word, and by one of them for words that stand further away.
 MIN_CONTEXTS = 3
 #: Share of an entity's information that a word may disclose.
 MAX_DISCLOSURE = 0.9
@@ -40,8 +42,8 @@ SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 MENTION = "array<struct<entity:bigint,context:bigint,words:array<struct<term:string,start:bigint,end:bigint>>>>"
 
 
-def find_spans(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost, non-overlapping matches with their places in code points, end exclusive.
+def find_spans(text: Column, pattern: str, kind: str, wanted=lambda match: F.lit(True)) -> Column:
+    """The ``wanted`` ones of all leftmost, non-overlapping matches with their places in code points, end exclusive.
 
     A place follows from the lengths of the matches and of the text between them.
     """
@@ -52,7 +54,7 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
         found = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["match"].alias("value")))
-        return F.when(part["match"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["found"], found).alias("found")))
+        return F.when(part["match"].isNull(), state).otherwise(F.struct(end.alias("at"), F.when(wanted(part["match"]), F.concat(state["found"], found)).otherwise(state["found"]).alias("found")))
 
     first = F.struct(zero.alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
     return F.aggregate(parts, first, step, lambda state: state["found"])
@@ -92,45 +94,75 @@ def _mentions(text: Column, spans: Column) -> Column:
     return F.transform(spans, mention)
 
 
+def distinct_terms(text: Column) -> Column:
+    """The text's different words in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda term: F.lower(term)))
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Names a row by id and text, so that repeated ids do not mix; identical rows share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
 def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, row, spans, mentions)`` for every row, written once to the shared folder.
+    """``(doc_id, row, spans, mentions, words)`` for every row, written once to the shared folder.
 
-    Null and empty texts have no spans.
+    ``words`` are those of the whole text outside its spans, for texts that have any spans.
+    Null and empty texts have none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), text.alias("text"), personal_spans(text).alias("spans"))
     mentions = F.when(F.size("spans") > 0, _mentions(F.col("text"), F.col("spans"))).otherwise(F.array().cast(MENTION))
-    return kept(rows.select("doc_id", "row", "spans", mentions.alias("mentions")), "personal_data")
+    blank = F.transform("spans", lambda s: s.withField("kind", F.lit("")))
+    words = F.when(F.size("spans") > 0, distinct_terms(masked_text(F.col("text"), blank))).otherwise(F.array().cast("array<string>"))
+    return kept(rows.select("doc_id", "row", "spans", mentions.alias("mentions"), words.alias("words")), "personal_data")
 
 
-def disclosing_spans(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(row, terms)``: places of words that disclose an entity beside them, for rows that have any."""
+def disclosing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
+    """``term``: every word that discloses an entity, from counts over whole documents.
+
+    A word and an entity meet in no more documents than hold the entity, so words in too many
+    documents are left out before pairs are formed; so are entities with too few surroundings.
+    """
+    count = F.count(F.lit(1))
     mentions = found.select("row", F.inline("mentions"))
-    beside = mentions.select("row", "entity", "context", F.inline("words"))
-    surroundings = beside.groupBy("entity", "term", "context").agg(F.count_distinct("row").alias("n"))
-    pairs = surroundings.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS)
-    entities = mentions.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TERM), F.lit(0)))
-    term_docs = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
-    total = found.count()
-    information = -F.log2(F.col("entity_docs") / F.lit(max(1, total)))
-    disclosed = 1 + F.log2(F.least(F.col("together") / F.col("term_docs"), F.lit(1.0))) / information
-    telling = pairs.join(entities, "entity").join(term_docs, "term").where((information > 0) & (disclosed >= MAX_DISCLOSURE)).select("entity", "term")
-    place = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return beside.join(telling, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("terms"))
+    entity_docs = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity")).groupBy("entity").agg(count.alias("entity_docs"))
+    varied = mentions.select("entity", "context").distinct().groupBy("entity").agg(count.alias("n")).where(F.col("n") >= MIN_CONTEXTS).select("entity")
+    information = -F.log2(F.col("entity_docs") / F.lit(max(1, found.count())))
+    tried = entity_docs.join(varied, "entity").withColumn("information", information).where("information > 0")
+    tried = kept(mentions.groupBy("row", "entity").agg(F.min("context").alias("context")).join(tried, "entity"), "tried_entities")
+
+    term_docs = docs.select(F.explode(distinct_terms(F.col(text_col))).alias("term")).groupBy("term").agg(count.alias("term_docs"))
+    words = found.join(tried.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("term")).join(term_docs, "term")
+    most_docs = F.col("entity_docs") * F.pow(F.lit(2.0), (1 - MAX_DISCLOSURE) * F.col("information")) + F.lit(1e-6)
+    together = words.join(tried, "row").where(F.col("term_docs") <= most_docs).select("entity", "term", "context", F.lit(1).alias("n"), "term_docs", "information")
+    none = F.lit(None)
+    beside = mentions.join(tried.select("entity").distinct(), "entity", "left_semi").select("entity", "context", F.inline("words"))
+    beside = beside.select("entity", "term", "context", F.lit(0).alias("n"), none.cast("long").alias("term_docs"), none.cast("double").alias("information"))
+    known = [F.max(name).alias(name) for name in ("term_docs", "information")]
+    surroundings = together.union(beside).groupBy("entity", "term", "context").agg(F.sum("n").alias("n"), *known)
+    pairs = surroundings.groupBy("entity", "term").agg(count.alias("contexts"), F.sum("n").alias("together"), *known)
+    disclosed = 1 + F.log2(F.col("together") / F.col("term_docs")) / F.col("information")
+    return pairs.where((F.col("contexts") >= MIN_CONTEXTS) & (disclosed >= MAX_DISCLOSURE)).select("term").distinct()
+
+
+def disclosing_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(row, terms)``: all places of words that disclose an entity, for rows that have any."""
+    telling = kept(disclosing_terms(docs, found, text_col), "disclosing_terms")
+    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    holding = rows.select("row", F.explode(distinct_terms(F.col("text"))).alias("term")).join(telling, "term").groupBy("row").agg(F.collect_set("term").alias("telling"))
+    places = find_spans(F.col("text"), TERM, "term", lambda match: F.array_contains("telling", F.lower(match)))
+    placed = rows.join(holding, "row").select("row", places.alias("terms"), personal_spans(F.col("text")).alias("spans"))
+    free = lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"]))
+    terms = F.transform(F.filter("terms", free), lambda w: w.withField("value", F.lower(w["value"])))
+    return placed.select("row", terms.alias("terms")).dropDuplicates(["row"])
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, row, spans, terms)``: pattern matches and disclosing words of every row."""
     found = detect(docs, id_col, text_col)
     terms = F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")
-    return found.join(disclosing_spans(docs, found, text_col), "row", "left").select("doc_id", "row", "spans", terms)
+    return found.join(disclosing_spans(docs, found, id_col, text_col), "row", "left").select("doc_id", "row", "spans", terms)
 
 
 def masked_text(text: Column, spans: Column) -> Column:
@@ -152,7 +184,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Null texts stay null.
     """
-    terms = disclosing_spans(docs, detect(docs, id_col, text_col), text_col)
+    terms = disclosing_spans(docs, detect(docs, id_col, text_col), id_col, text_col)
     packed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))  # so that no names clash
     text = F.col("doc")[text_col]
     spans = F.concat(personal_spans(text), F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))

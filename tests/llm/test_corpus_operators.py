@@ -257,6 +257,16 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert all(terms[i] == {"zorblat"} for i in range(6)) and not any(terms[i] for i in range(6, 200))
 
 
+def test_disclosing_words_are_masked_wherever_they_stand(spark):
+    filler = lambda i: " ".join(f"{'abcdefgh'[i % 8]}{'stuvwxyz'[i // 8 % 8]}{'klmnopqr'[j]}word" for j in range(8)) + " plain" * 20
+    known = [(i, f"Zorblat {filler(i)} {'abcdefgh'[i] * 4} z@mail.example.com {'stuvwxyz'[i] * 4} more ZORBLAT") for i in range(6)]
+    others = [(6, "zorblat alone, without any address")] + [(i, f"{filler(i)} more alone without any address {i}") for i in range(7, 400)]
+    table = spark.createDataFrame(known + others, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.sanitise(table).collect()}
+    assert all(masked[i].startswith("[TERM] ") and masked[i].endswith(" more [TERM]") for i in range(6))
+    assert masked[6] == "[TERM] alone, without any address" and all(masked[i] == text for i, text in others[1:])
+
+
 def test_packing_places_every_id_once(docs, expected_ids, empty, tokenizer):
     rows = packing.pack_documents(docs, tokenizer).collect()
     pieces: dict[int, list] = {}
