@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.quality_rules import SPACE, replaced
 from marquee.llm.storage import read_table
 
 #: (host, start of the path, verdict)
@@ -29,6 +30,7 @@ MIN_SUPPORT, MIN_PAGES = 0.001, 20
 MIN_CONFIDENCE = 0.6
 REJECTED = "rejected page"
 URL_PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
+ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -100,10 +102,32 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     )
 
 
+def text_hash(text: Column) -> Column:
+    """Names a text by its characters other than white space; null if there are none."""
+    dense = replaced(text, SPACE, "")
+    return F.when(dense != "", F.xxhash64(dense))
+
+
+def article_text(html: Column) -> Column:
+    """The text of a page's article, without its heading."""
+    text = F.regexp_replace(F.regexp_extract(html, r"(?s)<article\b[^>]*>(.*?)</article>", 1), r"(?s)<h1\b.*?</h1>|<[^>]*>", "")
+    for written, character in ENTITIES:
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
+
+
+def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(url, rejected)`` of the pages whose article is the text of a labelled document.
+
+    Of documents with the same text, one rejected is enough.
+    """
+    rejected = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
+    texts = docs.select("doc_id", text_hash(F.col("text")).alias("text")).where("text is not null")
+    judged = texts.join(labels.select("doc_id", rejected.alias("rejected")), "doc_id").groupBy("text").agg(F.max("rejected").alias("rejected"))
+    return pages.select("url", text_hash(article_text(F.col("html"))).alias("text")).join(judged, "text").select("url", "rejected")
+
+
 def judge_pages(spark, folder: str) -> DataFrame:
-    """A verdict for the URL of every one of ``pages``; ``labels`` say which pages were rejected."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    labels = read_table(spark, folder, "labels")
-    rejected = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("rejected")
-    labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", F.coalesce(rejected, F.lit(False)).alias("rejected"))
-    return filter_urls(pages, labelled)
+    """A verdict for the URL of every one of ``pages``; ``labels`` say which documents were rejected."""
+    pages, docs, labels = (read_table(spark, folder, name) for name in ("pages", "documents", "labels"))
+    return filter_urls(pages.select("page_id", "url"), labelled_pages(pages, docs, labels))

@@ -138,6 +138,14 @@ def test_url_rules_prefer_the_longest_and_learn_from_labels(spark):
     }
 
 
+def test_pages_are_labelled_through_the_text_they_hold(spark):
+    html = "<html><nav>menu</nav><article><h1>Bad</h1><p>Bad &amp; worse</p><p>text.</p></article></html>"
+    pages = spark.createDataFrame([(1, "http://a/1", html), (2, "http://a/2", "<article><p>fine</p></article>"), (3, "http://a/3", None)], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, "fine"), (2, "Bad & worse\ntext."), (3, "elsewhere")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (3, 0, 1)], "doc_id long, quality int, toxic int")
+    assert {tuple(r) for r in url_rules.labelled_pages(pages, docs, labels).collect()} == {("http://a/1", True), ("http://a/2", False)}
+
+
 def test_repeated_passages_equal_brute_force(docs, texts, empty):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
