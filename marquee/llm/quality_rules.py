@@ -1,13 +1,15 @@
 """Quality rules: simple counts, then a likelihood ratio between trusted and raw text.
 
-Two multinomials over word 1-grams and 2-grams are compared: one of trusted documents,
-one of the whole corpus.  A document's score is the mean log ratio of its n-grams, so long
-and short texts compare.  A few words that trusted documents avoid hardly move that mean,
-so the ratio of a document's most untypical single word is judged too.  Every document meets
-the same fixed rule: both must reach thresholds taken once from the trusted documents.
+Two multinomials over hashed n-grams are compared: one of trusted documents, one of the whole
+corpus.  N-grams are single words and pairs of neighbours, each counted once per document, so one
+long document full of its own words does not weigh more than others.  A document's score is the
+mean log ratio of its n-grams.  A few words that trusted documents avoid hardly move that mean, so
+the ratio of a document's most untypical word is judged too.  The longer a text, the lower its
+lowest ratio; thresholds are therefore taken from trusted documents of about the same length.
 
-The counts of all n-grams are a table that grows with the corpus.  The most frequent
-n-grams are looked up within each row; only the others are joined to the table.
+Words have counts of their own, in a table that grows with the vocabulary.  Pairs share buckets,
+whose number grows with the corpus.  The ratios of the most frequent words and of all buckets are
+broadcast; only the other words are joined to the table.
 
 Everything runs as DataFrame operations and SQL expressions.
 """
@@ -25,12 +27,18 @@ from marquee.llm.storage import kept, read_table
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Places for frequent n-grams that are looked up within a row.
-FREQUENT = 1 << 15
+#: The most words whose ratios are broadcast.
+FREQUENT = 1 << 20
+#: There are this many buckets for pairs, times the square root of the number of documents.
+PAIR_BUCKETS = 256
+#: The most trusted documents whose words are counted, about; their ids are broadcast.
+MOST_TRUSTED = 1_000_000
 #: Log ratios are whole numbers of this unit, so that their sums do not depend on the order.
 UNIT = 1e-6
 #: Share of trusted documents that may lie below each threshold.
 TRUSTED_BELOW = 0.01
+#: Thresholds by the number of binary digits of a text's number of different words.
+LENGTHS = 32
 
 
 def replaced(text: Column, characters: str, by: str) -> Column:
@@ -107,103 +115,111 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return counted.withColumns({"n_words": F.size("words").cast("long"), "n_repeat_words": repeated_window_words(F.col("words"))})
 
 
-def ngrams(words: Column) -> Column:
-    """Hashes of all single words (odd numbers) and pairs of neighbours (even ones), given word hashes."""
-    single = lambda h: h.bitwiseOR(F.lit(1))
-    pair = lambda h, before: F.xxhash64(h, before).bitwiseAND(F.lit(-2))
-    return _let(words, lambda w: F.concat(F.transform(w, single), F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda h, i: pair(h, F.get(w, i)))))
+def ngrams(words: Column, buckets: int) -> Column:
+    """The different n-grams of a text, given its word hashes.
+
+    Odd numbers are words.  Even ones are twice the bucket of a pair of neighbours.
+    """
+    bucket = lambda h, after: F.shiftleft(F.pmod(h.bitwiseXOR(F.shiftright(after, 1)), F.lit(buckets)), 1)
+    pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), bucket)
+    return _let(words, lambda w: F.concat(F.transform(F.array_distinct(w), lambda h: h.bitwiseOR(F.lit(1))), F.array_distinct(pairs(w))))
 
 
 def _is_word(gram: Column) -> Column:
     return gram.bitwiseAND(F.lit(1)) == 1
 
 
-def _place(gram: Column) -> Column:
-    return F.pmod(F.shiftright(gram, 1), F.lit(FREQUENT)).cast("int")
-
-
 @dataclass(frozen=True)
 class NgramRatios:
     """``log(p_trusted / p_corpus)`` of every n-gram, in units of ``UNIT``.
 
-    ``table`` has ``gram`` and ``ratio``.  ``frequent`` repeats the most frequent n-gram of each
-    place with its ratio.  ``unseen`` is the ratio of n-grams that are not in the table.
+    ``table`` has ``gram`` and ``ratio`` of the words that two or more documents share, ``frequent``
+    those of the most frequent words (``FREQUENT`` at most) and of all buckets.  ``unseen`` is the
+    ratio of all other words.
     """
 
     table: DataFrame
-    frequent: dict[int, tuple[int, int]]
+    frequent: DataFrame
+    buckets: int
     unseen: int
 
 
 def ngram_ratios(corpus: DataFrame, trusted: DataFrame) -> NgramRatios:
-    """Count every n-gram of all texts of ``corpus``, and of those whose ``doc_id`` is in ``trusted``.
+    """Count the n-grams of all texts of ``corpus``, and of those whose ``doc_id`` is in ``trusted``.
 
-    One count is added to each n-gram on both sides.
+    One count is added to each n-gram on both sides.  A word of a single document says nothing
+    about others; it counts as one that no trusted document has, wherever it stands.
     """
-    marked = corpus.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), "doc_id", "left")
-    grams = marked.select(F.explode(ngrams(word_numbers(F.col("text")))).alias("gram"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
-    counts = kept(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")), "ngram_counts")
-    total = counts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("raw"), F.lit(0)).alias("raw"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
-    shift = math.log(total.raw + total.n + 1) - math.log(total.good + total.n + 1)
-    ratio = F.round((F.log(F.col("good") + 1) - F.log(F.col("raw") + 1) + F.lit(shift)) / F.lit(UNIT)).cast("long")
-    table = counts.select("gram", ratio.alias("ratio"))
-    top = counts.groupBy(_place(F.col("gram")).alias("place")).agg(F.max_by(F.struct("gram", ratio.alias("ratio")), F.struct("raw", "gram")).alias("top"))
-    frequent = {row.place: (row.top.gram, row.top.ratio) for row in top.collect()}  # at most FREQUENT rows
-    return NgramRatios(table, frequent, round(shift / UNIT))
+    spark = corpus.sparkSession
+    n_trusted = trusted.count()
+    ids = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct().where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(max(1, n_trusted))) < MOST_TRUSTED)
+    marked = corpus.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    size = marked.agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).first()
+    buckets = 1 << math.ceil(math.log2(PAIR_BUCKETS * math.sqrt(size.raw + 1)))
+    grams = marked.select(F.explode(ngrams(word_numbers(F.col("text")), buckets)).alias("gram"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+    shift = math.log(size.raw + 1) - math.log(size.good + 1)
+    ratio = F.round((F.log(F.col("good") + 1) - F.log(F.col("raw") + 1) + F.lit(shift)) / F.lit(UNIT)).cast("int")
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good"))
+    table = kept(counts.where(~_is_word(F.col("gram")) | (F.col("raw") > 1)).select("gram", "raw", ratio.alias("ratio")), "ngram_ratios")
+
+    words, pairs = table.where(_is_word(F.col("gram"))), table.where(~_is_word(F.col("gram")))
+    step = F.floor(F.log2("raw") * 16)  # few different values
+    room, least = FREQUENT, math.inf
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.step
+    frequent = words.where(step >= least).union(pairs).select("gram", "ratio")
+    return NgramRatios(words.select("gram", "ratio"), frequent, buckets, round((shift - math.log(2)) / UNIT))
 
 
 def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(row, score, lowest)``: the mean log ratio of each text's n-grams and the lowest of a single word.
+    """``(row, score, lowest, n)``: the mean log ratio of each text's n-grams, the lowest of a word, and their number.
 
-    Both are null without words.
+    Texts without words have no row.
     ``row`` is a hash of id and text; identical rows give one.
     """
-    constant = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")  # folded to a constant
-    top = [ratios.frequent.get(place, (0 if place else 2, 0)) for place in range(FREQUENT)]  # 0 and 2 belong to other places
-    grams_at, ratios_at = constant(gram for gram, _ in top), constant(ratio for _, ratio in top)
-    is_frequent = lambda gram: F.get(grams_at, _place(gram)) == gram
-    none = F.lit(None).cast("long")
-
-    def parts(grams: Column) -> Column:
-        """What the frequent n-grams add up to, and each other n-gram."""
-        ratio = lambda gram: F.get(ratios_at, _place(gram))
-        known = F.filter(grams, is_frequent)
-        total = F.aggregate(known, F.lit(0).cast("long"), lambda sum_, gram: sum_ + ratio(gram))
-        lowest = F.array_min(F.transform(F.filter(known, _is_word), ratio))
-        first = F.struct(F.col("row").alias("gram"), F.size(known).cast("long").alias("n"), total.alias("total"), lowest.alias("lowest"))  # spread by row, not looked up
-        other = lambda gram: F.struct(gram.alias("gram"), F.lit(1).cast("long").alias("n"), none.alias("total"), none.alias("lowest"))
-        return F.concat(F.array(first), F.transform(F.filter(grams, lambda gram: ~is_frequent(gram)), other))
-
-    rows = docs.select(row_hash(id_col, text_col), ngrams(word_numbers(F.col(text_col))).alias("grams"))
-    found = rows.select("row", F.inline(_let(F.col("grams"), parts))).join(ratios.table, "gram", "left")
-    ratio = F.coalesce("ratio", F.lit(ratios.unseen))
-    lowest = F.when(F.col("total").isNotNull(), F.col("lowest")).when(_is_word(F.col("gram")), ratio)
-    mean = F.sum(F.coalesce("total", ratio)) / F.nullif(F.sum("n"), F.lit(0))
-    return found.groupBy("row").agg((mean * F.lit(UNIT)).alias("score"), (F.min(lowest) * F.lit(UNIT)).alias("lowest"))
+    grams = docs.select(row_hash(id_col, text_col), F.explode(ngrams(word_numbers(F.col(text_col)), ratios.buckets)).alias("gram"))
+    known = grams.join(F.broadcast(ratios.frequent.withColumnRenamed("ratio", "known")), "gram", "left")
+    # What is known adds up to one line per text before the shuffle; its key is the text, which matches no word.
+    key = F.when(F.col("known").isNull(), F.col("gram")).otherwise(F.col("row").bitwiseAND(F.lit(-2)))
+    lowest = F.min(F.when(_is_word(F.col("gram")), F.col("known")))
+    sums = known.groupBy("row", key.alias("gram")).agg(F.sum("known").alias("total"), lowest.alias("lowest"), F.count(F.lit(1)).alias("n"))
+    found = sums.join(ratios.table, "gram", "left")
+    ratio = F.when(_is_word(F.col("gram")), F.coalesce("ratio", F.lit(ratios.unseen)))
+    total = F.sum(F.coalesce("total", ratio * F.col("n")))
+    return found.groupBy("row").agg((total / F.sum("n") * F.lit(UNIT)).alias("score"), (F.min(F.coalesce(ratio, "lowest")) * F.lit(UNIT)).alias("lowest"), F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What judging needs: the log ratio of each n-gram, and the least mean and single-word ratio to keep."""
+    """What judging needs: the log ratio of each n-gram, and the least mean and single-word ratio to keep, by length."""
 
     ratios: NgramRatios
-    threshold: float
-    word_threshold: float
+    thresholds: list[float]
+    word_thresholds: list[float]
+
+
+def _length(n: Column) -> Column:
+    return F.least(F.length(F.bin(n)), F.lit(LENGTHS - 1))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all ``docs`` and on those of them that ``labels`` (``doc_id, quality, toxic``) call good.
 
     Half of the good documents, picked by a hash of their ids, give the n-gram counts and the
-    other half, which the counts have not seen, the thresholds.  Without any, no document is
-    rejected by its score.
+    other half, which the counts have not seen, the thresholds.  Lengths without trusted documents
+    take the lowest threshold of all.  Without any, no document is rejected by its score.
     """
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
     half = lambda i: good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)
     ratios = ngram_ratios(docs, half(0))
     held_out = likelihood_scores(docs.join(half(1), "doc_id", "left_semi"), ratios)
-    least = held_out.agg(*(F.percentile_approx(name, TRUSTED_BELOW, 10_000) for name in ("score", "lowest"))).first()
-    return QualityModel(ratios, *(-math.inf if value is None else value for value in least))
+    names = ("score", "lowest")
+    least = held_out.groupBy(_length(F.col("n")).alias("length")).agg(*(F.percentile_approx(name, TRUSTED_BELOW, 10_000).alias(name) for name in names)).collect()
+    thresholds = ([{row.length: row[name] for row in least}.get(i, min((row[name] for row in least), default=-math.inf)) for i in range(LENGTHS)] for name in names)
+    return QualityModel(ratios, *thresholds)
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -212,7 +228,8 @@ def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def _score_passes(model: QualityModel) -> Column:
-    return F.coalesce((F.col("score") >= F.lit(model.threshold)) & (F.col("lowest") >= F.lit(model.word_threshold)), F.lit(False))
+    least = lambda values: F.get(F.array(*map(F.lit, values)), _length(F.col("n")))
+    return F.coalesce((F.col("score") >= least(model.thresholds)) & (F.col("lowest") >= least(model.word_thresholds)), F.lit(False))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

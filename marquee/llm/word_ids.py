@@ -60,14 +60,15 @@ def word_pieces(word: bytes) -> list[bytes]:
     """Cut a word where the tokenizer always cuts it, so that few distinct pieces remain.
 
     ASCII words are cut and lower-cased as the tokenizer does.  Other words only lose
-    the sentence marks after their last letter.  Words that may hold a special token stay whole.
+    the sentence marks after their last letter, unless the tokenizer's normal form ends that letter
+    with a combining mark.  Words that may hold a special token stay whole.
     """
     if b"<|" in word:
         return [word]
     if word.isascii():
         return ASCII_PIECES.findall(word.lower())
     stem = word.rstrip(SENTENCE_MARKS)
-    if len(stem) < len(word) and stem.decode("utf-8")[-1:].isalpha():
+    if len(stem) < len(word) and unicodedata.normalize("NFC", stem.decode("utf-8")).lower()[-1:].isalpha():
         return [stem, word[len(stem) :]]
     return [word]
 
