@@ -32,7 +32,7 @@ def _best_in_groups(points: DataFrame, n_points: int, anchors: DataFrame, same:
 
     ``window`` gives the bounds in hundredths of that product; None takes all.
     """
-    groups = max(-(-n_points // GROUP), min(shuffle_partitions(points.sparkSession), -(-n_points // TREE)))
+    groups = max(1, -(-n_points // GROUP), min(shuffle_partitions(points.sparkSession), -(-n_points // TREE)))
     point = points.select(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"), F.lit(False).alias("is_anchor"), "*", F.array().cast("array<long>").alias("products"))
     anchor = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(True).alias("is_anchor"), "vec_id", "label", "vector", "products")
     dealt = point.union(anchor).repartitionByRange(groups, "group").sortWithinPartitions("group", "is_anchor")

@@ -209,6 +209,16 @@ def candidates(pairs: DataFrame, rule: Similarity) -> DataFrame:
     return counted.where("found >= needed").select("a", "b")
 
 
+def near_parity(pairs: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``pairs`` that are not told apart by their parity bits."""
+    known = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first(F.struct("parity", "n_ngrams")).alias("of"))
+    both = pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b")
+    differing = sum((F.bit_count(F.col("of_a.parity")[i].bitwiseXOR(F.col("of_b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    sizes = F.col("of_a.n_ngrams") + F.col("of_b.n_ngrams")
+    # Twice the shared n-grams is at most ``sizes - differing``, twice the union at least ``sizes + differing``.
+    return both.where((100 + rule.percent) * differing <= (100 - rule.percent) * sizes).select("a", "b")
+
+
 def verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> DataFrame:
     """The ``pairs`` whose whole n-gram sets are similar enough.
 
@@ -258,25 +268,20 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     links = verified(docs, rows, candidates(with_pivot, rule), rule, id_col, text_col)
     groups = grouped_classes(links)
 
-    group = F.coalesce("group", "class")
-    known = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity")).join(groups, "class", "left")
-    known = kept(known.select("class", "parity", group.alias("group")), "class_groups")
-    entry = F.struct("class", "size", "at", "share", "parity").alias("x")
-    labelled = filed.join(known, "class").select("gram", entry, F.col("group").alias("x_group"), F.col("pivot.class").alias("class"))
-    labelled = labelled.join(known.select("class", F.col("group").alias("pivot_group")), "class").drop("class")
-    outside = labelled.where("x_group != pivot_group")
-    others = labelled.select("gram", F.col("x").alias("y"), F.col("x_group").alias("y_group"), (F.col("x_group") != F.col("pivot_group")).alias("y_outside"))
-    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    sizes = F.col("x.size") + F.col("y.size")
-    # Twice the shared n-grams is at most ``sizes - differing``, twice the union at least ``sizes + differing``.
-    near = (100 + rule.percent) * differing <= (100 - rule.percent) * sizes
-    across = outside.join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)").where(near)
-    more = verified(docs, rows, candidates(across.select("x", "y"), rule), rule, id_col, text_col)
+    own, of_pivot = groups.select("class", "group"), groups.select(F.col("class").alias("pivot_class"), F.col("group").alias("pivot_group"))
+    entries = filed.select("gram", F.struct("class", "size", "at", "share").alias("x"), "class", F.col("pivot.class").alias("pivot_class"))
+    labelled = entries.join(own, "class", "left").join(of_pivot, "pivot_class", "left").select(
+        "gram", "x", F.coalesce("group", "class").alias("x_group"), (F.coalesce("group", "class") != F.coalesce("pivot_group", "pivot_class")).alias("x_outside")
+    )
+    others = labelled.toDF("gram", "y", "y_group", "y_outside")
+    across = labelled.where("x_outside").join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)")
+    near = near_parity(candidates(across.select("x", "y"), rule), rows, rule)
+    more = verified(docs, rows, near, rule, id_col, text_col)
     if not more.isEmpty():
         groups = grouped_classes(links.union(more))
 
     firsts = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("first"))
-    firsts = firsts.join(groups, "class", "left").select("class", "first", group.alias("group"))
+    firsts = firsts.join(groups, "class", "left").select("class", "first", F.coalesce("group", "class").alias("group"))
     smallest = firsts.groupBy("group").agg(F.min("first").alias("component_id"))
     named = firsts.join(smallest, "group").select("class", "component_id")
     return rows.join(named, "class", "left").select(F.col("id").alias("doc_id"), "n_ngrams", F.coalesce("component_id", "id").alias("component_id"))

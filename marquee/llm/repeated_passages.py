@@ -14,6 +14,7 @@ few different ones.  Three steps find repeats among all documents:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from marquee.llm.storage import kept, read_table
 from marquee.llm.word_hashes import run_hashes, sliding_minimum, split_words, word_hashes
 
 WINDOW, ANCHOR = 50, 25
+WORD = re.compile(rb"[^ \t-\r]+")
+
 
 def _window_anchors(text: str | None):
     """Hash of every window of a text, and of its anchor."""
@@ -109,6 +112,13 @@ def _cut(texts: Iterator) -> Iterator:
         yield pd.DataFrame(out, columns=["n_words", "spans", "kept_text"])
 
 
+def _with_starts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, a struct of all columns so that no names clash, and the ``starts`` of its repeated windows."""
+    repeated = repeated_windows(_rows(docs, id_col, text_col))
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
+    return packed.join(repeated, "row", "left")
+
+
 def with_cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``cut``, in place of any other of that name: ``n_words``, removed ``spans`` and ``kept_text``.
 
@@ -117,10 +127,36 @@ def with_cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     other, and a null id comes before all others.
     """
     cut = F.pandas_udf(_cut, "n_words long, spans array<array<long>>, kept_text string", F.PandasUDFType.SCALAR_ITER)
-    repeated = repeated_windows(_rows(docs, id_col, text_col))
-    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))  # so that no names clash
     others = [F.col("doc")[name].alias(name) for name in docs.columns if name != "cut"]
-    return packed.join(repeated, "row", "left").select(*others, cut(F.col("doc")[text_col], F.col("starts")).alias("cut"))
+    return _with_starts(docs, id_col, text_col).select(*others, cut(F.col("doc")[text_col], F.col("starts")).alias("cut"))
+
+
+def _cut_out(texts: Iterator) -> Iterator:
+    """Texts without their repeated windows, from the first word of each stretch up to the next word that stays."""
+    import numpy as np
+    import pandas as pd
+
+    for text_column, starts_column in texts:
+        out = []
+        for text, starts in zip(text_column, starts_column):
+            if starts is None or not len(starts):
+                out.append(text)
+                continue
+            data = text.encode("utf-8")
+            edges = np.array([found.start() for found in WORD.finditer(data)] + [len(data)])
+            gone = np.zeros(len(edges) + 1, np.int64)
+            np.add.at(gone, starts, 1)
+            np.add.at(gone, np.asarray(starts) + WINDOW, -1)
+            stays = np.cumsum(gone)[: len(edges) - 1] == 0
+            out.append((data[: edges[0]] + b"".join(data[edges[i] : edges[i + 1]] for i in np.flatnonzero(stays))).decode("utf-8"))
+        yield pd.Series(out, dtype=object)
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the repeated passages cut out of their texts; all else stays, line breaks included."""
+    cut_out = F.pandas_udf(_cut_out, "string", F.PandasUDFType.SCALAR_ITER)
+    text = cut_out(F.col("doc")[text_col], F.col("starts")).alias(text_col)
+    return _with_starts(docs, id_col, text_col).select(*(text if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def repeated_passage_report(spark, folder: str) -> DataFrame:

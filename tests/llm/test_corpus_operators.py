@@ -160,6 +160,17 @@ def test_repeated_passages_equal_brute_force(docs, texts, empty):
     assert repeated_passages.with_cut(empty).count() == 0
 
 
+def test_repeats_are_cut_out_without_touching_the_rest(spark):
+    passage = "\n".join(f"line {i} of it" for i in range(20))
+    texts = [f"Title\n\n{passage}\n\nEnd.", f"  Other title\n\n{passage}\n\n\tThe  end.\n", passage, None, "é"]
+    table = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(texts)], "doc_id long, text string, cut string")
+    found = repeated_passages.without_repeats(table)
+    assert found.columns == table.columns
+    assert {r.doc_id: (r.text, r.cut) for r in found.collect()} == {
+        0: (texts[0], "kept"), 1: ("  Other title\n\nThe  end.\n", "kept"), 2: ("", "kept"), 3: (None, "kept"), 4: ("é", "kept")
+    }
+
+
 def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark, docs, empty):
     many = spark.range(1003).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text"))
     for table, rows in ((many, 1003), (docs, docs.count())):
@@ -200,6 +211,22 @@ def test_quality_counts_equal_brute_force(docs, texts):
         row = found[3 * i]
         assert (row.n_words, row.n_repeat_words, row.n_dup_lines) == (len(split), len(covered), len(lines) - len(set(lines)))
         assert row.word_chars == sum(len(w.decode()) for w in split)
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+
+
+def test_base_rules_reject_short_and_repetitive_texts(spark, empty):
+    # 49 and 50 words without a repeated window; 100 words, of which 50 and 51 stand in repeated ones.
+    plain = lambda n, start=0: [f"w{i}" for i in range(start, start + n)]
+    repeated = lambda n: (["a", "b", "c"] * 17)[:n]
+    texts = [plain(49), plain(50), repeated(50) + plain(50), repeated(51) + plain(49)]
+    table = spark.createDataFrame([(i, " ".join(found)) for i, found in enumerate(texts)], "doc_id long, text string")
+    no_labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    model = quality_rules.fit_quality(table, no_labels)
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(table, model).collect()}
+    assert [judged[i].n_repeat_words for i in range(4)] == [0, 0, 50, 51]
+    assert [judged[i].base_failed for i in range(4)] == [True, False, False, True]
+    assert [judged[i].kept for i in range(4)] == [False, True, True, False]
+    assert quality_rules.judge_quality(empty, quality_rules.fit_quality(empty, no_labels)).count() == 0
 
 
 def test_quality_model_separates_held_out_junk(spark):
@@ -213,19 +240,27 @@ def test_quality_model_separates_held_out_junk(spark):
 
 
 def test_ngram_scores_equal_exact_counts_in_a_large_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(quality_rules, "FREQUENT", 64)  # so that most n-grams are joined
+    monkeypatch.setattr(quality_rules, "FREQUENT", 64)  # so that most words are joined
     draw = random.Random(5)
     texts = [" ".join(f"w{int(draw.paretovariate(0.3)) % 40_000}" for _ in range(300)) for _ in range(150)] + ["", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    grams = [split + list(zip(split, split[1:])) for split in ((text or "").split() for text in texts)]
-    raw, good = Counter(g for found in grams for g in found), Counter(g for found in grams[:40] for g in found)
-    assert len(raw) > 20_000
-    shift = np.log(sum(raw.values()) + len(raw) + 1) - np.log(sum(good.values()) + len(raw) + 1)
     ratios = quality_rules.ngram_ratios(table, table.where("doc_id < 40"))
-    judged = {r.doc_id: r.score for r in quality_rules.judge_quality(table, quality_rules.QualityModel(ratios, 0.0, 0.0)).collect()}
-    for i, found in enumerate(grams):
-        expected = np.mean([np.log((good[g] + 1) / (raw[g] + 1)) + shift for g in found]) if found else None
-        assert judged[i] == (None if expected is None else pytest.approx(expected, abs=1e-5))
+    numbers = table.select("doc_id", quality_rules.ngrams(quality_rules.word_numbers(F.col("text")), ratios.buckets).alias("grams"))
+    grams = {r.doc_id: r.grams for r in numbers.collect()}
+    assert all(len({g for g in grams[i] if g % 2}) == len(set(words(text))) for i, text in enumerate(texts))
+    raw, good = Counter(g for found in grams.values() for g in found), Counter(g for i in range(40) for g in grams[i])
+    assert len(raw) > 9_000
+    shift = np.log(len(texts) + 1) - np.log(41)
+    ratio = lambda g: (np.log(0.5) if g % 2 and raw[g] == 1 else np.log((good[g] + 1) / (raw[g] + 1))) + shift
+    found = {r.row: r for r in quality_rules.likelihood_scores(table, ratios).collect()}
+    rows = {r.doc_id: r.row for r in table.select("doc_id", quality_rules.row_hash("doc_id", "text")).collect()}
+    for i, text in enumerate(texts):
+        if not text:
+            assert rows[i] not in found
+            continue
+        row = found[rows[i]]
+        assert row.n == len(grams[i]) and row.score == pytest.approx(np.mean([ratio(g) for g in grams[i]]), abs=1e-5)
+        assert row.lowest == pytest.approx(min(ratio(g) for g in grams[i] if g % 2), abs=1e-5)
 
 
 def test_few_toxic_words_in_fluent_text_are_rejected(spark):
