@@ -14,7 +14,7 @@ from marquee.llm.near_copies import Similarity, linked_documents
 from marquee.llm.packing import pack_documents
 from marquee.llm.personal_data import sanitise
 from marquee.llm.quality_rules import fit_quality, good_documents
-from marquee.llm.repeated_passages import with_cut
+from marquee.llm.repeated_passages import without_repeats
 from marquee.llm.storage import kept, read_table
 from marquee.llm.word_ids import WordTokenizer, tokenizer_file
 
@@ -35,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 50 words or more that an earlier one holds."""
-    text = F.when(F.size("cut.spans") > 0, F.col("cut.kept_text")).otherwise(F.col("text"))
-    return with_cut(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
