@@ -153,7 +153,7 @@ def fit_codebooks(vectors: DataFrame, blocks: DataFrame, length: int, entries: i
     down; an entry that is nearest to nothing stays.
     """
     first = vectors.orderBy("vec_id", "vector").limit(entries).select("vector").collect()
-    codebooks = np.array([row.vector for row in first], np.int64).reshape(len(first), PARTS, -1).swapaxes(0, 1).copy()
+    codebooks = np.array([row.vector for row in first], np.int64).reshape(len(first), PARTS, length // PARTS).swapaxes(0, 1).copy()
     for _ in range(rounds):
         for (part, entry), (n, sums) in _entry_sums(blocks, codebooks, length).items():
             codebooks[part, entry] = np.array(sums) // n
