@@ -22,7 +22,7 @@ from marquee.sources.versioned import VersionedTable
 from marquee.streaming import ratings as rs
 from marquee.streaming import serving
 from marquee.streaming.common import FileSource, read_batches, run_available
-from marquee.workspace import complete_tables, job_folder
+from marquee.workspace import complete_tables, job_folder, table_state
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -38,16 +38,9 @@ def _written_once(df: DataFrame, path: str) -> DataFrame:
     return _written(df, f"{path}/{uuid.uuid4().hex}")
 
 
-def _file_state(tables: Tables, name: str) -> str:
-    """Changes whenever a file of table ``name`` is added, removed or replaced."""
-    files = tables.spark.read.parquet(tables.path(name)).select("_metadata.*").select("file_path", "file_modification_time", "file_size")
-    state = files.distinct().agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first()
-    return f"{tables.path(name)}|{state[0]}|{state[1]}"
-
-
 def _model_key(tables: Tables, min_ratings: int, max_items: int | None, what: str = "model") -> str:
     """Cache key of a fitted model: its parameters and the rating files, with their times and sizes."""
-    return f"{what}|{min_ratings}|{max_items}|{_file_state(tables, 'ratings')}"
+    return f"{what}|{min_ratings}|{max_items}|{table_state(tables.spark, tables.path('ratings'))}"
 
 
 def default_model(spark: SparkSession, folder: str) -> model.ItemModel:
@@ -393,7 +386,9 @@ def recommend_from_searches_job(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-title picks answered from the uncapped model, formatted for display."""
     t = Tables(spark, folder)
-    return recommend.dashboard_recommendations(uncapped_model(spark, folder), t.movies(), t.title_searches())
+    path = job_folder(spark, "item_model", _model_key(t, model.DEFAULT_MIN_RATINGS, None))
+    items, cells = model.cells_or_load(t.ratings(), path, max_items=None)
+    return recommend.dashboard_recommendations(items, cells, t.movies(), t.title_searches())
 
 
 # --- evaluation -------------------------------------------------------------------------
@@ -462,7 +457,7 @@ def release_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
 
     Every table is written once for the same archive files, and reused by later runs.
     """
-    out = job_folder(spark, "release_recommendations", _file_state(Tables(spark, folder), "archives"))
+    out = job_folder(spark, "release_recommendations", table_state(spark, Tables(spark, folder).path("archives")))
     for done in complete_tables(spark, f"{out}/recommendations/*"):
         return spark.read.parquet(done)
     records = _archive_records(spark, folder)
@@ -482,12 +477,23 @@ def ingest_archive_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_archive_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every archive's ratings.csv; append valid records to a rating table; quarantine the rest."""
-    records = _archive_records(spark, folder)
-    out = job_folder(spark, "ingest_archive_ratings")
-    _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "ratings.csv")), f"{out}/quarantine")
-    archives.archive_ratings(records).write.mode("append").parquet(f"{out}/ratings")
-    return spark.read.parquet(f"{out}/ratings")
+    """Parse each archive's ratings.csv once; append valid records to a lasting rating table; quarantine the rest."""
+    t = Tables(spark, folder)
+    out = job_folder(spark, "ingest_archive_ratings", key=folder)
+    taken = complete_tables(spark, f"{out}/archives/*")
+    arrived = t.archives().select("path")
+    if taken:
+        arrived = arrived.join(spark.read.parquet(*taken), "path", "left_anti")
+    arrived = _written(arrived, job_folder(spark, "arrived_archives"))
+    if not arrived.isEmpty():
+        records = _written(archives.archive_records(t.archives().join(arrived, "path", "left_semi")), job_folder(spark, "archive_records"))
+        run = uuid.uuid4().hex
+        rejected = archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "ratings.csv"))
+        _written(rejected, f"{out}/quarantine/{run}")
+        _written(archives.archive_ratings(records), f"{out}/ratings/{run}")
+        _written(arrived, f"{out}/archives/{run}")  # last: only now do the run's ratings count
+    runs = [path.rsplit("/archives/", 1)[0] + "/ratings/" + path.rsplit("/", 1)[1] for path in complete_tables(spark, f"{out}/archives/*")]
+    return spark.read.parquet(*runs)
 
 
 def archive_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,8 +513,8 @@ def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 #
 # Each streaming job reads its input table as a stream of arriving files, runs
 # until everything available is processed, and returns its published table.
-# Outputs and checkpoints go to a fresh folder per run; starting a job again on
-# the same folders resumes it (see marquee.streaming).
+# Outputs and checkpoints lie in a folder kept for the input, so a later run
+# takes in only the files that have arrived since.
 
 
 def _rating_source(spark: SparkSession, folder: str):
@@ -519,14 +525,14 @@ def _rating_source(spark: SparkSession, folder: str):
 
 def stream_ingest_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate arriving ratings into a clean table and a quarantine, exactly once."""
-    out = job_folder(spark, "stream_ingest_ratings")
+    out = job_folder(spark, "stream_ingest_ratings", key=folder)
     rs.run(rs.start_ingest_ratings(spark, _rating_source(spark, folder), f"{out}/clean", f"{out}/rejects", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/clean")
 
 
 def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie count, mean, minimum and maximum kept current as ratings arrive."""
-    out = job_folder(spark, "stream_movie_stats")
+    out = job_folder(spark, "stream_movie_stats", key=folder)
     rs.run(rs.start_movie_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "movie_id bigint, rating_count bigint, avg_rating double, min_rating double, max_rating double"
     current = VersionedTable(spark, f"{out}/table").current(schema)
@@ -535,7 +541,7 @@ def stream_movie_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user count, mean, first and last rating time kept current as ratings arrive."""
-    out = job_folder(spark, "stream_user_activity")
+    out = job_folder(spark, "stream_user_activity", key=folder)
     rs.run(rs.start_user_activity(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     schema = "user_id bigint, n_ratings bigint, avg_rating double, first_rated_at timestamp, last_rated_at timestamp"
     current = VersionedTable(spark, f"{out}/table").current(schema)
@@ -544,24 +550,23 @@ def stream_user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings, distinct users and mean per UTC day, late rows included."""
-    out = job_folder(spark, "stream_daily_rating_counts")
+    out = job_folder(spark, "stream_daily_rating_counts", key=folder)
     rs.run(rs.start_daily_rating_counts(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
     return rs.daily_rating_counts_table(spark, f"{out}/table")
 
 
 def stream_genre_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Genre totals kept current as ratings arrive, joined to the static catalog."""
-    out = job_folder(spark, "stream_genre_stats")
-    movies = Tables(spark, folder).movies()
-    rs.run(rs.start_genre_stats(spark, _rating_source(spark, folder), movies, f"{out}/table", f"{out}/checkpoint"))
-    return rs.genre_stats_table(spark, f"{out}/table")
+    out = job_folder(spark, "stream_genre_stats", key=folder)
+    rs.run(rs.start_genre_stats(spark, _rating_source(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    return rs.genre_stats_table(spark, f"{out}/table", Tables(spark, folder).movies())
 
 
 def stream_request_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the request stream against the default model fitted once from the whole ratings table."""
     t = Tables(spark, folder)
     src, name = t.stream_source("user_requests")
-    out = job_folder(spark, "stream_request_recommendations")
+    out = job_folder(spark, "stream_request_recommendations", key=folder)
     m = default_model(spark, folder)
     run_available(
         serving.start_request_recommendations(spark, FileSource(src, name), m, t.movies(), f"{out}/answers", f"{out}/checkpoint")
@@ -576,7 +581,7 @@ def stream_archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest archives as they land: rating records appended once, bad archives and lines quarantined."""
     t = Tables(spark, folder)
     src, name = t.stream_source("archives")
-    out = job_folder(spark, "stream_archive_ingest")
+    out = job_folder(spark, "stream_archive_ingest", key=folder)
     stream = serving.archive_stream(spark, FileSource(src, name, max_files_per_trigger=1))
     run_available(serving.start_archive_ingest(spark, stream, f"{out}/ratings", f"{out}/quarantine", f"{out}/checkpoint"))
     schema = "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
@@ -626,8 +631,8 @@ def genre_flags_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate ten nearest items of every item of the uncapped model (SimHash candidates)."""
-    return approx.approx_similar_movies(Tables(spark, folder).ratings())
+    """Ten nearest items of every item of the uncapped model, found without comparing all co-rated pairs."""
+    return approx.pruned_similar_movies(Tables(spark, folder).ratings())
 
 
 def title_lookup_exact_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,24 @@
-"""Item-based scores as block matrix products, for item sets of bounded size.
+"""Item-based scores as block matrix products.
 
-For a capped model the similarity matrix ``S`` has at most ``cap x cap``
-entries, so it is broadcast once as a dense array.  The cells are shuffled by
-user and sorted within each partition; each task then takes the users of an
-Arrow batch, lays their cells out as a dense ``users x items`` block ``R`` and
-its indicator ``B``, and computes
+With ``S`` the similarity matrix of the items, a user's scores are
 
-    numerator   = R @ S      (sum over seen s of r(u, s) * sim(s, c))
-    denominator = B @ S      (sum over seen s of sim(s, c))
+    numerator   = sum over seen s of r(u, s) * S[s]
+    denominator = sum over seen s of S[s]
 
-with BLAS, exactly as the per-row join and aggregation would, but without
-materialising one row per (cell, neighbour).  This is the same blocking that
-Spark's ALS uses to recommend for all users.  Memory per task is bounded by
-the block size times the item count.
+for all candidates at once.  The cells are shuffled by user and sorted within each partition; a task
+takes the rows of ``S`` for a run of cells and adds them up user by user, without one row per (cell,
+neighbour) in Spark.
+
+A matrix of up to ``BLOCK_BYTES`` is broadcast.  A larger one is cut into column blocks of that size.
+Each task then holds one block, which reaches it through the shuffle ahead of the cells of its share
+of the users.  Every candidate lies in one block, so scores are complete and only rankings are merged.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,13 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions import score_key
+from marquee.operators.ranking import top_n_per_group
 from marquee.workspace import shuffle_partitions
 
 # Ship this module's functions to executors by value, so Python workers need
 # not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USER_BLOCK = 2048
+#: The most bytes of a dense similarity block, and the cells whose rows are added up at a time.
+BLOCK_BYTES = 64 << 20
+CELL_RUN = 2048
 
 SCORES_SCHEMA = T.StructType(
     [
@@ -105,23 +109,47 @@ def _user_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield carry
 
 
-def _products(pdf: pd.DataFrame, ids: np.ndarray, s: np.ndarray):
-    users, user_idx = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
-    item_idx = np.searchsorted(ids, pdf["movie_id"].to_numpy())
-    r = np.zeros((len(users), len(ids)))
-    r[user_idx, item_idx] = pdf["rating"].to_numpy()
-    seen = np.zeros((len(users), len(ids)), dtype=bool)
-    seen[user_idx, item_idx] = True
-    num = r @ s
-    den = seen.astype(np.float64) @ s
+@dataclass(frozen=True)
+class Block:
+    """Columns of the similarity matrix: ``matrix[i, j]`` is the similarity of ``rows[i]`` and ``columns[j]`` (sorted ids)."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    matrix: np.ndarray
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``ids``, and which of them are there."""
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return at, ids[at] == wanted
+
+
+def _products(pdf: pd.DataFrame, block: Block):
+    """Users (in order), numerators, denominators and seen flags for the columns of ``block``."""
+    users, first, user = np.unique(pdf["user_id"].to_numpy(), return_index=True, return_inverse=True)
+    row, linked = _places(block.rows, pdf["movie_id"].to_numpy())
+    rating = np.where(linked, pdf["rating"].to_numpy(), 0.0)
+    similar = block.matrix[row]
+    if not linked.all():
+        similar[~linked] = 0
+    den = np.add.reduceat(similar, first, axis=0)
+    similar *= rating[:, None]
+    num = np.add.reduceat(similar, first, axis=0)
+    column, inside = _places(block.columns, pdf["movie_id"].to_numpy())
+    seen = np.zeros(num.shape, dtype=bool)
+    seen[user[inside], column[inside]] = True
     return users, num, den, seen
 
 
 def _chunks(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Split a block of whole users into chunks of at most ``USER_BLOCK`` users."""
-    codes = pd.factorize(pdf["user_id"])[0]
-    for start in range(0, codes.max() + 1 if len(codes) else 0, USER_BLOCK):
-        yield pdf[(codes >= start) & (codes < start + USER_BLOCK)]
+    """Split a block of whole users, sorted by user, into runs of about ``CELL_RUN`` cells."""
+    user = pdf["user_id"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], user[1:] != user[:-1]]))
+    start = 0
+    for end in [*starts[1:], len(pdf)]:
+        if end - start >= CELL_RUN or end == len(pdf):
+            yield pdf[start:end]
+            start = end
 
 
 def _by_user(cells: DataFrame) -> DataFrame:
@@ -133,64 +161,115 @@ def _by_user(cells: DataFrame) -> DataFrame:
     )
 
 
-def block_scores(cells: DataFrame, bc) -> DataFrame:
-    """Every (user, item) with a positive denominator: score and whether the item is seen.
+def _all_scores(chunk: pd.DataFrame, block: Block) -> pd.DataFrame:
+    users, num, den, seen = _products(chunk, block)
+    u, c = np.nonzero(den > 0)
+    return pd.DataFrame({"user_id": users[u], "movie_id": block.columns[c], "predicted_score": num[u, c] / den[u, c], "seen": seen[u, c]})
+
+
+def _top_scores(chunk: pd.DataFrame, block: Block, n: int, with_seen: bool) -> pd.DataFrame:
+    users, num, den, seen = _products(chunk, block)
+    ok = den > 0 if with_seen else (den > 0) & ~seen
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = np.where(ok, num / np.where(ok, den, 1.0), np.nan)
+    key = np.where(ok, -np.round(score, 9), np.inf)
+    last = np.partition(key, min(n, key.shape[1]) - 1, axis=1)[:, min(n, key.shape[1]) - 1]
+    rows, cols = np.nonzero((key <= last[:, None]) & ok)  # a few more than n where scores are equal
+    order = np.lexsort((cols, key[rows, cols], rows))  # columns are in the order of their ids
+    rows, cols = rows[order], cols[order]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    rows, cols, ranks = (values[ranks <= n] for values in (rows, cols, ranks))
+    return pd.DataFrame({"user_id": users[rows], "rank": ranks.astype(np.int32), "movie_id": block.columns[cols], "predicted_score": score[rows, cols], "seen": seen[rows, cols]})
+
+
+def _with_streamed_blocks(cells: DataFrame, sims: DataFrame, n_blocks: int, score: Callable, schema: T.StructType) -> DataFrame:
+    """``score(chunk, block)`` for all cells and each of ``n_blocks`` column blocks, which reach the tasks by shuffle."""
+    groups = max(1, shuffle_partitions(cells.sparkSession) // n_blocks)
+    deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    tasks = lambda first, step, n: F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: first + i * step)).alias("task")
+    lists = sims.groupBy("other_id", deal("movie_id", n_blocks).alias("block")).agg(
+        F.collect_list("movie_id").alias("columns"), F.collect_list("similarity").alias("values")  # one block at most
+    )
+    matrix = lists.select(tasks(F.col("block"), n_blocks, groups), F.lit(None).cast("long").alias("user_id"), F.col("other_id").alias("movie_id"), F.lit(0.0).alias("rating"), "columns", "values")
+    none = lambda kind: F.lit(None).cast(kind)
+    rated = cells.select(
+        tasks(deal("user_id", groups) * n_blocks, 1, n_blocks), "user_id", "movie_id", F.col("rating").cast("double").alias("rating"), none("array<long>").alias("columns"), none("array<double>").alias("values")
+    )
+    # Null users sort first, so a task has its block before its cells.
+    dealt = matrix.union(rated).repartitionByRange(groups * n_blocks, "task").sortWithinPartitions("task", "user_id")
 
-    ``bc`` is a broadcast of ``(ids, dense matrix)`` (see :func:`broadcast_similarity`).
-    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, parts, block, carry = None, [], None, None
+        for batch in batches:
+            for number, rows in batch.groupby("task"):
+                if number != task:
+                    if carry is not None:
+                        yield from (score(chunk, block) for chunk in _chunks(carry))
+                    task, parts, block, carry = number, [], None, None
+                is_cell = rows["columns"].isna()
+                if not is_cell.all():
+                    parts.append(rows.loc[~is_cell, ["movie_id", "columns", "values"]])
+                found = rows[is_cell]
+                if found.empty or not parts and block is None:
+                    continue
+                if block is None:
+                    block, parts = _dense_block(pd.concat(parts)), []
+                found = found if carry is None else pd.concat([carry, found], ignore_index=True)
+                last = found["user_id"].to_numpy() == found["user_id"].iat[-1]  # may go on in the next batch
+                carry = found[last]
+                if not last.all():
+                    yield from (score(chunk, block) for chunk in _chunks(found[~last]))
+        if carry is not None:
+            yield from (score(chunk, block) for chunk in _chunks(carry))
+
+    return dealt.mapInPandas(run, schema)
+
+
+def _dense_block(lists: pd.DataFrame) -> Block:
+    lists = lists.sort_values("movie_id")
+    sizes = lists["columns"].map(len).to_numpy()
+    found = np.concatenate(lists["columns"].to_list()).astype(np.int64)
+    columns, at = np.unique(found, return_inverse=True)
+    matrix = np.zeros((len(lists), len(columns)))
+    matrix[np.repeat(np.arange(len(lists)), sizes), at] = np.concatenate(lists["values"].to_list())
+    return Block(lists["movie_id"].to_numpy(np.int64), columns, matrix)
+
+
+def column_blocks(n_items: int) -> int:
+    """How many column blocks the similarity matrix of ``n_items`` items needs."""
+    return max(1, -(-8 * n_items**2 // BLOCK_BYTES))
+
+
+def _scored(cells: DataFrame, sims: DataFrame, n_items: int, key: str | None, score: Callable, schema: T.StructType) -> DataFrame:
+    n_blocks = column_blocks(n_items)
+    if n_blocks > 1:
+        return _with_streamed_blocks(cells, sims, n_blocks, score, schema)
+    bc = broadcast_similarity(cells.sparkSession, sims, n_items, key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_, s_ = bc.value
-        for block in _user_blocks(batches):
-            for chunk in _chunks(block):
-                users, num, den, seen = _products(chunk, ids_, s_)
-                u, c = np.nonzero(den > 0)
-                yield pd.DataFrame(
-                    {
-                        "user_id": users[u],
-                        "movie_id": ids_[c],
-                        "predicted_score": num[u, c] / den[u, c],
-                        "seen": seen[u, c],
-                    }
-                )
+        ids, matrix = bc.value
+        for users in _user_blocks(batches):
+            for chunk in _chunks(users):
+                yield score(chunk, Block(ids, ids, matrix))
 
-    return _by_user(cells).mapInPandas(run, SCORES_SCHEMA)
+    return _by_user(cells).mapInPandas(run, schema)
 
 
-def block_top_unseen(cells: DataFrame, bc, n: int) -> DataFrame:
-    """Ranks 1..n of each user's unseen items, in the order of :func:`block_top`."""
-    return block_top(cells, bc, n, with_seen=False).drop("seen")
+def block_scores(cells: DataFrame, sims: DataFrame, n_items: int, key: str | None = None) -> DataFrame:
+    """Every (user, item) with a positive denominator: score and whether the item is seen.
 
+    ``key`` names the written model, so that its matrix is broadcast once.
+    """
+    return _scored(cells, sims, n_items, key, _all_scores, SCORES_SCHEMA)
 
-def block_top(cells: DataFrame, bc, n: int, with_seen: bool = True) -> DataFrame:
-    """Ranks 1..n of each user's items: score rounded to nine decimals descending, then lower id."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_, s_ = bc.value
-        for block in _user_blocks(batches):
-            for chunk in _chunks(block):
-                users, num, den, seen = _products(chunk, ids_, s_)
-                ok = den > 0 if with_seen else (den > 0) & ~seen
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where(ok, num / np.where(ok, den, 1.0), np.nan)
-                key = np.where(ok, np.round(score, 9), -np.inf)
-                # Stable sort on the negated key keeps the lower id first among equal keys.
-                order = np.argsort(-key, axis=1, kind="stable")[:, :n]
-                rows = np.repeat(np.arange(len(users)), order.shape[1])
-                cols = order.ravel()
-                keep = ok[rows, cols]
-                ranks = np.tile(np.arange(1, order.shape[1] + 1, dtype=np.int32), len(users))
-                yield pd.DataFrame(
-                    {
-                        "user_id": users[rows[keep]],
-                        "rank": ranks[keep],
-                        "movie_id": ids_[cols[keep]],
-                        "predicted_score": score[rows[keep], cols[keep]],
-                        "seen": seen[rows[keep], cols[keep]],
-                    }
-                )
-
-    return _by_user(cells).mapInPandas(run, TOP_SCHEMA)
+def block_top(cells: DataFrame, sims: DataFrame, n_items: int, n: int, with_seen: bool = True, key: str | None = None) -> DataFrame:
+    """Ranks 1..n of each user's items: score rounded to nine decimals descending, then lower id."""
+    found = _scored(cells, sims, n_items, key, lambda chunk, block: _top_scores(chunk, block, n, with_seen), TOP_SCHEMA)
+    if column_blocks(n_items) == 1:
+        return found
+    merged = top_n_per_group(found.drop("rank"), ["user_id"], [F.desc(score_key("predicted_score")), F.asc("movie_id")], n)
+    return merged.select("user_id", F.col("rank").cast("int"), "movie_id", "predicted_score", "seen")
 
 
 NEIGHBOURS_SCHEMA = T.StructType(

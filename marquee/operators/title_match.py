@@ -4,21 +4,9 @@ Matching is literal and case-sensitive over code points: no trimming, no
 Unicode normalisation, and ``%``, ``_``, ``(`` or ``.`` are ordinary
 characters.
 
-The naive plan for a batch of substring searches is a nested loop over
-searches x titles.  Instead titles are indexed by their character n-grams
-(n = 1, 2, 3):
-
-* A query of one to three characters is contained in a title exactly when it
-  is one of the title's n-grams, so its answer is a lookup in the index
-  aggregated to the lowest id per n-gram - an equi-join, no candidates.
-* A longer query is contained in a title only if the title has every 3-gram
-  of the query, so titles sharing the query's rarest 3-gram are the only
-  candidates.  They are verified with ``contains`` and the lowest id kept.
-* The empty query is contained in every title: the lowest id with a title.
-
-Everything is equi-joins and aggregations, so the work grows with the number
-of candidate matches rather than with searches x titles.  Grams found in many
-titles are only ever aggregated (partially, map-side) or joined map-side.
+Exact matches are a join on the title.  Substrings are looked for with automata
+over all searches that need it, in one pass over the titles
+(:mod:`marquee.operators.text_search`).
 """
 
 from __future__ import annotations
@@ -26,36 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import skew_join
-
-GRAM = 3
-
-
-def _positions(length, n: int):
-    """Start positions (1-based) of the ``n``-character substrings of a string of ``length``."""
-    return F.explode(F.sequence(F.lit(1), length - n + 1))
-
-
-def title_grams(movies: DataFrame, wanted: DataFrame | None = None, max_n: int = GRAM) -> DataFrame:
-    """``(movie_id, gram)`` for the character n-grams (n = 1..max_n) of each title.
-
-    A gram occurring twice in a title gives two rows; callers only take minimum
-    ids or use counts as a heuristic, so no de-duplication shuffle is needed.
-    With ``wanted`` (a one-column ``gram`` frame) only those grams are kept, so
-    the index grows with the searches rather than with all text.
-    """
-    titled = movies.where(F.col("title").isNotNull()).select("movie_id", "title", F.length("title").alias("_len"))
-    out = None
-    for n in range(1, max_n + 1):
-        rows = (
-            titled.where(F.col("_len") >= n)
-            .select("movie_id", "title", _positions(F.col("_len"), n).alias("_p"))
-            .select("movie_id", F.expr(f"substring(title, _p, {n})").alias("gram"))
-        )
-        out = rows if out is None else out.unionByName(rows)
-    if wanted is not None:
-        out = out.join(wanted.select("gram").distinct(), "gram", "left_semi")
-    return out
+from marquee.operators.text_search import lowest_ids_containing
 
 
 def exact_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
@@ -66,49 +25,11 @@ def exact_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
 
 def substring_title_ids(movies: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query, movie_id)``: the lowest id whose title contains each distinct non-null query."""
-    q = queries.where(F.col("query").isNotNull()).select("query", F.length("query").alias("_qlen")).distinct()
-    short_q = q.where((F.col("_qlen") >= 1) & (F.col("_qlen") <= GRAM))
-    long_q = q.where(F.col("_qlen") > GRAM)
-    q_grams = (
-        long_q.select("query", _positions(F.col("_qlen"), GRAM).alias("_p"))
-        .select("query", F.expr(f"substring(query, _p, {GRAM})").alias("gram"))
-        .distinct()
-    )
-    grams = title_grams(movies)
-
-    # One aggregation per gram: its lowest id answers short queries and its
-    # count picks the rarest gram of long ones.  Partial aggregation makes a
-    # gram found in most titles cost no more than a rare one.
-    per_gram = grams.groupBy("gram").agg(F.min("movie_id").alias("movie_id"), F.count(F.lit(1)).alias("freq"))
-
-    # Empty query: every non-null title contains it.
-    first_titled = movies.where(F.col("title").isNotNull()).agg(F.min("movie_id")).scalar()
-    empty = q.where(F.col("_qlen") == 0).select("query", first_titled.alias("movie_id"))
-
-    # Short queries: a lookup in the per-gram minimum.
-    short = short_q.join(per_gram, F.col("query") == F.col("gram")).select("query", "movie_id")
-
-    # Long queries: candidates share the query's rarest 3-gram, then verify.
-    # A query with a 3-gram no title has cannot match: it needs every gram found.
-    freq = per_gram.where(F.length("gram") == GRAM).select("gram", "freq")
-    rarest = (
-        q_grams.join(freq, "gram", "left")
-        .groupBy("query")
-        .agg(
-            F.count_if(F.col("freq").isNull()).alias("_missing"),
-            F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
-        )
-        .where(F.col("_missing") == 0)
-        .select("gram", "query")
-    )
-    tri = grams.where(F.length("gram") == GRAM)
-    candidates = skew_join(tri, rarest, "gram").join(movies.select("movie_id", "title"), "movie_id")
-    long_hits = (
-        candidates.where(F.col("title").contains(F.col("query")))
-        .groupBy("query")
-        .agg(F.min("movie_id").alias("movie_id"))
-    )
-    return empty.unionByName(short).unionByName(long_hits)
+    titles = movies.where(F.col("title").isNotNull()).select(F.col("movie_id").alias("id"), F.col("title").alias("text"))
+    found = lowest_ids_containing(titles, queries)
+    # Every title contains the empty query.
+    empty = queries.where(F.col("query") == "").select("query").distinct().join(titles.agg(F.min("id").alias("id")).where("id is not null"))
+    return found.union(empty).withColumnRenamed("id", "movie_id")
 
 
 def resolve_titles(movies: DataFrame, searches: DataFrame) -> DataFrame:
@@ -120,19 +41,12 @@ def resolve_titles(movies: DataFrame, searches: DataFrame) -> DataFrame:
     Repeated rows of one search are answered once.
     """
     s = searches.select("search_id", "query", "exact_match").dropDuplicates(["search_id"])
-    queries = s.where(F.col("query").isNotNull()).select("query").distinct()
     exact_queries = s.where(F.col("exact_match") & F.col("query").isNotNull()).select("query").distinct()
     exact = exact_title_ids(movies, exact_queries).withColumnRenamed("movie_id", "_exact_id")
-    contains = substring_title_ids(movies, queries).withColumnRenamed("movie_id", "_sub_id")
-    resolved = (
-        s.join(exact, "query", "left")
-        .join(contains, "query", "left")
-        .select(
-            "search_id",
-            "query",
-            F.when(F.col("exact_match"), F.coalesce("_exact_id", "_sub_id")).otherwise(F.col("_sub_id")).alias("movie_id"),
-        )
-    )
+    tried = s.join(exact, "query", "left").withColumn("_exact_id", F.when(F.col("exact_match"), F.col("_exact_id")))
+    missed = tried.where(F.col("_exact_id").isNull() & F.col("query").isNotNull()).select("query").distinct()
+    contains = substring_title_ids(movies, missed).withColumnRenamed("movie_id", "_sub_id")
+    resolved = tried.join(contains, "query", "left").select("search_id", "query", F.coalesce("_exact_id", "_sub_id").alias("movie_id"))
     return resolved.join(movies.select("movie_id", "title"), "movie_id", "left").select(
         "search_id", "query", "movie_id", "title"
     )

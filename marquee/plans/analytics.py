@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from marquee.functions import genre_list, release_year, score_key
 from marquee.operators.quantiles import drop_star_counts, quantile_columns, star_count_columns
 from marquee.operators.ranking import top_n, top_n_per_group
-from marquee.operators.skew import skew_join
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 
@@ -191,10 +190,10 @@ def rating_activity_by_year(ratings: DataFrame) -> DataFrame:
 def ratings_with_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Valid ratings joined to their catalog rows (inner: orphans and unrated movies drop out).
 
-    Every rating row is kept, so the join cannot be pre-aggregated; movies with
-    a large share of all ratings are joined map-side (see :mod:`marquee.operators.skew`).
+    Every rating row is kept, so the join cannot be pre-aggregated.  Adaptive execution splits the
+    ratings of a movie that holds a large share of them over several tasks.
     """
-    joined = skew_join(ratings, movies.select("movie_id", "title", "genres"), "movie_id")
+    joined = ratings.join(movies.select("movie_id", "title", "genres"), "movie_id")
     return joined.select("user_id", "movie_id", "rating", "rated_at", "title", "genres")
 
 
@@ -216,7 +215,7 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("c"), F.sum("rating").alias("s"))
     catalog = movies.select("movie_id", F.array_distinct(genre_list("genres")).alias("g"))
-    joined = skew_join(per_pair, catalog, "movie_id")
+    joined = per_pair.join(catalog, "movie_id")
     # A null genre marks the user's total over all catalog movies.
     rows = joined.select(
         "user_id", "c", "s",

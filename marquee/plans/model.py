@@ -26,9 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.pairs import DEFAULT_BLOCK_SIZE, pair_products
+from marquee.operators.pairs import DEFAULT_BLOCK_SIZE, pair_products, user_blocks
 from marquee.operators.ranking import top_n
-from marquee.operators.skew import skew_join
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE
 from marquee.workspace import complete_tables
 
@@ -72,11 +71,7 @@ def items_for_join(items: DataFrame, max_items: int | None) -> DataFrame:
 
 def model_ratings(ratings: DataFrame, items: DataFrame, max_items: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
     """Valid ratings of model items, columns unchanged (a semi join)."""
-    if max_items is None:  # item ids are unique, so this is a semi join that splits off very popular movies
-        kept = skew_join(ratings, items.select("movie_id"), "movie_id")
-    else:
-        kept = ratings.join(items_for_join(items, max_items), "movie_id", "left_semi")
-    return kept.select(*ratings.columns)
+    return ratings.join(items_for_join(items, max_items), "movie_id", "left_semi").select(*ratings.columns)
 
 
 def rating_cells(ratings: DataFrame, items: DataFrame, max_items: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
@@ -132,6 +127,10 @@ class ItemModel:
         """Whether ``sims`` has a proven small size (``max_items^2`` rows)."""
         return self.max_items is not None and self.max_items <= BROADCAST_MAX_ITEMS
 
+    def n_items(self) -> int:
+        """At most so many items: the cap, or else their number."""
+        return self.items.count() if self.max_items is None else self.max_items
+
     def sims_for_join(self) -> DataFrame:
         return F.broadcast(self.sims) if self.sims_broadcastable else self.sims
 
@@ -149,6 +148,17 @@ def fit_in_memory(
     return ItemModel(items, cells, sims, max_items)
 
 
+def fit_cells(
+    ratings: DataFrame, path: str, min_ratings: int = DEFAULT_MIN_RATINGS, max_items: int | None = DEFAULT_MAX_ITEMS
+) -> tuple[DataFrame, DataFrame]:
+    """Write the model's ``items`` and ``cells`` under ``path``, without comparing items."""
+    spark = ratings.sparkSession
+    select_model_items(ratings, min_ratings, max_items).write.parquet(f"{path}/items")
+    items = spark.read.parquet(f"{path}/items")
+    rating_cells(ratings, items, max_items).repartition("user_id").write.parquet(f"{path}/cells")
+    return items, spark.read.parquet(f"{path}/cells")
+
+
 def fit(
     ratings: DataFrame,
     path: str,
@@ -164,17 +174,11 @@ def fit(
     """
     from marquee.operators.block_scoring import forget_similarity
 
-    spark = ratings.sparkSession
     forget_similarity(path)
-    items = select_model_items(ratings, min_ratings, max_items)
-    items.write.parquet(f"{path}/items")
-    items = spark.read.parquet(f"{path}/items")
-    cells = rating_cells(ratings, items, max_items)
-    cells.repartition("user_id").write.parquet(f"{path}/cells")
-    cells = spark.read.parquet(f"{path}/cells")
+    items, cells = fit_cells(ratings, path, min_ratings, max_items)
     sims = cosine_similarities(cells, items, max_items, block_size)
     sims.write.parquet(f"{path}/sims")
-    return load(spark, path, max_items)
+    return load(ratings.sparkSession, path, max_items)
 
 
 def load(spark: SparkSession, path: str, max_items: int | None) -> ItemModel:
@@ -204,6 +208,33 @@ def fit_or_load(
     return fit(ratings, f"{path}/{uuid.uuid4().hex}", min_ratings, max_items)
 
 
+def cells_or_load(
+    ratings: DataFrame, path: str, min_ratings: int = DEFAULT_MIN_RATINGS, max_items: int | None = DEFAULT_MAX_ITEMS
+) -> tuple[DataFrame, DataFrame]:
+    """Items and cells of a model below ``path``, whether or not its similarities are there; else write them."""
+    spark = ratings.sparkSession
+    for cells in complete_tables(spark, f"{path}/*/cells"):
+        return spark.read.parquet(f"{cells.removesuffix('/cells')}/items"), spark.read.parquet(cells)
+    return fit_cells(ratings, f"{path}/{uuid.uuid4().hex}", min_ratings, max_items)
+
+
+def seed_similarities(cells: DataFrame, seeds: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Positive cosines between each of ``seeds.movie_id`` and all other items: ``movie_id, other_id, similarity``.
+
+    Only users who rated a seed are looked at.  A very active user's items are dealt into blocks,
+    and the seeds among them are sent to every block.
+    """
+    blocked = user_blocks(cells.select("user_id", "movie_id", "rating"), block_size)
+    own = blocked.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi").select(
+        "user_id", F.col("movie_id").alias("seed_id"), F.col("rating").alias("seed_rating"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    )
+    met = blocked.join(own, ["user_id", "block"]).where("movie_id != seed_id")
+    dots = met.groupBy("seed_id", "movie_id").agg(F.sum(F.col("rating") * F.col("seed_rating")).alias("dot"))
+    norms = item_norms(cells)
+    both = dots.join(norms, "movie_id").join(norms.toDF("seed_id", "seed_norm"), "seed_id")
+    return both.select(F.col("seed_id").alias("movie_id"), F.col("movie_id").alias("other_id"), (F.col("dot") / (F.col("norm") * F.col("seed_norm"))).alias("similarity"))
+
+
 # --- diagnostics ------------------------------------------------------------------
 
 
@@ -231,7 +262,7 @@ def model_size_by_threshold(
     """
     spark = ratings.sparkSession
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
-    pairs = skew_join(ratings.select("user_id", "movie_id").distinct(), counts, "movie_id")
+    pairs = ratings.select("user_id", "movie_id").distinct().join(counts, "movie_id")
     ts = F.array(*[F.lit(t) for t in thresholds])
     cell_rows = pairs.select(F.explode(F.filter(ts, lambda t: t <= F.col("c"))).alias("min_ratings"))
     n_cells = cell_rows.groupBy("min_ratings").agg(F.count(F.lit(1)).alias("n_cells"))

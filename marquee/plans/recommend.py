@@ -3,11 +3,8 @@
 Requests are DataFrames, so answering one user and answering every user is
 the same job.
 
-Scoring plan (``predict_scores``): the requested users' cells are shuffled
-once by ``user_id``; the similarity table is broadcast when the item cap
-bounds it; the join, the per-(user, candidate) sums and the per-user top-k
-window then all run inside that partitioning with no further shuffle.  A user's
-work is bounded by ``cells of the user x items``, at most ``cap^2`` rows.
+Scores come from block matrix products at every model size (see
+:mod:`marquee.operators.block_scoring`).
 """
 
 from __future__ import annotations
@@ -16,12 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import percent_text, release_year, score_key, year_text
-from marquee.operators.block_scoring import block_neighbours, block_scores, block_top, block_top_unseen, broadcast_similarity
+from marquee.operators.block_scoring import block_neighbours, block_scores, block_top, broadcast_similarity
 from marquee.operators.ranking import top_n_per_group
-from marquee.operators.skew import skew_join
 from marquee.operators.title_match import RESOLVED_CTE, resolve_titles
-from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel, items_for_join
-from marquee.workspace import shuffle_partitions
+from marquee.plans.model import SIMILARITY_CTE, UNCAPPED_SIMILARITY_CTE, ItemModel, items_for_join, seed_similarities
+from marquee.workspace import written_table
 from marquee.plans.sql_common import MODEL_ITEMS_CTE, VALID_RATINGS_CTE, YEAR_EXPR
 
 DEFAULT_N = 10
@@ -58,17 +54,19 @@ def similar_movies(model: ItemModel, n: int = DEFAULT_N, seeds: DataFrame | None
 def join_similar_movies(model: ItemModel, n: int = DEFAULT_N, seeds: DataFrame | None = None) -> DataFrame:
     """:func:`similar_movies` with windows over the similarity table (any model size)."""
     sims = model.sims.where(F.col("movie_id") != F.col("other_id"))
+    seed_ids = model.items.select("movie_id")
     if seeds is not None:
-        seed_ids = seeds.select("movie_id").distinct().join(model.items.select("movie_id"), "movie_id", "left_semi")
+        seed_ids = seeds.select("movie_id").distinct().join(seed_ids, "movie_id", "left_semi")
         sims = sims.join(seed_ids, "movie_id", "left_semi")
-    else:
-        seed_ids = model.items.select("movie_id")
+    return ranked_neighbours(sims, seed_ids, model.items, n)
+
+
+def ranked_neighbours(sims: DataFrame, seed_ids: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Ranks 1..n of each seed's other items, given their positive similarities, padded as in :func:`similar_movies`."""
     order = [F.desc(score_key("similarity")), F.asc("other_id")]
     positive = top_n_per_group(sims, ["movie_id"], order, n).drop("rank")
     # The n + 1 lowest item ids are enough padding for any seed (one may be the seed).
-    pad_ids = model.items.select("movie_id").orderBy("movie_id").limit(n + 1).agg(
-        F.sort_array(F.collect_list("movie_id"))
-    )
+    pad_ids = items.select("movie_id").orderBy("movie_id").limit(n + 1).agg(F.sort_array(F.collect_list("movie_id")))
     pads = seed_ids.select(
         "movie_id", F.explode(pad_ids.scalar()).alias("other_id"), F.lit(0.0).alias("similarity")
     ).where(F.col("movie_id") != F.col("other_id"))
@@ -104,55 +102,25 @@ def predict_scores(model: ItemModel, users: DataFrame | None = None, cells: Data
     ``score(u, c) = sum_s sim(c, s) r(u, s) / sum_s sim(c, s)`` over the user's
     cells ``s``, kept when the denominator is positive; ``sim(c, c) = 1``.
     Output: ``user_id, movie_id, predicted_score, seen``.
-
-    A capped model is scored with block matrix products
-    (:mod:`marquee.operators.block_scoring`); otherwise with a join and an aggregation.
     """
     if cells is None:
         cells = user_cells(model, users)
-    if model.sims_broadcastable:
-        return block_scores(cells, _dense(model))
-    return join_scores(model, cells)
-
-
-def join_scores(model: ItemModel, cells: DataFrame) -> DataFrame:
-    """:func:`predict_scores` as a join of the cells with the similarity table and an aggregation.
-
-    Cells are shuffled once by user; with a bounded similarity table the join is
-    a broadcast and the aggregation needs no further shuffle.
-    """
-    n_parts = shuffle_partitions(cells.sparkSession)
-    by_user = cells.select("user_id", F.col("movie_id").alias("seen_id"), F.col("rating").alias("r")).repartition(
-        n_parts, "user_id"
-    )
-    sims = model.sims_for_join()
-    joined = by_user.join(sims, by_user["seen_id"] == sims["other_id"])
-    agg = joined.groupBy("user_id", "movie_id").agg(
-        F.sum(F.col("similarity") * F.col("r")).alias("_num"),
-        F.sum("similarity").alias("_den"),
-        F.max(F.col("seen_id") == F.col("movie_id")).alias("seen"),
-    )
-    return agg.where(F.col("_den") > 0).select(
-        "user_id", "movie_id", (F.col("_num") / F.col("_den")).alias("predicted_score"), "seen"
-    )
+    return block_scores(cells, model.sims, model.n_items(), model.path)
 
 
-def join_top_unseen(model: ItemModel, cells: DataFrame, n: int = DEFAULT_N) -> DataFrame:
-    """Ranks 1..n of unseen items per user from :func:`join_scores`."""
-    scores = join_scores(model, cells).where(~F.col("seen"))
-    order = [F.desc(score_key("predicted_score")), F.asc("movie_id")]
-    return top_n_per_group(scores, ["user_id"], order, n).select(
-        "user_id", F.col("rank").cast("int"), "movie_id", "predicted_score"
-    )
+def score_pairs(model: ItemModel, pairs: DataFrame) -> DataFrame:
+    """:func:`predict_scores` of the given ``(user_id, movie_id)`` only: one row for each that has a score."""
+    rated = model.cells.select("user_id", F.col("movie_id").alias("other_id"), "rating")
+    linked = pairs.select("user_id", "movie_id").distinct().join(rated, "user_id").join(model.sims_for_join(), ["movie_id", "other_id"])
+    sums = linked.groupBy("user_id", "movie_id").agg(F.sum(F.col("similarity") * F.col("rating")).alias("_num"), F.sum("similarity").alias("_den"))
+    return sums.where("_den > 0").select("user_id", "movie_id", (F.col("_num") / F.col("_den")).alias("predicted_score"))
 
 
 def top_unseen(model: ItemModel, users: DataFrame | None = None, n: int = DEFAULT_N, cells: DataFrame | None = None) -> DataFrame:
     """Ranks 1..n of each user's unseen items by predicted score (no catalog join yet)."""
     if cells is None:
         cells = user_cells(model, users)
-    if model.sims_broadcastable:
-        return block_top_unseen(cells, _dense(model), n)
-    return join_top_unseen(model, cells, n)
+    return block_top(cells, model.sims, model.n_items(), n, with_seen=False, key=model.path).drop("seen")
 
 
 def recommend_for_users(model: ItemModel, movies: DataFrame, users: DataFrame | None = None, n: int = DEFAULT_N) -> DataFrame:
@@ -172,11 +140,7 @@ def recommend_with_seen(model: ItemModel, movies: DataFrame, n: int = DEFAULT_N)
 
     As in :func:`recommend_for_users`, ids missing from the catalog leave gaps in the ranks.
     """
-    if model.sims_broadcastable:
-        ranked = block_top(model.cells, _dense(model), n)
-    else:
-        order = [F.desc(score_key("predicted_score")), F.asc("movie_id")]
-        ranked = top_n_per_group(join_scores(model, model.cells), ["user_id"], order, n)
+    ranked = block_top(model.cells, model.sims, model.n_items(), n, key=model.path)
     return ranked.join(_catalog(model, movies), "movie_id").select(
         "user_id", F.col("rank").cast("int"), "movie_id", "title", "year", "predicted_score", "seen"
     )
@@ -199,7 +163,7 @@ def explain_recommendations(model: ItemModel, movies: DataFrame, requests: DataF
         "user_id", "rank", "movie_id", "title",
         F.col("because.other_id").alias("because_movie_id"), F.col("because.rating").alias("because_rating"), "because.share",
     ).join(titles, "because_movie_id", "left")
-    return skew_join(requests.select("request_id", "user_id"), explained, "user_id").select(
+    return requests.select("request_id", "user_id").join(explained, "user_id").select(
         "request_id", "rank", "user_id", "movie_id", "title", "because_movie_id", "because_title", "because_rating", "share"
     )
 
@@ -207,8 +171,7 @@ def explain_recommendations(model: ItemModel, movies: DataFrame, requests: DataF
 def recommend_for_requests(model: ItemModel, movies: DataFrame, requests: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Answer each request with its user's top ``n`` unseen items; repeated users share one list."""
     recs = recommend_for_users(model, movies, requests, n)
-    # A very active account may send many requests; its list is joined map-side.
-    return skew_join(requests.select("request_id", "user_id"), recs, "user_id").select(
+    return requests.select("request_id", "user_id").join(recs, "user_id").select(
         "request_id", "user_id", "rank", "movie_id", "title", "year", "predicted_score"
     )
 
@@ -274,23 +237,26 @@ def title_recommendation_lists(model: ItemModel, movies: DataFrame, resolved: Da
     )
 
 
-def dashboard_recommendations(model: ItemModel, movies: DataFrame, searches: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+def dashboard_recommendations(items: DataFrame, cells: DataFrame, movies: DataFrame, searches: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """The dashboard's report for exact-title picks: rank, title, year text and similarity percent.
 
     A pick resolves to the lowest item id whose title equals the query exactly
-    (the model's items only); otherwise it has no rows.
+    (``items`` only); otherwise it has no rows.  Only the picks are compared with
+    other items, so no fitted model is needed.
     """
     picks = searches.select("search_id", "query").dropDuplicates(["search_id"]).where(F.col("query").isNotNull())
     item_titles = (
-        movies.join(model.items.select("movie_id"), "movie_id", "left_semi")
+        movies.join(items.select("movie_id"), "movie_id", "left_semi")
         .where(F.col("title").isNotNull())
         .groupBy("title")
         .agg(F.min("movie_id").alias("seed_id"))
     )
     seeds = picks.join(item_titles, picks["query"] == item_titles["title"]).select("search_id", "seed_id")
-    neighbours = similar_movies(model, n, seeds.select(F.col("seed_id").alias("movie_id")))
+    seed_ids = written_table(seeds.select(F.col("seed_id").alias("movie_id")).distinct(), "dashboard_picks")
+    neighbours = ranked_neighbours(seed_similarities(cells, seed_ids), seed_ids, items, n)
     answered = seeds.join(neighbours.withColumnRenamed("movie_id", "seed_id"), "seed_id")
-    return answered.join(_catalog(model, movies).withColumnRenamed("movie_id", "other_id"), "other_id").select(
+    catalog = movies.select(F.col("movie_id").alias("other_id"), "title", release_year("title").alias("year"))
+    return answered.join(catalog, "other_id").select(
         "search_id",
         "rank",
         "title",

@@ -8,11 +8,14 @@ double-quote quoting with doubled quotes, quoted fields holding commas and
 line breaks).  Typing and validation of the fields are Spark expressions.
 
 An archive that cannot be read completely is reported as unreadable and
-contributes no records at all, so a truncated upload never half-loads.
+contributes no records at all, so a truncated upload never half-loads.  Each
+member is therefore unpacked twice, piece by piece: once to check that it is
+whole, then to parse it.  A task never holds more than a batch of its records.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import sys
@@ -89,20 +92,28 @@ def archive_folder_stream(spark, folder: str, pattern: str = "*.zip", max_files_
     )
 
 
-def _read_members(content: bytes) -> list[tuple[str, str]]:
-    """``(base name, text)`` of the CSV members; raises if the archive is not fully readable."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        members = []
-        for info in z.infolist():
-            base = info.filename.rsplit("/", 1)[-1]
-            if base in MEMBERS and not info.is_dir():
-                members.append((base, z.read(info).decode("utf-8-sig")))
-        return members
+PIECE_BYTES = 1 << 20
 
 
-def _records(text: str) -> Iterator[tuple[int, list]]:
+def _check_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The CSV members; raises if one of them does not unpack, fails its checksum or is not UTF-8."""
+    members = [info for info in archive.infolist() if not info.is_dir() and _base_name(info) in MEMBERS]
+    for info in members:
+        decoder = codecs.getincrementaldecoder("utf-8-sig")()
+        with archive.open(info) as file:
+            while piece := file.read(PIECE_BYTES):
+                decoder.decode(piece)
+        decoder.decode(b"", final=True)
+    return members
+
+
+def _base_name(info: zipfile.ZipInfo) -> str:
+    return info.filename.rsplit("/", 1)[-1]
+
+
+def _records(file) -> Iterator[tuple[int, list]]:
     """Data records with their number (the header is record 1); unquoted empty fields are None."""
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
+    reader = csv.reader(io.TextIOWrapper(file, encoding="utf-8-sig", newline=""), quoting=csv.QUOTE_NOTNULL)
     for number, record in enumerate(reader, start=1):
         if number > 1:
             yield number, record
@@ -114,17 +125,19 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, modified_at, content in zip(pdf["path"], pdf["modified_at"], pdf["content"]):
             try:
-                members = _read_members(content)
+                archive = zipfile.ZipFile(io.BytesIO(content))
+                members = _check_members(archive)
             except Exception:
                 yield pd.DataFrame([(path, modified_at, None, None, None, True)], columns=columns)
                 continue
             rows = []
-            for base, text in members:
-                for number, record in _records(text):
-                    rows.append((path, modified_at, base, number, record, False))
-                    if len(rows) >= BATCH_RECORDS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
+            for info in members:
+                with archive.open(info) as file:
+                    for number, record in _records(file):
+                        rows.append((path, modified_at, _base_name(info), number, record, False))
+                        if len(rows) >= BATCH_RECORDS:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
 

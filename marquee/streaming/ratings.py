@@ -123,21 +123,16 @@ def daily_rating_counts_table(spark: SparkSession, table_path: str) -> DataFrame
     )
 
 
-def start_genre_stats(
-    spark: SparkSession, source: FileSource, movies: DataFrame, table_path: str, checkpoint: str
-) -> list[StreamingQuery]:
-    """Genre totals of arriving ratings joined to the static catalog, upserted per batch."""
-    genres = movies.select("movie_id", F.explode(F.array_distinct(genre_list("genres"))).alias("genre"))
-    per_genre = (
-        _valid_stream(spark, source)
-        .join(genres, "movie_id")
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("total_ratings"), F.sum("rating").alias("rating_sum"))
-    )
-    sink = UpsertByKey(VersionedTable(spark, table_path), ["genre"])
+def start_genre_stats(spark: SparkSession, source: FileSource, table_path: str, checkpoint: str) -> list[StreamingQuery]:
+    """Rating totals per movie, upserted per batch; :func:`genre_stats_table` adds them up by genre.
+
+    Arriving ratings are added up by movie in each task before they are shuffled, and never meet
+    the catalog, so a correction of a movie's genres also counts for its earlier ratings.
+    """
+    totals = _valid_stream(spark, source).groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
     q = (
-        per_genre.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(UpsertByKey(VersionedTable(spark, table_path), ["movie_id"]))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -145,11 +140,13 @@ def start_genre_stats(
     return [q]
 
 
-def genre_stats_table(spark: SparkSession, table_path: str) -> DataFrame:
-    current = VersionedTable(spark, table_path).current()
-    if current is None:
-        return spark.createDataFrame([], "genre string, total_ratings bigint, avg_rating double")
-    return current.select("genre", "total_ratings", (F.col("rating_sum") / F.col("total_ratings")).alias("avg_rating"))
+def genre_stats_table(spark: SparkSession, table_path: str, movies: DataFrame) -> DataFrame:
+    """``genre, total_ratings, avg_rating`` from the published totals and the current catalog."""
+    totals = VersionedTable(spark, table_path).current("movie_id bigint, rating_count bigint, rating_sum double")
+    genres = movies.select("movie_id", F.explode(F.array_distinct(genre_list("genres"))).alias("genre"))
+    return totals.join(genres, "movie_id").groupBy("genre").agg(
+        F.sum("rating_count").alias("total_ratings"), (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating")
+    )
 
 
 def run(queries: list[StreamingQuery]) -> None:

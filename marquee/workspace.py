@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,6 +54,23 @@ def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath().getParent()) for status in found or [])
 
 
+def written_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and return it as read back, so that several steps can start from it."""
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def table_state(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file of the table at ``path`` is added, removed or replaced.
+
+    Comes from the files' names, times and sizes; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    state = files.coalesce(shuffle_partitions(spark)).agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first()
+    return f"{path}|{state[0]}|{state[1]}"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, on any file system that Spark reads, is a folder."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)

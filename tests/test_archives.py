@@ -132,3 +132,19 @@ def test_landing_folder_batch_and_stream(spark, scratch):
     run_available(serving.start_archive_ingest(spark, stream, f"{out}/r", f"{out}/q", f"{out}/ck"))
     got = read_batches(spark, f"{out}/r", "path string, user_id bigint, movie_id bigint, rating double, rated_at timestamp")
     assert got.count() == 4
+
+
+def test_archive_that_breaks_off_late_has_no_records(spark):
+    # Made-up ratings, long enough for several pieces; one byte near the end of the packed data is changed.
+    lines = "userId,movieId,rating,timestamp\n" + "".join(f"{i},{i % 97},4.0,{1_000_000_000 + i * 7919 % 10_007}\n" for i in range(120_000))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("release-0001/movies.csv", MOVIES_B)
+        z.writestr("release-0001/ratings.csv", lines)
+    whole = buffer.getvalue()
+    damaged = bytearray(whole)
+    damaged[int(len(whole) * 0.95)] ^= 0xFF
+    when = datetime.datetime(2020, 1, 1)
+    table = spark.createDataFrame([("whole", when, len(whole), whole), ("damaged", when, len(whole), bytes(damaged))], ARCHIVES_SCHEMA)
+    found = {tuple(r) for r in archive_records(table).groupBy("path", "member", "unreadable").count().collect()}
+    assert found == {("whole", "movies.csv", False, 2), ("whole", "ratings.csv", False, 120_000), ("damaged", None, True, 1)}

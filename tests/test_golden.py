@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import block_scoring
 from marquee.operators.title_match import resolve_titles
 from marquee.plans import analytics, catalog, evaluation, model, recommend
 from marquee.sources import clean_ratings
@@ -145,12 +148,10 @@ PREDICTED = {
 }
 
 
-@pytest.mark.parametrize("path", ["block", "join"])
-def test_predicted_scores(fitted, path):
-    if path == "block":
-        scores = recommend.predict_scores(fitted)
-    else:
-        scores = recommend.join_scores(fitted, fitted.cells)
+@pytest.mark.parametrize("block_bytes", [1 << 20, 64])
+def test_predicted_scores(fitted, block_bytes, monkeypatch):
+    monkeypatch.setattr(block_scoring, "BLOCK_BYTES", block_bytes)
+    scores = recommend.predict_scores(replace(fitted, max_items=6))
     got = {(r.user_id, r.movie_id): r.predicted_score for r in scores.collect()}
     expected = {(u, m): v for u, d in PREDICTED.items() for m, v in d.items()}
     assert set(got) == set(expected)

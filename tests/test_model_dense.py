@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import block_scoring
 from marquee.operators.pairs import pair_products
 from marquee.plans import model, recommend
 from marquee.sources import RAW_RATINGS_SCHEMA, clean_ratings
@@ -58,7 +62,7 @@ def test_sparse_model_matches_dense(spark, seed):
                 assert got[(a, b)] == pytest.approx(sims[i, j], abs=1e-12)
             else:
                 assert (a, b) not in got
-    for scores in (recommend.predict_scores(fitted), recommend.join_scores(fitted, fitted.cells)):
+    for scores in (recommend.predict_scores(fitted), recommend.predict_scores(replace(fitted, max_items=None))):
         got_s = {(r.user_id, r.movie_id): (r.predicted_score, r.seen) for r in scores.collect()}
         expected = {
             (u, items[j]): (num[i, j] / den[i, j], bool(seen[i, j]))
@@ -71,16 +75,51 @@ def test_sparse_model_matches_dense(spark, seed):
             assert got_s[k][0] == pytest.approx(v, abs=1e-9) and got_s[k][1] == s
 
 
-def test_block_and_join_rankings_agree(spark):
-    rows = random_ratings(7, users=60, movies=30, rows=900)
-    ratings = clean_ratings(spark.createDataFrame(rows, RAW_RATINGS_SCHEMA))
-    fitted = model.fit_in_memory(ratings, min_ratings=5, max_items=1000)
-    block = recommend.top_unseen(fitted)
-    joined = recommend.join_top_unseen(fitted, fitted.cells)
-    def key(r):
-        return (r.user_id, r.rank, r.movie_id, round(r.predicted_score, 9))
+@pytest.mark.parametrize("items", [30, 2500])
+def test_rankings_of_large_models_equal_dense_products(spark, monkeypatch, items):
+    # 2,500 items need several column blocks of the size set here.
+    monkeypatch.setattr(block_scoring, "BLOCK_BYTES", 12_000_000 if items > 100 else 2_000)
+    assert block_scoring.column_blocks(items) > 2
+    rng = np.random.default_rng(items)
+    users = 40
+    cells = np.where(rng.random((users, items)) < 5 / items, rng.integers(1, 11, (users, items)) / 2, 0)
+    cells[0, 5:200] = rng.integers(1, 11, cells[0, 5:200].shape) / 2  # a very active user
+    norms = np.sqrt((cells**2).sum(axis=0))
+    norms[norms == 0] = 1
+    sims = cells.T @ cells / np.outer(norms, norms)
+    np.fill_diagonal(sims, 1.0)
+    table = lambda array, names: spark.createDataFrame(pd.DataFrame(dict(zip(names, (*np.nonzero(array), array[np.nonzero(array)])))))
+    fitted = model.ItemModel(
+        spark.range(items).withColumnRenamed("id", "movie_id"), table(cells, ["user_id", "movie_id", "rating"]), table(sims, ["movie_id", "other_id", "similarity"]), None
+    )
+    seen = cells > 0
+    den = seen @ sims
+    score = np.where((den > 0) & ~seen, cells @ sims / np.where(den > 0, den, 1), -np.inf)
+    expected = set()
+    for user in range(users):
+        order = np.lexsort((np.arange(items), -np.round(score[user], 9)))[:10]
+        expected |= {(user, rank, int(i)) for rank, i in enumerate(order, 1) if score[user, i] > -np.inf}
+    assert {(r.user_id, r.rank, r.movie_id) for r in recommend.top_unseen(fitted).collect()} == expected
 
-    assert sorted(map(key, block.collect())) == sorted(map(key, joined.collect()))
+
+def test_scores_of_given_pairs(spark):
+    ratings = clean_ratings(spark.createDataFrame(random_ratings(7, users=60, movies=30, rows=900), RAW_RATINGS_SCHEMA))
+    fitted = model.fit_in_memory(ratings, min_ratings=5, max_items=1000)
+    every = {(r.user_id, r.movie_id): r.predicted_score for r in recommend.predict_scores(fitted).collect()}
+    pairs = [(u, m) for u in range(0, 60, 7) for m in (0, 3, 29, 99)]
+    found = recommend.score_pairs(fitted, spark.createDataFrame(pairs + pairs[:3], "user_id long, movie_id long")).collect()
+    assert {(r.user_id, r.movie_id): r.predicted_score for r in found} == {pair: pytest.approx(every[pair]) for pair in pairs if pair in every}
+    assert len(found) == sum(pair in every for pair in pairs)
+
+
+@pytest.mark.parametrize("block_size", [2, 1000])
+def test_similarities_of_seeds_equal_the_full_model(spark, block_size):
+    ratings = clean_ratings(spark.createDataFrame(random_ratings(5), RAW_RATINGS_SCHEMA))
+    fitted = model.fit_in_memory(ratings, min_ratings=5)
+    seeds = spark.createDataFrame([(0,), (4,), (4,), (999,)], "movie_id long")
+    got = {(r.movie_id, r.other_id): r.similarity for r in model.seed_similarities(fitted.cells, seeds, block_size).collect()}
+    expected = {(r.movie_id, r.other_id): r.similarity for r in fitted.sims.collect() if r.movie_id in (0, 4) and r.movie_id != r.other_id}
+    assert got == {pair: pytest.approx(value) for pair, value in expected.items()}
 
 
 @pytest.mark.parametrize("block_size", [1, 2, 3, 1000])

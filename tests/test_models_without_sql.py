@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.cosine_join import nearest_by_cosine
 from marquee.plans import approx, evaluation, latent, model, recommend
 from marquee.sources import Tables
 
@@ -36,13 +40,22 @@ def test_als_beats_the_mean_on_held_out_ratings(spark, small_dir):
     assert row.rmse < baseline
 
 
-def test_approximate_neighbours_are_exact_cosines_with_useful_recall(spark, small_dir):
-    ratings = Tables(spark, small_dir).ratings()
-    approximate = approx.approx_similar_movies(ratings)
-    exact_model = model.fit_in_memory(ratings, max_items=None)
-    sims = exact_model.sims.withColumnRenamed("similarity", "exact")
-    joined = approximate.join(sims, ["movie_id", "other_id"], "left")
-    assert joined.where(F.col("exact").isNull() | (F.abs(F.col("exact") - F.col("similarity")) > 1e-9)).count() == 0
-    exact_top = recommend.join_similar_movies(exact_model).where(F.col("similarity") > 0)
-    found = exact_top.join(approximate.select("movie_id", "other_id"), ["movie_id", "other_id"], "left_semi").count()
-    assert found >= 0.3 * exact_top.count()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pruned_neighbours_equal_those_of_the_full_model(spark, data_dir, folder):
+    ratings = Tables(spark, os.path.join(data_dir, folder)).ratings()
+    found = {(r.movie_id, r.rank, r.other_id): r.similarity for r in approx.pruned_similar_movies(ratings).collect()}
+    full = recommend.join_similar_movies(model.fit_in_memory(ratings, max_items=None)).where(F.col("similarity") > 0)
+    expected = {(r.movie_id, r.rank, r.other_id): r.similarity for r in full.collect()}
+    assert found == {key: pytest.approx(value) for key, value in expected.items()}
+
+
+def test_neighbours_that_share_only_active_users(spark):
+    # Made-up cells: items 0 to 9 are linked by users 1 and 2 alone; users 3 to 30 link 20 and 21 as well.
+    cells = [(user, item, float(1 + (user * item) % 5)) for user in (1, 2) for item in (*range(10), 20, 21)]
+    cells += [(user, item, 4.0) for user in range(3, 31) for item in (20, 21)]
+    table = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
+    items = table.select("movie_id").distinct()
+    exact = model.ItemModel(items, table, model.cosine_similarities(table, items), None)
+    expected = {(r.movie_id, r.rank, r.other_id) for r in recommend.join_similar_movies(exact, 3).where("similarity > 0").collect()}
+    for n_active in (1, 2, 8):
+        assert {(r.movie_id, r.rank, r.other_id) for r in nearest_by_cosine(table, 3, n_active).collect()} == expected

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.operators.simhash import candidate_pairs
 from marquee.plans import latent
 
 
@@ -87,13 +86,6 @@ def test_release_recommendations_are_written_once(spark, small_dir):
     assert first.join(ratings, ["user_id", "movie_id"]).isEmpty()
 
 
-def test_candidate_pairs_do_not_depend_on_partitions(spark):
-    sigs = spark.range(300).select(F.col("id").alias("movie_id"), F.abs(F.xxhash64("id")).bitwiseAND((1 << 62) - 1).alias("sig"))
-    found = [{tuple(r) for r in candidate_pairs(sigs.repartition(n), permutations=2, window=3).collect()} for n in (1, 7)]
-    assert found[0] == found[1]
-    assert len(found[0]) > 300 * 3
-
-
 def test_ids_of_any_size_get_dense_keys(spark):
     ids = [-5, 7, 2**31, 2**40, 2**62]
     keys = latent.dense_keys(spark.createDataFrame([(i,) for i in ids * 2], "user_id long"), "user_id").collect()

@@ -106,9 +106,9 @@ def test_daily_counts_and_user_activity(spark, scratch, landing):
 def test_genre_stats(spark, scratch, landing, small_dir):
     out = os.path.join(scratch, "out")
     movies = Tables(spark, small_dir).movies()
-    run_twice(landing, lambda src: rs.start_genre_stats(spark, src, movies, f"{out}/g", f"{out}/ck"))
+    run_twice(landing, lambda src: rs.start_genre_stats(spark, src, f"{out}/g", f"{out}/ck"))
     want = analytics.genre_stats(movies, clean_ratings(all_raw(spark, landing)))
-    assert rows(rs.genre_stats_table(spark, f"{out}/g"), 6) == rows(want, 6)
+    assert rows(rs.genre_stats_table(spark, f"{out}/g", movies), 6) == rows(want, 6)
 
 
 def test_request_serving_answers_each_request_once(spark, scratch, small_dir):

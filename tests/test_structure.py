@@ -108,7 +108,6 @@ def test_plans_have_no_cartesian_products_or_row_udfs(spark, small_dir):
         "genre_stats": analytics.genre_stats(t.movies(), t.ratings()),
         "sims": fitted.sims,
         "similar": recommend.similar_movies(fitted),
-        "join_scores": recommend.join_scores(fitted, fitted.cells),
         "user_genre_affinity": analytics.user_genre_affinity(t.movies(), t.ratings()),
     }
     for name, df in frames.items():
@@ -124,27 +123,36 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert "PushedFilters: [IsNotNull(rating), In(rating" in text
 
 
-def test_skew_join_equals_plain_join(spark):
-    from marquee.operators.skew import skew_join
-
-    # Key 1 holds half of all facts; key 9 has no dimension row; null keys never match.
-    facts = spark.createDataFrame(
-        [(i, 1 if i % 2 == 0 else i % 7) for i in range(2000)] + [(5000, 9), (5001, None)], "fact_id long, movie_id long"
-    )
-    dim = spark.createDataFrame([(k, f"m{k}") for k in range(7)], "movie_id long, title string")
-    for how in ("inner", "left"):
-        got = sorted((tuple(r) for r in skew_join(facts, dim, "movie_id", how, hot_fraction=0.1).collect()), key=repr)
-        want = sorted((tuple(r) for r in facts.join(dim, "movie_id", how).collect()), key=repr)
-        assert got == want
-    assert "BroadcastHashJoin" in plan_text(skew_join(facts, dim, "movie_id"))
+def test_ratings_are_read_once_and_a_hot_movie_is_split(spark):
+    # Half of all made-up ratings are of movie 1.
+    spark.range(200_000).selectExpr("id AS user_id", "IF(id % 2 = 0, 1, id % 500) AS movie_id", "4.0D AS rating", "TIMESTAMP_SECONDS(id) AS rated_at").createOrReplaceTempView("hot_ratings")
+    ratings = spark.table("hot_ratings").repartition(8)
+    movies = spark.range(500).selectExpr("id AS movie_id", "CONCAT('m', id) AS title", "'Drama' AS genres")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = analytics.ratings_with_movies(movies, ratings)
+        assert len(joined.collect()) == 200_000
+        text = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in text
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("Range (0, 200000") == 1
 
 
 def test_scoring_shuffles_cells_once_by_user(spark, small_dir):
-    from marquee.operators.block_scoring import block_top_unseen, broadcast_similarity
+    from marquee.operators.block_scoring import block_top
 
     fitted = model.fit_in_memory(Tables(spark, small_dir).ratings())
-    bc = broadcast_similarity(spark, fitted.sims, fitted.max_items)
-    text = plan_text(block_top_unseen(fitted.cells.select("user_id", "movie_id", "rating"), bc, 10))
+    text = plan_text(block_top(fitted.cells.select("user_id", "movie_id", "rating"), fitted.sims, fitted.max_items, 10))
     scoring = text.split("MapInPandas")[1]
     assert "hashpartitioning(user_id" in scoring
 
