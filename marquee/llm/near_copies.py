@@ -8,8 +8,9 @@ how common an n-gram is comes from a sketch of counts over all documents.
 
 Large groups of near copies would give a quadratic number of pairs.  So each n-gram's classes
 are first compared with one pivot, and what is linked joins one group.  Only classes outside
-the pivot's group are then compared with all others under that n-gram.  No link between
-different groups is lost, and pairs inside a group are never listed.
+the pivot's group are then compared with all others under that n-gram.  Where these are many,
+parity bits tell most of them apart before a pair is formed.  No link between different groups is
+lost, and pairs inside a group are never listed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SLOTS, BLOCK = 1 << 24, 1 << 18
 MOST_SHARED = 6
 #: Parity bits of a set, in 64-bit words.  More bits tell sets apart that are just too different.
 PARITY_WORDS = 8
+#: Under an n-gram with so many classes outside its pivot's group, pairs are told apart before they are formed.
+CROWDED = 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,14 @@ class Similarity:
         """Whether sets of sizes ``a`` and ``b`` with ``shared`` common n-grams are linked."""
         return 100 * shared >= self.percent * (a + b - shared)
 
+    def told_apart(self, a: Column, b: Column, sizes: Column) -> Column:
+        """Whether parity bits ``a`` and ``b`` of sets with ``sizes`` n-grams together show that they are not linked.
+
+        Twice the shared n-grams is at most ``sizes`` less the differing bits, twice the union at least both added.
+        """
+        differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_WORDS)), F.lit(0))
+        return (100 + self.percent) * differing > (100 - self.percent) * sizes
+
 
 def ngram_set(text: str | None, words: int):
     """Sorted distinct hashes of the text's n-grams in lower case (A-Z only).
@@ -209,14 +220,19 @@ def candidates(pairs: DataFrame, rule: Similarity) -> DataFrame:
     return counted.where("found >= needed").select("a", "b")
 
 
+def with_groups(filed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``gram, x, x_group, x_outside``: each entry with its class's group, and whether that is another one than the pivot's."""
+    own, of_pivot = groups.select("class", "group"), groups.select(F.col("class").alias("pivot_class"), F.col("group").alias("pivot_group"))
+    entries = filed.select("gram", F.struct("class", "size", "at", "share").alias("x"), "class", F.col("pivot.class").alias("pivot_class"))
+    group, pivot_group = F.coalesce("group", "class"), F.coalesce("pivot_group", "pivot_class")
+    return entries.join(own, "class", "left").join(of_pivot, "pivot_class", "left").select("gram", "x", group.alias("x_group"), (group != pivot_group).alias("x_outside"))
+
+
 def near_parity(pairs: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     """The ``pairs`` that are not told apart by their parity bits."""
     known = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first(F.struct("parity", "n_ngrams")).alias("of"))
     both = pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b")
-    differing = sum((F.bit_count(F.col("of_a.parity")[i].bitwiseXOR(F.col("of_b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    sizes = F.col("of_a.n_ngrams") + F.col("of_b.n_ngrams")
-    # Twice the shared n-grams is at most ``sizes - differing``, twice the union at least ``sizes + differing``.
-    return both.where((100 + rule.percent) * differing <= (100 - rule.percent) * sizes).select("a", "b")
+    return both.where(~rule.told_apart(F.col("of_a.parity"), F.col("of_b.parity"), F.col("of_a.n_ngrams") + F.col("of_b.n_ngrams"))).select("a", "b")
 
 
 def verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, rule: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -268,14 +284,20 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     links = verified(docs, rows, candidates(with_pivot, rule), rule, id_col, text_col)
     groups = grouped_classes(links)
 
-    own, of_pivot = groups.select("class", "group"), groups.select(F.col("class").alias("pivot_class"), F.col("group").alias("pivot_group"))
-    entries = filed.select("gram", F.struct("class", "size", "at", "share").alias("x"), "class", F.col("pivot.class").alias("pivot_class"))
-    labelled = entries.join(own, "class", "left").join(of_pivot, "pivot_class", "left").select(
-        "gram", "x", F.coalesce("group", "class").alias("x_group"), (F.coalesce("group", "class") != F.coalesce("pivot_group", "pivot_class")).alias("x_outside")
-    )
-    others = labelled.toDF("gram", "y", "y_group", "y_outside")
-    across = labelled.where("x_outside").join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)")
-    near = near_parity(candidates(across.select("x", "y"), rule), rows, rule)
+    labelled = with_groups(filed, groups)
+    crowded = kept(labelled.where("x_outside").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= CROWDED).select("gram"), "crowded_ngrams")
+    parities = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("x_parity"))
+    few = labelled.join(crowded, "gram", "left_anti").withColumn("x_parity", F.lit(None).cast("array<long>"))
+    many = labelled.join(crowded, "gram", "left_semi").withColumn("class", F.col("x.class")).join(parities, "class").drop("class")
+
+    def across(entries: DataFrame, far: Column) -> DataFrame:
+        others = entries.toDF("gram", "y", "y_group", "y_outside", "y_parity")
+        met = entries.where("x_outside").join(others, "gram").where("x_group != y_group and (not y_outside or x.class < y.class)")
+        return met.where(~far).select("x", "y")
+
+    told_apart = rule.told_apart(F.col("x_parity"), F.col("y_parity"), F.col("x.size") + F.col("y.size"))
+    pairs = across(few, F.lit(False)).union(across(many, told_apart))
+    near = near_parity(candidates(pairs, rule), rows, rule)
     more = verified(docs, rows, near, rule, id_col, text_col)
     if not more.isEmpty():
         groups = grouped_classes(links.union(more))
