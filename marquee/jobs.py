@@ -174,6 +174,11 @@ def rating_activity_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rating_activity_by_year(Tables(spark, folder).ratings())
 
 
+def user_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who first rated in a month, how many still rate one, two or more months later."""
+    return analytics.user_retention(Tables(spark, folder).ratings())
+
+
 def ratings_with_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings joined to their catalog rows (orphans and unrated movies drop out)."""
     t = Tables(spark, folder)
@@ -429,6 +434,11 @@ def compare_recommenders_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.compare_recommenders(held, m, Tables(spark, folder).movies())
 
 
+def niche_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """From the most to the least rated tenth of the model: shares of ratings and of recommendations."""
+    return evaluation.niche_discovery(default_model(spark, folder))
+
+
 def holdout_rating_error_job(spark: SparkSession, folder: str) -> DataFrame:
     """Leave-last-out RMSE and MAE of the predicted rating."""
     held, m = _holdout(spark, folder)
@@ -509,6 +519,14 @@ def merge_archive_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.commit(merged).select("movie_id", "title", "genres", "source_path")
 
 
+def catalog_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each movie's title and genres over the release archives, written as a table; rejects are quarantined."""
+    records = _archive_records(spark, folder)
+    out = job_folder(spark, "catalog_history")
+    _written(archives.archive_quarantine(records).where(F.col("member").isNull() | (F.col("member") == "movies.csv")), f"{out}/quarantine")
+    return _written(archives.catalog_history(records), f"{out}/history")
+
+
 # --- streaming ---------------------------------------------------------------------------
 #
 # Each streaming job reads its input table as a stream of arriving files, runs

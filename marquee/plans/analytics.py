@@ -184,6 +184,22 @@ def rating_activity_by_year(ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """Per month of first rating and months since: users of that cohort who rated in that later month, and their share.
+
+    Months are calendar months in UTC.  Ratings without a known time (null, or the epoch's first second) are left out.
+    """
+    known = ratings.where(F.unix_seconds("rated_at") != 0)
+    months = known.select("user_id", F.trunc(_utc_date("rated_at"), "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))  # a row per user and month
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = months.withColumn("cohort_month", cohort).groupBy("cohort_month", later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    users = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_users", users).select(
+        "cohort_month", "months_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
 # --- catalog joins ----------------------------------------------------------------
 
 
@@ -489,3 +505,16 @@ SELECT (SELECT count(*) FROM movies) AS n_movies,
        (SELECT count(*) FROM valid WHERE movie_id IN (SELECT movie_id FROM items)) AS n_model_ratings,
        (SELECT count(*) FROM movies WHERE movie_id IN (SELECT movie_id FROM items)) AS n_model_catalog
 """
+
+USER_RETENTION_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+m AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month
+    FROM valid WHERE rated_at IS NOT NULL AND epoch(rated_at) <> 0
+),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       any_value(cohort_users) AS cohort_users, count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM m JOIN c USING (user_id) JOIN n USING (cohort_month) GROUP BY 1, 2
+"""

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,6 +251,20 @@ def latest_records(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("movie_id").agg(winner.alias("_w")).select("movie_id", "_w.*")
 
 
+def catalog_history(records: DataFrame) -> DataFrame:
+    """Every version of each movie's title and genres: ``movie_id, title, genres, valid_from, valid_to`` (null: still valid).
+
+    A version starts with the first release that lists the movie, or lists it otherwise than the
+    release before.  Of releases with the same time the greatest path counts.
+    """
+    rows = archive_movies(records, with_source=True)
+    latest = F.max_by(F.struct("title", "genres"), F.struct("path", "record_number")).alias("now")
+    releases = rows.groupBy("movie_id", "modified_at").agg(latest)
+    in_time = Window.partitionBy("movie_id").orderBy("modified_at")  # a row per movie and release
+    opened = releases.withColumn("before", F.lag("now").over(in_time)).where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
+    return opened.select("movie_id", "now.title", "now.genres", F.col("modified_at").alias("valid_from"), F.lead("modified_at").over(in_time).alias("valid_to"))
+
+
 def merge_catalog(current: DataFrame | None, records: DataFrame) -> DataFrame:
     """Upsert well-formed catalog records into the current catalog; the latest release wins.
 

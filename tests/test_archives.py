@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.sources import ARCHIVES_SCHEMA
-from marquee.sources.archives import archive_movies, archive_quarantine, archive_ratings, archive_records, merge_catalog
+from marquee.sources.archives import archive_movies, archive_quarantine, archive_ratings, archive_records, catalog_history, merge_catalog
 
 MOVIES_A = (
     "﻿movieId,title,genres\r\n"
@@ -148,3 +148,19 @@ def test_archive_that_breaks_off_late_has_no_records(spark):
     table = spark.createDataFrame([("whole", when, len(whole), whole), ("damaged", when, len(whole), bytes(damaged))], ARCHIVES_SCHEMA)
     found = {tuple(r) for r in archive_records(table).groupBy("path", "member", "unreadable").count().collect()}
     assert found == {("whole", "movies.csv", False, 2), ("whole", "ratings.csv", False, 120_000), ("damaged", None, True, 1)}
+
+
+def test_catalog_history_opens_a_version_for_each_change(spark):
+    day = lambda n: datetime.datetime(2020, 1, n)
+    listed = {  # made-up releases: path, time, records
+        "a": (1, "1,One,Drama\n2,Two,\n"), "b": (2, "1,One,Drama\n2,Two,War\n"), "c": (3, "2,Two,\n3,Three,War\n"), "d": (3, "1,ONE,Drama\n2,Two,Drama\n")
+    }
+    rows = [(path, day(n), 1, zipped({"r/movies.csv": "movieId,title,genres\n" + text})) for path, (n, text) in listed.items()]
+    table = spark.createDataFrame(rows + rows[1:2], ARCHIVES_SCHEMA)
+    records = archive_records(table)
+    history = {tuple(r) for r in catalog_history(records).collect()}
+    assert history == {
+        (1, "One", "Drama", day(1), day(3)), (1, "ONE", "Drama", day(3), None),
+        (2, "Two", None, day(1), day(2)), (2, "Two", "War", day(2), day(3)), (2, "Two", "Drama", day(3), None), (3, "Three", "War", day(3), None),
+    }
+    assert {r[:3] for r in history if r[4] is None} == {tuple(r) for r in merge_catalog(None, records).select("movie_id", "title", "genres").collect()}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.plans import latent
+from marquee.plans import latent, recommend
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,16 @@ def test_ids_of_any_size_get_dense_keys(spark):
     ids = [-5, 7, 2**31, 2**40, 2**62]
     keys = latent.dense_keys(spark.createDataFrame([(i,) for i in ids * 2], "user_id long"), "user_id").collect()
     assert sorted(r.user_id for r in keys) == ids and sorted(r.user_id_key for r in keys) == list(range(5))
+
+
+def test_bands_of_popularity_add_up(spark, small_dir):
+    fitted = jobs.default_model(spark, small_dir)
+    lists = [r.movie_id for r in recommend.top_unseen(fitted).collect()]
+    items = fitted.items.collect()
+    found = {r.popularity_band: r for r in jobs.niche_discovery_job(spark, small_dir).collect()}
+    for band, row in found.items():
+        own = {r.movie_id: r.rating_count for r in items if -(-10 * r.item_rank // len(items)) == band}
+        assert (row.n_movies, row.n_recommended) == (len(own), len(own.keys() & set(lists)))
+        assert row.rating_share == pytest.approx(sum(own.values()) / sum(r.rating_count for r in items))
+        assert row.recommendation_share == pytest.approx(sum(i in own for i in lists) / len(lists))
+    assert sum(r.n_movies for r in found.values()) == len(items)
