@@ -78,7 +78,7 @@ def repeated_window_words(hashes: Column) -> Column:
 
     def count(windows: Column, span: Column) -> Column:
         full = lambda p: F.get(windows, F.pmod(p, span).cast("int"))
-        same = lambda p, q: F.coalesce((p - F.pmod(p, span) == q - F.pmod(q, span)) & (full(p) == full(q)), F.lit(False))
+        same = lambda p, q: F.coalesce((p.bitwiseXOR(q) < span) & (full(p) == full(q)), F.lit(False))
         order = F.sort_array(F.transform(windows, lambda h, i: h - F.pmod(h, span) + i))
         again = _let(order, lambda o: F.filter(o, lambda p, i: same(p, F.get(o, i + 1)) | same(p, F.get(o, i - 1))))
         return covered(F.sort_array(F.transform(again, lambda p: F.pmod(p, span))))
@@ -180,7 +180,9 @@ def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_i
     Texts without words have no row.
     ``row`` is a hash of id and text; identical rows give one.
     """
-    grams = docs.select(row_hash(id_col, text_col), F.explode(ngrams(word_numbers(F.col(text_col)), ratios.buckets)).alias("gram"))
+    # Two steps, or each text would be hashed again for every one of its n-grams.
+    texts = docs.select(row_hash(id_col, text_col), ngrams(word_numbers(F.col(text_col)), ratios.buckets).alias("grams"))
+    grams = texts.select("row", F.explode("grams").alias("gram"))
     known = grams.join(F.broadcast(ratios.frequent.withColumnRenamed("ratio", "known")), "gram", "left")
     # What is known adds up to one line per text before the shuffle; its key is the text, which matches no word.
     key = F.when(F.col("known").isNull(), F.col("gram")).otherwise(F.col("row").bitwiseAND(F.lit(-2)))
