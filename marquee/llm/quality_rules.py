@@ -8,8 +8,8 @@ the ratio of a document's most untypical word is judged too.  The longer a text,
 lowest ratio; thresholds are therefore taken from trusted documents of about the same length.
 
 Words have counts of their own, in a table that grows with the vocabulary.  Pairs share buckets,
-whose number grows with the corpus.  The ratios of the most frequent words and of all buckets are
-broadcast; only the other words are joined to the table.
+whose number grows with the corpus.  The ratios of the most frequent words are broadcast; only the
+other words are joined to the table.  Those of all buckets are one array, read by position.
 
 Everything runs as DataFrame operations and SQL expressions.
 """
@@ -115,14 +115,21 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return counted.withColumns({"n_words": F.size("words").cast("long"), "n_repeat_words": repeated_window_words(F.col("words"))})
 
 
-def ngrams(words: Column, buckets: int) -> Column:
-    """The different n-grams of a text, given its word hashes.
+def distinct_words(words: Column) -> Column:
+    """The different words of a text, given its word hashes, as odd numbers."""
+    return F.transform(F.array_distinct(words), lambda h: h.bitwiseOR(F.lit(1)))
 
-    Odd numbers are words.  Even ones are twice the bucket of a pair of neighbours.
-    """
+
+def distinct_pairs(words: Column, buckets: int) -> Column:
+    """The different buckets of a text's pairs of neighbours, given its word hashes, as even numbers: twice the bucket."""
     bucket = lambda h, after: F.shiftleft(F.pmod(h.bitwiseXOR(F.shiftright(after, 1)), F.lit(buckets)), 1)
-    pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), bucket)
-    return _let(words, lambda w: F.concat(F.transform(F.array_distinct(w), lambda h: h.bitwiseOR(F.lit(1))), F.array_distinct(pairs(w))))
+    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), bucket))
+
+
+def ngrams(words: Column, buckets: int) -> Column:
+    """The different n-grams of a text, given its word hashes: words and buckets of pairs."""
+    return F.concat(distinct_words(words), distinct_pairs(words, buckets))
 
 
 def _is_word(gram: Column) -> Column:
@@ -134,12 +141,13 @@ class NgramRatios:
     """``log(p_trusted / p_corpus)`` of every n-gram, in units of ``UNIT``.
 
     ``table`` has ``gram`` and ``ratio`` of the words that two or more documents share, ``frequent``
-    those of the most frequent words (``FREQUENT`` at most) and of all buckets.  ``unseen`` is the
-    ratio of all other words.
+    those of the most frequent words (``FREQUENT`` at most).  ``unseen`` is the ratio of all other
+    words.  ``pairs`` is one row with the array of all buckets' ratios.
     """
 
     table: DataFrame
     frequent: DataFrame
+    pairs: DataFrame
     buckets: int
     unseen: int
 
@@ -156,7 +164,8 @@ def ngram_ratios(corpus: DataFrame, trusted: DataFrame) -> NgramRatios:
     marked = corpus.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
     size = marked.agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).first()
     buckets = 1 << math.ceil(math.log2(PAIR_BUCKETS * math.sqrt(size.raw + 1)))
-    grams = marked.select(F.explode(ngrams(word_numbers(F.col("text")), buckets)).alias("gram"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+    texts = marked.select(word_numbers(F.col("text")).alias("words"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
+    grams = texts.select(F.explode(ngrams(F.col("words"), buckets)).alias("gram"), "trusted")
     shift = math.log(size.raw + 1) - math.log(size.good + 1)
     ratio = F.round((F.log(F.col("good") + 1) - F.log(F.col("raw") + 1) + F.lit(shift)) / F.lit(UNIT)).cast("int")
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good"))
@@ -170,8 +179,11 @@ def ngram_ratios(corpus: DataFrame, trusted: DataFrame) -> NgramRatios:
         if room < 0:
             break
         least = row.step
-    frequent = words.where(step >= least).union(pairs).select("gram", "ratio")
-    return NgramRatios(words.select("gram", "ratio"), frequent, buckets, round((shift - math.log(2)) / UNIT))
+    frequent = words.where(step >= least).select("gram", "ratio")
+    every_bucket = spark.range(buckets).join(pairs.select(F.shiftright("gram", 1).alias("id"), "ratio"), "id", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("id", F.coalesce("ratio", F.lit(0)).alias("ratio"))))
+    by_bucket = kept(every_bucket.agg(in_order.alias("found")).select(F.col("found.ratio").alias("ratios")), "pair_ratios")
+    return NgramRatios(words.select("gram", "ratio"), frequent, by_bucket, buckets, round((shift - math.log(2)) / UNIT))
 
 
 def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,25 +192,37 @@ def likelihood_scores(docs: DataFrame, ratios: NgramRatios, id_col: str = "doc_i
     Texts without words have no row.
     ``row`` is a hash of id and text; identical rows give one.
     """
-    # Two steps, or each text would be hashed again for every one of its n-grams.
-    texts = docs.select(row_hash(id_col, text_col), ngrams(word_numbers(F.col(text_col)), ratios.buckets).alias("grams"))
-    grams = texts.select("row", F.explode("grams").alias("gram"))
+    def pair_sum(found: Column) -> Column:
+        add = lambda total, pair: total + F.get(found, F.shiftright(pair, 1).cast("int"))
+        return _let(F.col("pairs"), lambda pairs: F.struct(F.aggregate(pairs, F.lit(0).cast("long"), add).alias("total"), F.size(pairs).alias("n")))
+
+    # In steps, or each text would be hashed again for every one of its words.  ``ratios`` and ``pairs``
+    # are used once, so that Spark puts them in place and never copies the array of ratios into a row.
+    texts = docs.select(row_hash(id_col, text_col), word_numbers(F.col(text_col)).alias("words"))
+    texts = texts.select("row", distinct_words(F.col("words")).alias("words"), distinct_pairs(F.col("words"), ratios.buckets).alias("pairs"))
+    texts = texts.withColumn("ratios", ratios.pairs.scalar()).select("row", "words", _let(F.col("ratios"), pair_sum).alias("pairs"))
+    texts = texts.select("row", "words", F.col("pairs.total").alias("pair_total"), F.col("pairs.n").alias("n_pairs"))
+    grams = texts.select("row", "pair_total", "n_pairs", F.posexplode("words").alias("at", "gram"))
     known = grams.join(F.broadcast(ratios.frequent.withColumnRenamed("ratio", "known")), "gram", "left")
     # What is known adds up to one line per text before the shuffle; its key is the text, which matches no word.
     key = F.when(F.col("known").isNull(), F.col("gram")).otherwise(F.col("row").bitwiseAND(F.lit(-2)))
-    lowest = F.min(F.when(_is_word(F.col("gram")), F.col("known")))
-    sums = known.groupBy("row", key.alias("gram")).agg(F.sum("known").alias("total"), lowest.alias("lowest"), F.count(F.lit(1)).alias("n"))
+    once = [F.sum(F.when(F.col("at") == 0, F.col(name)).otherwise(0)).alias(name) for name in ("pair_total", "n_pairs")]
+    sums = known.groupBy("row", key.alias("gram")).agg(F.sum("known").alias("total"), F.min("known").alias("lowest"), F.count(F.lit(1)).alias("n"), *once)
     found = sums.join(ratios.table, "gram", "left")
     ratio = F.when(_is_word(F.col("gram")), F.coalesce("ratio", F.lit(ratios.unseen)))
-    total = F.sum(F.coalesce("total", ratio * F.col("n")))
-    return found.groupBy("row").agg((total / F.sum("n") * F.lit(UNIT)).alias("score"), (F.min(F.coalesce(ratio, "lowest")) * F.lit(UNIT)).alias("lowest"), F.sum("n").alias("n"))
+    total, n = F.sum(F.coalesce("total", ratio * F.col("n")) + F.col("pair_total")), F.sum(F.col("n") + F.col("n_pairs"))
+    return found.groupBy("row").agg((total / n * F.lit(UNIT)).alias("score"), (F.min(F.coalesce(ratio, "lowest")) * F.lit(UNIT)).alias("lowest"), n.alias("n"))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What judging needs: the log ratio of each n-gram, and the least mean and single-word ratio to keep, by length."""
+    """What judging needs: the log ratio of each n-gram, and the least mean and single-word ratio to keep, by length.
+
+    ``scores`` are the likelihood scores of the documents that it was fitted on.
+    """
 
     ratios: NgramRatios
+    scores: DataFrame
     thresholds: list[float]
     word_thresholds: list[float]
 
@@ -217,11 +241,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
     half = lambda i: good.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == i)
     ratios = ngram_ratios(docs, half(0))
-    held_out = likelihood_scores(docs.join(half(1), "doc_id", "left_semi"), ratios)
+    scores = kept(likelihood_scores(docs, ratios), "likelihood_scores")
+    held_out = scores.join(docs.select("doc_id", row_hash("doc_id", "text")).join(half(1), "doc_id").select("row").distinct(), "row")
     names = ("score", "lowest")
     least = held_out.groupBy(_length(F.col("n")).alias("length")).agg(*(F.percentile_approx(name, TRUSTED_BELOW, 10_000).alias(name) for name in names)).collect()
     thresholds = ([{row.length: row[name] for row in least}.get(i, min((row[name] for row in least), default=-math.inf)) for i in range(LENGTHS)] for name in names)
-    return QualityModel(ratios, *thresholds)
+    return QualityModel(ratios, scores, *thresholds)
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -234,25 +259,29 @@ def _score_passes(model: QualityModel) -> Column:
     return F.coalesce((F.col("score") >= least(model.thresholds)) & (F.col("lowest") >= least(model.word_thresholds)), F.lit(False))
 
 
-def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Counts, ``base_failed``, ``score``, ``lowest`` and ``kept`` for every row of ``docs``."""
-    counted = text_counts(docs).drop("words").join(likelihood_scores(docs, model.ratios), "row", "left").drop("row")
+def judge_quality(docs: DataFrame, model: QualityModel, scores: DataFrame | None = None) -> DataFrame:
+    """Counts, ``base_failed``, ``score``, ``lowest`` and ``kept`` for every row of ``docs``.
+
+    ``scores`` saves scoring documents again whose scores are known, such as ``model.scores``.
+    """
+    counted = text_counts(docs).drop("words").join(scores or likelihood_scores(docs, model.ratios), "row", "left").drop("row")
     judged = counted.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
     return judged.withColumn("kept", ~F.col("base_failed") & _score_passes(model))
 
 
-def good_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def good_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", scores: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     words = F.col("words")
     packed = docs.select(F.struct("*").alias("doc"), row_hash(id_col, text_col), word_numbers(F.col(text_col)).alias("words"))  # so that no names clash
     sound = packed.where(~_base_failed(F.size(words), repeated_window_words(words))).select("doc", "row")
-    passing = likelihood_scores(docs, model.ratios, id_col, text_col).where(_score_passes(model)).select("row")
+    passing = (scores or likelihood_scores(docs, model.ratios, id_col, text_col)).where(_score_passes(model)).select("row")
     return sound.join(passing, "row", "left_semi").select("doc.*")
 
 
 def quality_report(spark, folder: str) -> DataFrame:
     """Counts and verdict for every one of ``documents``, with ``labels`` naming trusted ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    judged = judge_quality(docs, fit_quality(docs, read_table(spark, folder, "labels")))
+    model = fit_quality(docs, read_table(spark, folder, "labels"))
+    judged = judge_quality(docs, model, model.scores)
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
     return judged.select(*names)
