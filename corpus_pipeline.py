@@ -24,7 +24,8 @@ NEAR_COPY = Similarity(words=5, percent=80)
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; ``labels`` name the trusted ones."""
-    return good_documents(docs, fit_quality(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    return good_documents(docs, model, scores=model.scores)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
