@@ -69,10 +69,10 @@ def unframe(record: bytes) -> bytes:
 
 
 def _open_store(uri: str):
-    """File system and path of a location, local or remote."""
+    """File system and path of a location, local or remote; ``s3a://``, as Spark writes it, means ``s3://``."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a://") else uri)
 
 
 def write_token_records(docs: DataFrame, tokenizer: WordTokenizer, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

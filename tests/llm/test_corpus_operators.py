@@ -187,6 +187,11 @@ def test_most_rows_keep_their_shard_when_one_is_added(spark):
     assert sum(before[i] == after[i] for i in before) > 10_000
 
 
+def test_record_folders_may_be_named_as_spark_does():
+    store, path = token_records._open_store("s3a://made-up-bucket/records?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "made-up-bucket/records")
+
+
 def test_token_records_round_trip(docs, expected_ids, empty, tokenizer, scratch):
     manifest = token_records.write_token_records(docs, tokenizer, scratch)
     rows = sorted(token_records.read_token_records(manifest, scratch).collect(), key=lambda r: r.doc_id)
