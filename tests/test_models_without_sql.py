@@ -59,3 +59,13 @@ def test_neighbours_that_share_only_active_users(spark):
     expected = {(r.movie_id, r.rank, r.other_id) for r in recommend.join_similar_movies(exact, 3).where("similarity > 0").collect()}
     for n_active in (1, 2, 8):
         assert {(r.movie_id, r.rank, r.other_id) for r in nearest_by_cosine(table, 3, n_active).collect()} == expected
+
+
+def test_latent_model_learns_from_a_written_table(spark, small_dir, monkeypatch):
+    seen = []
+    fit = latent.ALS.fit
+    monkeypatch.setattr(latent.ALS, "fit", lambda als, table: seen.append((als.getCheckpointInterval(), table)) or fit(als, table))
+    latent.als_holdout(Tables(spark, small_dir).ratings())
+    rounds, table = seen[0]
+    assert rounds < 10
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
