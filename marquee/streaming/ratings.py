@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions import genre_list
 from marquee.sources import RAW_RATINGS_SCHEMA, clean_ratings, ratings_rejects
 from marquee.sources.versioned import VersionedTable
-from marquee.streaming.common import FileSource, UpsertByKey, run_available
+from marquee.streaming.common import FileSource, UpsertByKey, WriteBatch, read_batches, run_available
 
 
 def _utc_day(ts: str) -> F.Column:
@@ -84,17 +84,18 @@ def start_user_activity(spark: SparkSession, source: FileSource, table_path: str
 
 
 def start_daily_rating_counts(spark: SparkSession, source: FileSource, table_path: str, checkpoint: str) -> list[StreamingQuery]:
-    """Per UTC day: ratings and their sum in one query, distinct users in another.
+    """Per UTC day: ratings and their sum in one query, the users who rated in another.
 
-    Distinct users are counted exactly by de-duplicating (day, user) pairs in
-    the state store and counting first occurrences per day.  Rows without a
-    time are left out; late rows go to their own day.
+    The totals are running state, one row per day.  Pairs of day and user are nearly as many as
+    ratings, too many to keep as state: each batch writes its own, and
+    :func:`daily_rating_counts_table` counts the distinct ones.  Rows without a time are left
+    out; late rows go to their own day.
     """
     valid = _valid_stream(spark, source).where(F.col("rated_at").isNotNull()).select(
         _utc_day("rated_at").alias("day"), "user_id", "rating"
     )
     totals = valid.groupBy("day").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-    users = valid.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("n_users"))
+    day_users = WriteBatch(f"{table_path}/day_users")
     q1 = (
         totals.writeStream.outputMode("update")
         .foreachBatch(UpsertByKey(VersionedTable(spark, f"{table_path}/totals"), ["day"]))
@@ -103,9 +104,9 @@ def start_daily_rating_counts(spark: SparkSession, source: FileSource, table_pat
         .start()
     )
     q2 = (
-        users.writeStream.outputMode("update")
-        .foreachBatch(UpsertByKey(VersionedTable(spark, f"{table_path}/users"), ["day"]))
-        .option("checkpointLocation", f"{checkpoint}/users")
+        valid.select("day", "user_id")
+        .writeStream.foreachBatch(lambda batch, batch_id: day_users(batch.distinct(), batch_id))
+        .option("checkpointLocation", f"{checkpoint}/day_users")
         .trigger(availableNow=True)
         .start()
     )
@@ -115,9 +116,10 @@ def start_daily_rating_counts(spark: SparkSession, source: FileSource, table_pat
 def daily_rating_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The published per-day table: ``day, n_ratings, n_users, avg_rating``."""
     totals = VersionedTable(spark, f"{table_path}/totals").current()
-    users = VersionedTable(spark, f"{table_path}/users").current()
-    if totals is None or users is None:
+    if totals is None:
         return spark.createDataFrame([], "day date, n_ratings bigint, n_users bigint, avg_rating double")
+    day_users = read_batches(spark, f"{table_path}/day_users", "day date, user_id bigint").distinct()
+    users = day_users.groupBy("day").agg(F.count(F.lit(1)).alias("n_users"))
     return totals.join(users, "day").select(
         "day", "n_ratings", "n_users", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating")
     )

@@ -155,3 +155,12 @@ def test_archive_stream_matches_batch_ingest(spark, scratch, small_dir):
     got_q = read_batches(spark, f"{out}/q", "path string, member string, record_number bigint, reason string")
     assert rows(got_r.select("path", "user_id", "movie_id", "rating", "rated_at")) == rows(archive_ratings(records))
     assert rows(got_q.select("path", "member", "record_number", "reason")) == rows(archive_quarantine(records))
+
+
+def test_daily_counts_keep_one_row_of_state_a_day(spark, scratch, landing):
+    folder, first, _ = landing
+    land(folder, first, 1, 0)
+    queries = rs.start_daily_rating_counts(spark, FileSource(folder), os.path.join(scratch, "d"), os.path.join(scratch, "ck"))
+    run_available(queries)
+    kept = sum(state.numRowsTotal for query in queries for state in query.lastProgress.stateOperators)
+    assert kept == rs.daily_rating_counts_table(spark, os.path.join(scratch, "d")).count()
