@@ -170,3 +170,19 @@ def test_movie_stats_is_one_shuffle(spark, small_dir):
     text = plan_text(analytics.movie_stats(Tables(spark, small_dir).ratings()))
     head = text.split("\n\n(1)")[0]
     assert head.count("Exchange") == 1
+
+
+def test_ratings_meet_the_held_out_picks_once(spark, small_dir, scratch):
+    from marquee.plans import evaluation
+
+    _, fitted = evaluation.holdout_model(Tables(spark, small_dir).ratings(), os.path.join(scratch, "holdout"))
+    split = spark.read.parquet(os.path.join(scratch, "holdout", "split"))
+    assert split.where("NOT held").join(fitted.items, "movie_id", "left_semi").select("user_id", "movie_id").distinct().count() == fitted.cells.count()
+
+
+def test_capped_model_deals_cells_once(spark, small_dir):
+    from marquee.operators.pairs import pair_products, small_pair_products
+
+    cells = model.fit_in_memory(Tables(spark, small_dir).ratings()).cells.localCheckpoint()
+    rounded = lambda products: {(r.item_a, r.item_b): round(r.dot, 6) for r in products.collect()}
+    assert rounded(small_pair_products(cells)) == rounded(pair_products(cells))
