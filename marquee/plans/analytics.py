@@ -226,18 +226,15 @@ def genre_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per (user, genre): count and mean of the user's ratings of that genre, and its share.
 
-    ``share`` divides by the user's valid ratings of catalog movies.  Ratings are
-    first reduced to one row per (user, movie).
+    ``share`` divides by the user's valid ratings of catalog movies.  Ratings are dealt by
+    user before they are repeated for each genre, and everything after that stays in place.
     """
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("c"), F.sum("rating").alias("s"))
-    catalog = movies.select("movie_id", F.array_distinct(genre_list("genres")).alias("g"))
-    joined = per_pair.join(catalog, "movie_id")
+    rated = ratings.select("user_id", "movie_id", "rating").join(movies.select("movie_id", "genres"), "movie_id")
+    by_user = rated.select("user_id", "rating", "genres").repartition("user_id")
+    genres = F.coalesce(F.array_distinct(genre_list("genres")), F.array().cast("array<string>"))
     # A null genre marks the user's total over all catalog movies.
-    rows = joined.select(
-        "user_id", "c", "s",
-        F.explode(F.concat(F.coalesce("g", F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))).alias("genre"),
-    )
-    per_genre = rows.groupBy("user_id", "genre").agg(F.sum("c").alias("n_ratings"), F.sum("s").alias("s"))
+    rows = by_user.select("user_id", "rating", F.explode(F.concat(genres, F.array(F.lit(None).cast("string")))).alias("genre"))
+    per_genre = rows.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s"))
     user_total = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
     return (
         per_genre.withColumn("_total", user_total)

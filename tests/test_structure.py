@@ -186,3 +186,9 @@ def test_capped_model_deals_cells_once(spark, small_dir):
     cells = model.fit_in_memory(Tables(spark, small_dir).ratings()).cells.localCheckpoint()
     rounded = lambda products: {(r.item_a, r.item_b): round(r.dot, 6) for r in products.collect()}
     assert rounded(small_pair_products(cells)) == rounded(pair_products(cells))
+
+
+def test_genre_affinity_is_dealt_by_user_before_genres_are_listed(spark, small_dir):
+    t = Tables(spark, small_dir)
+    tree = plan_text(analytics.user_genre_affinity(t.movies(), t.ratings())).split("\n\n(1)")[0]
+    assert "Exchange" not in tree.split("Generate")[0]
