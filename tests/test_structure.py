@@ -192,3 +192,9 @@ def test_genre_affinity_is_dealt_by_user_before_genres_are_listed(spark, small_d
     t = Tables(spark, small_dir)
     tree = plan_text(analytics.user_genre_affinity(t.movies(), t.ratings())).split("\n\n(1)")[0]
     assert "Exchange" not in tree.split("Generate")[0]
+
+
+def test_pivot_does_not_aggregate_wide_rows(spark, small_dir):
+    text = plan_text(model.user_movie_pivot(Tables(spark, small_dir).ratings(), n_movies=50))
+    assert "pivotfirst" not in text.lower()
+    assert text.split("\n\n(1)")[0].count("- Exchange") == 1
