@@ -134,12 +134,11 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Valid ratings of movie ids missing from the catalog, per movie id.
 
-    Ratings are aggregated per movie first, so the anti join sees one row per movie.
+    The missing ids are found first, from one row per movie; users are counted for these alone.
     """
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
-    )
-    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
+    missing = ratings.select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_anti")
+    orphans = ratings.select("movie_id", "user_id").join(missing, "movie_id", "left_semi").repartition("movie_id", "user_id")
+    return orphans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
 
 
 # --- SQL forms of the results ----------------------------------------------------

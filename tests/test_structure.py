@@ -198,3 +198,9 @@ def test_pivot_does_not_aggregate_wide_rows(spark, small_dir):
     text = plan_text(model.user_movie_pivot(Tables(spark, small_dir).ratings(), n_movies=50))
     assert "pivotfirst" not in text.lower()
     assert text.split("\n\n(1)")[0].count("- Exchange") == 1
+
+
+def test_users_are_counted_for_orphan_ratings_only(spark, small_dir):
+    t = Tables(spark, small_dir)
+    tree = plan_text(catalog.orphan_ratings(t.movies(), t.ratings())).split("\n\n(1)")[0]
+    assert "LeftSemi" in tree and "Exchange" in tree.split("LeftSemi")[0]
