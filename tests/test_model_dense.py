@@ -152,3 +152,18 @@ def test_similarity_laws(spark, small_dir):
     joined = sims.join(mirrored, ["movie_id", "other_id"], "full")
     assert joined.where(F.col("similarity").isNull() | F.col("s2").isNull()).count() == 0
     assert joined.where(F.abs(F.col("similarity") - F.col("s2")) > 1e-12).count() == 0
+
+
+def test_top_scores_rank_by_rounded_score_then_id():
+    from marquee.operators.block_scoring import Block, _top_scores
+
+    # Made-up similarities: movies 2 to 5 score 4 give or take less than the rounding, movie 6 less, movie 7 nothing.
+    ids = np.arange(1, 8)
+    matrix = np.eye(7)
+    matrix[0, 1:5], matrix[1, 1:5] = 0.5, [0, 1e-11, 2e-11, 0]
+    matrix[2, 5] = 1.0
+    cells = pd.DataFrame({"user_id": [1, 1], "movie_id": [1, 3], "rating": [4.0, 1.0]})
+    found = _top_scores(cells, Block(ids, ids, matrix), 3, False)
+    assert found["movie_id"].to_list() == [2, 4, 5] and found["rank"].to_list() == [1, 2, 3]
+    everything = _top_scores(cells, Block(ids, ids, matrix), 20, False)
+    assert everything["movie_id"].to_list() == [2, 4, 5, 6]
