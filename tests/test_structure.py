@@ -204,3 +204,9 @@ def test_users_are_counted_for_orphan_ratings_only(spark, small_dir):
     t = Tables(spark, small_dir)
     tree = plan_text(catalog.orphan_ratings(t.movies(), t.ratings())).split("\n\n(1)")[0]
     assert "LeftSemi" in tree and "Exchange" in tree.split("LeftSemi")[0]
+
+
+def test_model_sizes_come_from_one_pass_over_the_cells(spark, small_dir):
+    t = Tables(spark, small_dir)
+    tree = plan_text(model.model_size_by_threshold(t.movies(), t.ratings())).split("\n\n(1)")[0]
+    assert tree.count("Scan parquet") - tree.count("Subquery") <= 4
