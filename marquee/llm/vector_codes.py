@@ -139,7 +139,8 @@ def _entry_sums(blocks: DataFrame, codebooks: np.ndarray, length: int) -> dict[t
                         np.add.at(counts[part], chosen, 1)
                         np.add.at(totals[part], chosen, some)
         part, entry = np.nonzero(counts)
-        yield pd.DataFrame({"part": part, "entry": entry, "n": counts[part, entry], "sums": list(totals[part, entry])})
+        if len(part):
+            yield pd.DataFrame({"part": part, "entry": entry, "n": counts[part, entry], "sums": list(totals[part, entry])})
 
     found = blocks.select("order", "points", "lows", "highs", "sums").mapInPandas(add, "part int, entry int, n long, sums array<long>")
     added = found.groupBy("part", "entry").agg(F.sum("n").alias("n"), F.array(*(F.sum(F.col("sums")[i]) for i in range(width))).alias("sums"))
