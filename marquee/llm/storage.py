@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.workspace import job_folder
+from marquee.workspace import job_folder, write_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,5 +19,5 @@ def kept(df: DataFrame, job: str) -> DataFrame:
     executor never repeats the work before this point.
     """
     path = job_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.cosine_join import nearest_by_cosine
 from marquee.plans import approx, evaluation, latent, model, recommend
 from marquee.sources import Tables
+from marquee.workspace import written_table
 
 
 def test_pivot_matches_cells(spark, small_dir):
@@ -61,6 +64,28 @@ def test_neighbours_that_share_only_active_users(spark):
         assert {(r.movie_id, r.rank, r.other_id) for r in nearest_by_cosine(table, 3, n_active).collect()} == expected
 
 
+def test_neighbours_do_not_depend_on_parts_and_seeds(spark):
+    rng = np.random.default_rng(3)
+    cells = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(30) for m in range(20) if u == 0 or rng.random() < 0.2]
+    table = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
+    rows = lambda found: {(r.movie_id, r.rank, r.other_id, round(r.similarity, 9)) for r in found.collect()}
+    whole = rows(nearest_by_cosine(table, 3, 1))
+    assert rows(nearest_by_cosine(table, 3, 1, pairs_at_once=150)) == whole
+    seeds = spark.createDataFrame([(2,), (7,), (999,)], "movie_id long")
+    assert rows(nearest_by_cosine(table, 3, 1, seeds=seeds)) == {row for row in whole if row[0] in (2, 7)}
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffle_files = lambda: {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffle_files()
+    written_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    ends = time.time() + 10  # executors remove them shortly after the write
+    while shuffle_files() - before and time.time() < ends:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_latent_model_learns_from_a_written_table(spark, small_dir, monkeypatch):
     seen = []
     fit = latent.ALS.fit
