@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.cosine_join import nearest_by_cosine
 from marquee.plans import approx, evaluation, latent, model, recommend
-from marquee.sources import Tables
+from marquee.sources import RAW_RATINGS_SCHEMA, Tables, clean_ratings
 from marquee.workspace import written_table
 
 
@@ -86,6 +86,13 @@ def test_a_written_table_leaves_no_shuffle_files(spark):
     assert shuffle_files() <= before
 
 
+def test_latest_movie_is_found_without_sorting_ratings(spark):
+    rows = [(1, 5, 3.0, None), (1, 9, 3.0, 0), (1, 4, 3.0, 0), (2, -3, 1.0, None), (2, -8, 2.0, None), (3, 7, 1.0, -10), (3, 8, 1.0, -20), (3, 9, 1.0, None)]
+    picks = evaluation.holdout_picks(clean_ratings(spark.createDataFrame(rows, RAW_RATINGS_SCHEMA)), min_ratings=2)
+    assert {(r.user_id, r.movie_id) for r in picks.collect()} == {(1, 9), (2, -3), (3, 7)}
+    assert "SortAggregate" not in picks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latent_model_learns_from_a_written_table(spark, small_dir, monkeypatch):
     seen = []
     fit = latent.ALS.fit
