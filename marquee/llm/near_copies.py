@@ -228,6 +228,17 @@ def with_groups(filed: DataFrame, groups: DataFrame) -> DataFrame:
     return entries.join(own, "class", "left").join(of_pivot, "pivot_class", "left").select("gram", "x", group.alias("x_group"), (group != pivot_group).alias("x_outside"))
 
 
+def open_entries(filed: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries (see :func:`with_groups`) of the n-grams that have classes outside their pivot's group: few such classes, and many.
+
+    Under all other n-grams every class is in one group already.  Each table is written, as it is read several times.
+    """
+    labelled = kept(with_groups(filed, groups), "grouped_ngrams")
+    outside = labelled.where("x_outside").groupBy("gram").agg(F.count(F.lit(1)).alias("n_outside"))
+    entries = kept(labelled.join(outside, "gram"), "open_ngrams")
+    return tuple(entries.where(size).drop("n_outside") for size in (F.col("n_outside") < CROWDED, F.col("n_outside") >= CROWDED))
+
+
 def near_parity(pairs: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     """The ``pairs`` that are not told apart by their parity bits."""
     known = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first(F.struct("parity", "n_ngrams")).alias("of"))
@@ -255,7 +266,8 @@ def verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, rule: Similarit
                 yield pd.DataFrame({"row": found["row"], "grams": [ngram_set(text, rule.words).view(np.int64) for text in found["text"]]})
 
     texts = docs.select(row_hash(id_col, text_col), F.col(text_col).alias("text")).mapInPandas(read, "row long, grams array<long>")
-    sets = kept(texts.join(wanted_rows, "row").select("class", "grams").dropDuplicates(["class"]), "candidate_sets")
+    # Copies go before the join, which then finds the sets where they are: they are large and move once.
+    sets = kept(texts.dropDuplicates(["row"]).join(wanted_rows, "row").select("class", "grams"), "candidate_sets")
     left = pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("a_grams")), "a")
     both = left.join(sets.select(F.col("class").alias("b"), F.col("grams").alias("b_grams")), "b")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -281,14 +293,12 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
 
     entry = F.struct("class", "size", "at", "share").alias("x")
     with_pivot = filed.where(F.col("class") != F.col("pivot.class")).select(entry, F.col("pivot").alias("y"))
-    links = verified(docs, rows, candidates(with_pivot, rule), rule, id_col, text_col)
+    links = verified(docs, rows, near_parity(candidates(with_pivot, rule), rows, rule), rule, id_col, text_col)
     groups = grouped_classes(links)
 
-    labelled = with_groups(filed, groups)
-    crowded = kept(labelled.where("x_outside").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= CROWDED).select("gram"), "crowded_ngrams")
+    few, many = open_entries(filed, groups)
     parities = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("x_parity"))
-    few = labelled.join(crowded, "gram", "left_anti").withColumn("x_parity", F.lit(None).cast("array<long>"))
-    many = labelled.join(crowded, "gram", "left_semi").withColumn("class", F.col("x.class")).join(parities, "class").drop("class")
+    many = many.withColumn("class", F.col("x.class")).join(parities, "class").drop("class")
 
     def across(entries: DataFrame, far: Column) -> DataFrame:
         others = entries.toDF("gram", "y", "y_group", "y_outside", "y_parity")
@@ -296,7 +306,7 @@ def linked_documents(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
         return met.where(~far).select("x", "y")
 
     told_apart = rule.told_apart(F.col("x_parity"), F.col("y_parity"), F.col("x.size") + F.col("y.size"))
-    pairs = across(few, F.lit(False)).union(across(many, told_apart))
+    pairs = across(few.withColumn("x_parity", F.lit(None).cast("array<long>")), F.lit(False)).union(across(many, told_apart))
     near = near_parity(candidates(pairs, rule), rows, rule)
     more = verified(docs, rows, near, rule, id_col, text_col)
     if not more.isEmpty():

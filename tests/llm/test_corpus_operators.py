@@ -113,6 +113,18 @@ def test_near_copies_equal_all_pairs(docs, texts, size, percent):
     assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found} == brute_components(texts, size, percent)
 
 
+def test_only_ngrams_with_classes_outside_the_pivots_group_are_compared_again(spark):
+    entry = lambda gram, number, pivot: (gram, number, 9, 0, 1, (pivot, 9, 0, 1))
+    filed = spark.createDataFrame(
+        [entry(1, 10, 10), entry(1, 11, 10), entry(2, 10, 10), entry(2, 11, 10), entry(2, 12, 10)] + [entry(3, number, 10) for number in (10, *range(20, 20 + near_copies.CROWDED))],
+        "gram long, class long, size int, at int, share int, pivot struct<class: long, size: int, at: int, share: int>",
+    )
+    groups = spark.createDataFrame([(10, 10), (11, 10)], "class long, group long")
+    few, many = near_copies.open_entries(filed, groups)
+    assert {(r.gram, r.x["class"], r.x_outside) for r in few.collect()} == {(2, 10, False), (2, 11, False), (2, 12, True)}
+    assert {r.gram for r in many.collect()} == {3} and many.count() == near_copies.CROWDED + 1
+
+
 def test_parity_bits_never_exceed_the_difference():
     draw = np.random.default_rng(1)
     for _ in range(50):
