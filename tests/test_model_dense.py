@@ -167,3 +167,24 @@ def test_top_scores_rank_by_rounded_score_then_id():
     assert found["movie_id"].to_list() == [2, 4, 5] and found["rank"].to_list() == [1, 2, 3]
     everything = _top_scores(cells, Block(ids, ids, matrix), 20, False)
     assert everything["movie_id"].to_list() == [2, 4, 5, 6]
+
+
+def test_equal_scores_are_settled_by_the_first_columns(monkeypatch):
+    rng = np.random.default_rng(3)
+    ids = np.arange(0, 1200, 4)
+    matrix = rng.random((300, 300)) * (rng.random((300, 300)) < 0.5)
+    matrix[7] = 0
+    matrix[7, 290:] = 0.5  # few links, none of them in the first columns
+    rated = {1: [(0, 3.0), (40, 3.0)], 2: [(28, 4.5)], 3: [(8, 2.0), (12, 5.0), (400, 3.5)], 4: [(5, 1.0)]}
+    cells = pd.DataFrame([(u, m, r) for u, row in rated.items() for m, r in row], columns=["user_id", "movie_id", "rating"])
+    ranked, widths = block_scoring._ranked, {}
+
+    def watched(chunk, block, *rest):
+        widths.update({user: len(block.columns) for user in chunk["user_id"]})
+        return ranked(chunk, block, *rest)
+
+    block = block_scoring.Block(ids, ids, matrix)
+    monkeypatch.setattr(block_scoring, "_ranked", watched)
+    found = block_scoring._top_scores(cells, block, 5, False).sort_values(["user_id", "rank"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(found, ranked(cells, block, 5, False))
+    assert widths == {1: block_scoring.LEADING, 2: 300, 3: 300, 4: 300}
