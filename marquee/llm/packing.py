@@ -32,6 +32,8 @@ TIERS = (256, 512, 1024, 2048)
 BLOCK_TOKENS = 4_000_000
 #: Tokens of a step group: so many windows of one size together make a training step.
 STEP_TOKENS = 16_384
+#: Pieces that a task hands over at once, about; their ids are copied on the way.
+PIECES_AT_ONCE = 1024
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, `offset` long, "
     "context_size int, step_group long, ids binary"
@@ -110,7 +112,11 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, id_col: str = "doc
         sequence = TaskContext.get().partitionId() << 40
         steps = {size: [sequence + (rank << 36), 0] for rank, size in enumerate(TIERS)}  # current group, its tokens
 
-        def flush(held: list[tuple[int, bytes]]) -> pd.DataFrame:
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_group", "ids"]
+            return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+
+        def flush(held: list[tuple[int, bytes]]) -> Iterator[pd.DataFrame]:
             nonlocal sequence
             windows = pack_lengths([len(ids) // ID_BYTES for _, ids in held])
             if windows:
@@ -127,8 +133,11 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, id_col: str = "doc
                     rows.append((doc_id, start, length, zlib.crc32(part), len(ids) // ID_BYTES, sequence, offset, size, steps[size][0], part))
                     offset += length
                 sequence += 1
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_group", "ids"]
-            return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield frame(rows)
+                    rows = []
+            if rows:
+                yield frame(rows)
 
         held: list[tuple[int, bytes]] = []
         size = 0
@@ -137,10 +146,10 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, id_col: str = "doc
                 held.append((doc_id, words.encode(text)))
                 size += len(held[-1][1]) // ID_BYTES
                 if size >= BLOCK_TOKENS:
-                    yield flush(held)
+                    yield from flush(held)
                     held, size = [], 0
         if held:
-            yield flush(held)
+            yield from flush(held)
 
     return docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).mapInPandas(pack, PIECES)
 

@@ -14,8 +14,10 @@ import struct
 import unicodedata
 from dataclasses import dataclass
 
-#: Distinct words, and pieces of words, that a worker remembers (about 100 MB each) before it starts afresh.
-CACHE_WORDS, CACHE_PIECES = 600_000, 600_000
+#: Distinct pieces of words that a worker remembers (about 100 MB) before it starts afresh.
+CACHE_PIECES = 600_000
+#: The first words that it remembers whole.  Frequent words are among them; the others are put together from their pieces.
+CACHE_WORDS = 100_000
 ID_BYTES = 4
 
 _loaded: dict[int, "WordIds"] = {}
@@ -118,9 +120,12 @@ class WordIds(dict):
         self.end = end
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHE_WORDS:
+        before = len(self.pieces)
+        found = b"".join(map(self.pieces.__getitem__, word_pieces(word)))
+        if len(self.pieces) < before:  # they were started afresh, for texts that may have other frequent words
             self.clear()
-        self[word] = found = b"".join(map(self.pieces.__getitem__, word_pieces(word)))
+        if len(self) < CACHE_WORDS:
+            self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:

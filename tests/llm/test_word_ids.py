@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from marquee.llm import word_ids
 from marquee.llm.word_ids import WordTokenizer, tokenizer_file
 
 
@@ -38,3 +39,23 @@ def test_random_unicode_texts(pair):
     for _ in range(3000):
         text = " ".join("".join(letter() for _ in range(draw.randint(1, 6))) + draw.choice(["", ",", ".", "!?"]) for _ in range(5))
         assert ids(ours.encode(text)) == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_few_words_are_remembered_whole(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(word_ids, "CACHE_WORDS", 20)
+    monkeypatch.setattr(word_ids, "CACHE_PIECES", 100)
+    definition = WordTokenizer.from_file(tokenizer_file("word_bpe_49k.json")).definition
+    library = Tokenizer.from_str(definition)
+    ours = word_ids.WordIds(library, (1).to_bytes(4, "little"))
+    first = "the first words stay"
+    ours.encode(first)
+    for at in range(0, 40, 10):
+        text = " ".join(f"Word{chr(97 + i)}{chr(97 + at % 26)}, the" for i in range(10))
+        assert ids(ours.encode(text)) == library.encode(text, add_special_tokens=False).ids
+        assert len(ours) <= 20 and set(first.encode().split()) <= set(ours)
+    for at in range(26 * 26):  # enough new pieces to start afresh several times
+        text = f"{chr(97 + at // 26)}x{chr(97 + at % 26)}q the"
+        assert ids(ours.encode(text)) == library.encode(text, add_special_tokens=False).ids
+    assert len(ours) <= 20 and len(ours.pieces) <= 100 and b"first" not in ours
