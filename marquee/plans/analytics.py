@@ -203,14 +203,26 @@ def user_retention(ratings: DataFrame) -> DataFrame:
 # --- catalog joins ----------------------------------------------------------------
 
 
+#: The most ratings of one movie that meet the catalog in one place, about (250 MB).
+MOVIE_SLICE = 10_000_000
+
+
 def ratings_with_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Valid ratings joined to their catalog rows (inner: orphans and unrated movies drop out).
 
-    Every rating row is kept, so the join cannot be pre-aggregated.  Adaptive execution splits the
-    ratings of a movie that holds a large share of them over several tasks.
+    Every rating row is kept, so the join cannot be pre-aggregated.  Ratings of a movie with more than
+    ``MOVIE_SLICE`` of them are dealt into slices, and its catalog row is sent to each.  Smaller skew
+    is left to adaptive execution.
     """
-    joined = ratings.join(movies.select("movie_id", "title", "genres"), "movie_id")
-    return joined.select("user_id", "movie_id", "rating", "rated_at", "title", "genres")
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOVIE_SLICE)
+    large = {row.movie_id: -(-row.n // MOVIE_SLICE) for row in counts.collect()}  # one for every MOVIE_SLICE ratings at most
+    keys, rows = ["movie_id"], movies.select("movie_id", "title", "genres")
+    if large:
+        n_slices = F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for pair in large.items() for x in pair)), F.col("movie_id")), F.lit(1))
+        ratings = ratings.withColumn("slice", F.pmod(F.xxhash64("user_id", "rated_at", "rating"), n_slices).cast("int"))
+        rows = rows.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices.cast("int") - 1)))
+        keys.append("slice")
+    return ratings.join(rows, keys).select("user_id", "movie_id", "rating", "rated_at", "title", "genres")
 
 
 def genre_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -148,6 +148,27 @@ def test_ratings_are_read_once_and_a_hot_movie_is_split(spark):
     assert final.count("Range (0, 200000") == 1
 
 
+def test_ratings_of_a_very_large_movie_are_dealt_into_slices(spark, monkeypatch):
+    # Half of all made-up ratings are of movie 1, movie 0 is missing from the catalog, and 1 is in it twice.
+    ratings = spark.range(40_000).selectExpr("id AS user_id", "IF(id % 2 = 0, 1, id % 500 - 1) AS movie_id", "4.0D AS rating", "TIMESTAMP_SECONDS(id) AS rated_at")
+    movies = spark.range(1, 500).selectExpr("id AS movie_id", "CONCAT('m', id) AS title", "'Drama' AS genres")
+    movies = movies.union(movies.where("movie_id = 1").withColumn("title", F.lit("again")))
+    expected = ratings.join(movies, "movie_id").select("user_id", "movie_id", "rating", "rated_at", "title", "genres")
+    monkeypatch.setattr(analytics, "MOVIE_SLICE", 500, raising=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = analytics.ratings_with_movies(movies, ratings)
+        assert sorted(joined.collect()) == sorted(expected.collect())
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < joined.count() / 3
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_scoring_shuffles_cells_once_by_user(spark, small_dir):
     from marquee.operators.block_scoring import block_top
 
